@@ -122,3 +122,69 @@ BROADCAST_ROW_LIMIT: int = 200_000
 # Company codes are 1..9999, which bounds the company dimension.
 MAX_COMPANY_CODE: int = 9999
 MAX_NAME_LENGTH: int = 100
+
+# Sections of the technical-result workbook: (section, line name, display label), in display order.
+TECHNICAL_SECTIONS: tuple[tuple[str, str, str], ...] = (
+    ("Generales", "Accidentes a Pasajeros", "ACCIDENTES A PASAJEROS"),
+    ("Generales", "Aeronavegación", "AERONAVEGACION"),
+    ("Generales", "Automotores", "AUTOMOTORES"),
+    ("Generales", "Caución", "CAUCION"),
+    ("Generales", "Combinado Familiar e Integral", "COMBINADO FLIAR. E INTEGR."),
+    ("Generales", "Créditos", "CREDITO"),
+    ("Generales", "Incendio", "INCENDIO"),
+    ("Generales", "Motovehículos", "MOTOVEHICULOS"),
+    ("Generales", "Otros Riesgos de Daños Patrimoniales", "OTROS RIESGOS PATRIMONIALES"),
+    ("Generales", "Responsabilidad Civil", "RESPONSABILIDAD CIVIL"),
+    ("Generales", "Riesgos Agropecuarios y Forestales", "RIESGOS AGROPEC. Y FOREST."),
+    ("Generales", "Robo y Riesgos Similares", "ROBO Y RIESGOS SIMILARES"),
+    ("Generales", "Técnico", "TECNICO"),
+    ("Generales", "Transporte Público de Pasajeros", "TRANSPORTE PUBL. DE PASAJ."),
+    ("Generales", "Transporte de Mercaderías", "TRANSPORTE DE MERCADERIAS"),
+    ("Generales", "Transportes - Cascos", "TRANSPORTES - CASCOS"),
+    ("Generales", "Transportes - Mercaderías", "TRANSPORTES - MERCADERIAS"),
+    ("Vida", "Accidentes Personales", "ACCIDENTES PERSONALES"),
+    ("Vida", "Retiro", "RETIRO"),
+    ("Vida", "Salud", "SALUD"),
+    ("Vida", "Sepelio", "SEPELIO"),
+    ("Vida", "Vida", "VIDA"),
+    ("ART", "Riesgos del Trabajo", "ART"),
+)
+
+# Sub-lines listed in the sub-line workbooks: (sub-line name, display label).
+SUBLINE_LABELS: tuple[tuple[str, str], ...] = (
+    ("Comb. Fam. e Int. - Comb. Fam.", "Combinado Familiar"),
+    ("Comb. Fam. e Int. - Int. de Com.", "Integral de Comercio"),
+    ("Comb. Fam. e Int. - Otros", "Otros"),
+    ("Automotores - Cascos y Otras Cob.", "Cascos y Otras Coberturas"),
+    ("Automotores - RC Exclusivo", "RC Exclusivo"),
+    ("RC - Mala Práctica Médica", "Mala Praxis Médica"),
+    ("RC - Profesional Otras Profesiones", "Otras Profesiones"),
+    ("RC - Accidentes de Trabajo", "Accidentes de Trabajo"),
+    ("RC - Otros", "Otros"),
+    ("Ot. Rs. de Ds Patrim. - Cristales", "Cristales"),
+    ("Ot. Rs. de Ds Patrim. - R.Varios", "Riesgos Varios"),
+    ("Ot. Rs. de Ds Patrim. - Otros", "Otros"),
+    ("Motos - Cascos y Otras Cob.", "Cascos y Otras Coberturas"),
+    ("Motos - RC Exclusivo", "RC Exclusivo"),
+    ("Acc. Personales - Individual", "Individual"),
+    ("Acc. Personales - Colectivo", "Colectivo"),
+    ("Salud - Individual", "Individual"),
+    ("Salud - Colectivo", "Colectivo"),
+    ("Vida - Individual", "Individual"),
+    ("Vida - Colectivo", "Colectivo"),
+    ("Vida - Obligatorios", "Obligatorios"),
+    ("Vida - Saldo Deudor", "Saldo Deudor"),
+    ("Sepelio - Individual", "Individual"),
+    ("Sepelio - Colectivo", "Colectivo"),
+    ("Retiro - Individual", "Individual"),
+    ("Retiro - Colectivo", "Colectivo"),
+)
+
+# Longer names of some sub-line groups in the workbooks (group = text before the first " - ").
+SUBLINE_GROUP_NAMES: dict[str, str] = {
+    "Ot. Rs. de Ds Patrim.": "Otros Riesgos",
+    "RC": "Responsabilidad Civil",
+    "Acc. Personales": "Accidentes Personales",
+    "Comb. Fam. e Int.": "Combinado Familiar",
+    "Motos": "Motovehículos",
+}
