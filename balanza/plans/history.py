@@ -18,6 +18,7 @@ from balanza.operators import concepts as C
 from balanza.operators import fiscal
 from balanza.operators import history as H
 from balanza.operators.dimensions import with_company_keep_code
+from balanza.plans import base as B
 from balanza.plans.base import accounts_of, resolve_period
 from balanza.sources.tables import Tables, bounded_broadcast
 
@@ -146,3 +147,146 @@ def check_history_coverage(spark: SparkSession, root: str, p: int | None = None)
         F.lit("base_ramos").alias("table_name"), "periodo", "cod_cia"
     )
     return missing_subline.unionByName(missing_line)
+
+
+# DuckDB statements of the histories ending at the latest stored period.
+# They are stated for the concept catalogue as shipped (its sixteen line
+# concepts and twelve company concepts, in catalogue order) and written as
+# self-joins at the source periods rather than windows.
+
+CATALOGUE_LINE_CONCEPTS = (
+    "primas_emitidas", "primas_cedidas", "primas_devengadas", "siniestros_devengados", "gastos_devengados",
+    "gs_prod_comisiones", "gs_prod_otros", "gs_exp_sueldos", "gs_exp_ret_sindicos", "gs_exp_honorarios",
+    "gs_exp_impuestos", "gs_exp_publicidad", "gs_exp_otros", "gs_reaseg_act_prod", "gs_a_c_reaseg",
+    "recupero_siniestros",
+)
+CATALOGUE_COMPANY_CONCEPTS = (
+    "resultado_tecnico", "resultado_financiero", "resultado_operaciones", "impuesto_ganancias",
+    "deudas_con_asegurados", "deudas_con_asegurados_ac_reaseguros", "disponibilidades", "inmuebles_inversion",
+    "inmuebles_uso_propio", "inversiones", "patrimonio_neto", "reservas_tecnicas",
+)
+
+_CLOSERS_SQL = ", ".join(f"'{c}'" for c in DECEMBER_CLOSERS)
+
+
+def _sums_sql(concepts) -> str:
+    return ",\n  ".join(
+        f"CAST(coalesce(sum(v.val) FILTER (WHERE v.concepto = '{c}'), 0) AS BIGINT) AS {c}" for c in concepts
+    )
+
+
+def _history_sql(keys: list[str], rows_sql: str, attrs: list[str], calendar: bool) -> str:
+    concepts = CATALOGUE_LINE_CONCEPTS
+
+    def on(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{k} = {b}.{k}" for k in ["cod_cia", *keys])
+
+    rebased = ",\n    ".join(
+        f"CAST(CASE WHEN k.cod_cia IN ({_CLOSERS_SQL}) THEN CASE WHEN k.periodo % 100 <= 2 "
+        f"THEN k.{c} + coalesce(a.{c}, 0) - coalesce(b.{c}, 0) ELSE k.{c} - coalesce(b2.{c}, 0) END "
+        f"ELSE k.{c} END AS BIGINT) AS {c}"
+        for c in concepts
+    )
+    current = ",\n  ".join(
+        f"CAST(CASE WHEN w.periodo % 100 <> 3 AND pv.periodo IS NOT NULL THEN w.{c} - pv.{c} ELSE w.{c} END AS BIGINT)"
+        f" AS {c}_current"
+        for c in concepts
+    )
+    key_cols = ", ".join(f"w.{k}" for k in keys + attrs)
+    calendar_cols = (
+        "'Q' || CAST(CASE w.periodo % 100 WHEN 3 THEN 1 WHEN 4 THEN 2 WHEN 1 THEN 3 ELSE 4 END AS VARCHAR)"
+        " AS fiscal_quarter, make_date(w.periodo // 100, (w.periodo % 100) * 3, 1) AS period_date, "
+        if calendar else ""
+    )
+    return f"""
+WITH acc AS ({B.CONCEPT_ACCOUNTS_SQL}),
+m AS (SELECT max(periodo) AS m, max(periodo) // 100 AS y FROM ledger_entries),
+l AS ({rows_sql}),
+g AS (SELECT DISTINCT cod_cia, periodo, {', '.join(keys + attrs)} FROM l),
+v AS (
+  SELECT l.cod_cia, l.periodo, {', '.join('l.' + k for k in keys)}, a.concepto, l.importe * a.signo AS val
+  FROM l JOIN acc a ON a.cod_cuenta = l.cod_cuenta AND a.es_subramo
+),
+x AS (
+  SELECT g.cod_cia, g.periodo, {', '.join('g.' + k for k in keys + attrs)},
+  {_sums_sql(concepts)}
+  FROM g LEFT JOIN v ON {on('g', 'v')} AND g.periodo = v.periodo
+  GROUP BY ALL
+),
+r AS (
+  SELECT k.cod_cia, k.periodo, {', '.join('k.' + k for k in keys + attrs)},
+    {rebased}
+  FROM x k
+  LEFT JOIN x a ON {on('a', 'k')} AND a.periodo = (k.periodo // 100 - 1) * 100 + 4
+  LEFT JOIN x b ON {on('b', 'k')} AND b.periodo = (k.periodo // 100 - 1) * 100 + 2
+  LEFT JOIN x b2 ON {on('b2', 'k')} AND b2.periodo = (k.periodo // 100) * 100 + 2
+),
+w AS (SELECT r.* FROM r, m WHERE r.primas_emitidas <> 0 AND r.periodo BETWEEN (m.y - 6) * 100 + 2 AND m.m)
+SELECT w.periodo, w.cod_cia, {key_cols}, {', '.join('w.' + c for c in concepts)},
+  {current},
+  {calendar_cols}i.nombre_corto, i.tipo_cia
+FROM w
+LEFT JOIN w pv ON {on('pv', 'w')}
+  AND pv.periodo = CASE WHEN w.periodo % 100 = 1 THEN (w.periodo // 100 - 1) * 100 + 4 ELSE w.periodo - 1 END
+LEFT JOIN insurers i ON i.cod_cia = TRY_CAST(w.cod_cia AS BIGINT)
+"""
+
+
+HISTORY_BY_SUBLINE_SQL = _history_sql(
+    ["cod_subramo"],
+    "SELECT e.*, s.subramo_nombre_corto, s.ramo_nombre_corto, s.ramo_tipo FROM ledger_entries e "
+    "JOIN sub_lines s ON s.cod_subramo = e.cod_subramo WHERE s.subramo_nombre_corto IS NOT NULL "
+    "AND s.ramo_nombre_corto IS NOT NULL AND s.ramo_tipo IS NOT NULL",
+    ["subramo_nombre_corto", "ramo_nombre_corto", "ramo_tipo"],
+    calendar=True,
+)
+
+HISTORY_BY_LINE_SQL = _history_sql(
+    ["ramo_denominacion", "ramo_tipo"],
+    "SELECT e.*, s.ramo_denominacion, s.ramo_tipo FROM ledger_entries e "
+    "JOIN sub_lines s ON s.cod_subramo = e.cod_subramo WHERE s.ramo_denominacion IS NOT NULL AND s.ramo_tipo IS NOT NULL",
+    [],
+    calendar=False,
+)
+
+HISTORY_BY_COMPANY_SQL = f"""
+WITH acc AS ({B.CONCEPT_ACCOUNTS_SQL}),
+m AS (SELECT max(periodo) AS m, max(periodo) // 100 AS y FROM ledger_entries),
+l AS (SELECT e.* FROM ledger_entries e, m WHERE e.periodo BETWEEN (m.y - 6) * 100 + 2 AND m.m),
+g AS (SELECT DISTINCT cod_cia, periodo FROM l),
+v AS (SELECT l.cod_cia, l.periodo, a.concepto, l.importe * a.signo AS val
+      FROM l JOIN acc a ON a.cod_cuenta = l.cod_cuenta AND NOT a.es_subramo),
+x AS (
+  SELECT g.periodo, g.cod_cia,
+  {_sums_sql(CATALOGUE_COMPANY_CONCEPTS)}
+  FROM g LEFT JOIN v ON g.cod_cia = v.cod_cia AND g.periodo = v.periodo GROUP BY ALL
+)
+SELECT x.*,
+  'Q' || CAST(CASE x.periodo % 100 WHEN 3 THEN 1 WHEN 4 THEN 2 WHEN 1 THEN 3 ELSE 4 END AS VARCHAR) AS fiscal_quarter,
+  make_date(x.periodo // 100, (x.periodo % 100) * 3, 1) AS period_date, i.nombre_corto, i.tipo_cia
+FROM x LEFT JOIN insurers i ON i.cod_cia = TRY_CAST(x.cod_cia AS BIGINT)
+"""
+
+COMPANY_QUARTERLY_PREMIUMS_SQL = f"""
+WITH h AS (
+  SELECT periodo, cod_cia, CAST(sum(primas_emitidas_current) AS BIGINT) AS primas_trimestre
+  FROM ({HISTORY_BY_SUBLINE_SQL}) GROUP BY periodo, cod_cia
+)
+SELECT h.periodo, h.cod_cia, h.primas_trimestre,
+  CASE WHEN t.total <> 0 THEN CAST(h.primas_trimestre AS DOUBLE) * 100.0 / CAST(t.total AS DOUBLE) END AS share
+FROM h JOIN (SELECT periodo, sum(primas_trimestre) AS total FROM h GROUP BY periodo) t ON t.periodo = h.periodo
+"""
+
+CHECK_HISTORY_COVERAGE_SQL = f"""
+WITH rp AS (
+  SELECT source_periodo AS periodo FROM ({B.REQUIRED_PERIODS_SQL}) WHERE periodo = {B.LATEST_PERIOD_SQL}
+),
+e AS (SELECT rp.periodo, c.cod_cia FROM rp, (VALUES {', '.join(f"('{c}')" for c in DECEMBER_CLOSERS)}) c(cod_cia))
+SELECT 'base_subramos' AS table_name, e.periodo, e.cod_cia FROM e
+WHERE NOT EXISTS (SELECT 1 FROM ledger_entries l WHERE l.periodo = e.periodo AND l.cod_cia = e.cod_cia
+                  AND l.cod_subramo IS NOT NULL)
+UNION ALL
+SELECT 'base_ramos', e.periodo, e.cod_cia FROM e
+WHERE NOT EXISTS (SELECT 1 FROM ledger_entries l JOIN sub_lines s ON s.cod_subramo = l.cod_subramo
+                  WHERE l.periodo = e.periodo AND l.cod_cia = e.cod_cia)
+"""

@@ -15,6 +15,7 @@ from balanza.functions.periods import parse_period
 from balanza.operators import concepts as C
 from balanza.operators import explore as E
 from balanza.operators import maintenance as M
+from balanza.plans import base as B
 from balanza.plans.base import accounts_of, resolve_period
 from balanza.sources import extracts as X
 from balanza.sources.tables import Tables
@@ -207,7 +208,11 @@ def export_company(spark: SparkSession, root: str, target: str, codes: tuple[str
     if absent:
         raise ValueError(f"no ledger rows for companies {absent}")
     rows.write.mode("overwrite").partitionBy("cod_cia").parquet(target)
-    return spark.read.parquet(target).select(
+    written = (
+        "periodo int, cod_cuenta string, cod_subramo string, importe bigint, ramo_nombre_corto string, "
+        "subramo_nombre_corto string, cod_cia string"
+    )
+    return spark.read.schema(written).parquet(target).select(
         "cod_cia", "periodo", "cod_cuenta", "cod_subramo", "importe", "ramo_nombre_corto", "subramo_nombre_corto"
     )
 
@@ -218,3 +223,179 @@ def migrate_legacy_ledger(spark: SparkSession, legacy: DataFrame, ledger_dir: st
     store = M.PeriodTable(spark, ledger_dir)
     store.append(rows)
     return rows
+
+
+# DuckDB statements over the stored tables (registered as views under their
+# names) that state what the queries above return with their default
+# parameters.
+
+PAD_SQL = "CASE WHEN length(trim({c})) >= 4 THEN trim({c}) ELSE lpad(trim({c}), 4, '0') END"
+PARSE_PERIOD_SQL = (
+    "CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}-[1-4]$') "
+    "THEN CAST(substr(trim({c}), 1, 4) AS INTEGER) * 100 + CAST(substr(trim({c}), 6, 1) AS INTEGER) END"
+)
+
+PERIOD_STATS_SQL = """
+SELECT periodo, count(*) AS filas, count(DISTINCT cod_cia) AS companias,
+  CASE periodo % 100 WHEN 1 THEN 'Marzo' WHEN 2 THEN 'Junio' WHEN 3 THEN 'Septiembre' ELSE 'Diciembre' END
+    || ' ' || CAST(periodo // 100 AS VARCHAR) AS etiqueta
+FROM ledger_entries GROUP BY periodo
+"""
+
+LEDGER_PROFILE_SQL = """
+SELECT count(*) AS filas, min(periodo) AS first_period, max(periodo) AS last_period,
+  count(DISTINCT periodo) AS periods, count(DISTINCT cod_cia) AS companies, count(DISTINCT cod_subramo) AS sublines
+FROM ledger_entries
+"""
+
+LATEST_PERIODS_SQL = """
+SELECT p.periodo, CAST((SELECT count(DISTINCT l.periodo) FROM ledger_entries l WHERE l.periodo >= p.periodo) AS INTEGER)
+  AS position
+FROM (SELECT DISTINCT periodo FROM ledger_entries) p
+WHERE (SELECT count(DISTINCT l.periodo) FROM ledger_entries l WHERE l.periodo >= p.periodo) <= 5
+"""
+
+ACCOUNT_DRILLDOWN_SQL = f"""
+WITH acc AS ({B.CONCEPT_ACCOUNTS_SQL})
+SELECT l.periodo, l.cod_subramo, s.subramo_denominacion, l.cod_cuenta, l.importe, a.signo,
+  l.importe * a.signo AS valor
+FROM ledger_entries l
+JOIN acc a ON a.cod_cuenta = l.cod_cuenta AND a.concepto = 'primas_emitidas'
+LEFT JOIN sub_lines s ON s.cod_subramo = l.cod_subramo
+WHERE l.cod_cia = '{DECEMBER_CLOSERS[0]}'
+"""
+
+DRILLDOWN_SUMMARY_SQL = f"""
+SELECT periodo, CAST(sum(valor) AS BIGINT) AS total FROM ({ACCOUNT_DRILLDOWN_SQL}) GROUP BY periodo
+"""
+
+SEARCH_CATALOG_SQL = """
+SELECT cod_cia, nombre_corto, tipo_cia, fecha, descripcion_juridica, tipo_actividad_ssn
+FROM insurers WHERE nombre_corto IS NOT NULL
+"""
+
+COMPANY_CLASSIFICATIONS_SQL = """
+SELECT DISTINCT 'descripcion_juridica' AS field, trim(descripcion_juridica) AS value FROM insurers
+WHERE trim(descripcion_juridica) <> ''
+UNION
+SELECT DISTINCT 'tipo_actividad_ssn', trim(tipo_actividad_ssn) FROM insurers WHERE trim(tipo_actividad_ssn) <> ''
+"""
+
+LOAD_CPI_MONTHLY_SQL = """
+SELECT CAST(periodo AS INTEGER) AS periodo,
+  TRY_CAST(replace(replace(trim(indice_ipc), '.', ''), ',', '.') AS DOUBLE) AS indice_ipc
+FROM cpi_monthly
+"""
+
+CPI_QUARTERLY_SQL = f"""
+SELECT CAST((periodo // 100) * 100 + (periodo % 100) // 3 AS INTEGER) AS periodo, indice_ipc
+FROM ({LOAD_CPI_MONTHLY_SQL}) WHERE periodo % 100 IN (3, 6, 9, 12)
+"""
+
+LOAD_COMPANIES_SQL = """
+SELECT CAST(cod_cia AS BIGINT) AS cod_cia, nombre_corto, tipo_cia, fecha, descripcion_juridica, tipo_actividad_ssn
+FROM insurers
+"""
+
+LOAD_LINES_SQL = """
+SELECT cod_subramo, subramo_denominacion, ramo_denominacion, subramo_nombre_corto, ramo_nombre_corto, ramo_tipo
+FROM sub_lines
+"""
+
+LOAD_ACCOUNT_MAP_SQL = f"""
+SELECT lower(trim(reporte)) AS reporte, lower(referencia) AS referencia, CAST(codigo_completo AS VARCHAR) AS cod_cuenta,
+  CAST(signo AS INTEGER) AS signo, CAST(orden AS BIGINT) AS seq
+FROM account_map WHERE lower(trim(reporte)) IN ({B.MAP_REPORT_LIST_SQL})
+"""
+
+EXTRACT_PERIOD_SQL = f"(SELECT max({PARSE_PERIOD_SQL.format(c='periodo')}) FROM balance_extract)"
+
+LOAD_PERIOD_EXTRACT_SQL = f"""
+SELECT {PAD_SQL.format(c='cod_cia')} AS cod_cia, {PARSE_PERIOD_SQL.format(c='periodo')} AS periodo, cod_cuenta,
+  nullif(cod_subramo, '') AS cod_subramo, CAST(importe AS BIGINT) AS importe
+FROM balance_extract
+WHERE {PARSE_PERIOD_SQL.format(c='periodo')} = {EXTRACT_PERIOD_SQL} AND importe <> 0
+  AND NOT EXISTS (SELECT 1 FROM ledger_entries WHERE periodo = {EXTRACT_PERIOD_SQL})
+"""
+
+LOAD_SUPPLEMENT_SQL = f"""
+SELECT * FROM (
+  SELECT {PAD_SQL.format(c='cod_cia')} AS cod_cia, CAST(periodo AS INTEGER) AS periodo, cod_cuenta,
+    nullif(cod_subramo, '') AS cod_subramo, CAST(round_even(importe, 0) AS BIGINT) AS importe
+  FROM supplement_entries WHERE periodo = (SELECT max(periodo) FROM supplement_entries)
+) WHERE importe <> 0
+"""
+
+CHECK_LEDGER_SCHEMA_SQL = """
+SELECT * FROM (
+  SELECT 'bad_value' AS "check", 'cod_cia' AS "column",
+    count(*) FILTER (WHERE NOT coalesce(regexp_matches(CAST(cod_cia AS VARCHAR), '^[0-9]+$'), false)) AS bad_rows
+  FROM balance_extract
+  UNION ALL
+  SELECT 'bad_value', 'periodo',
+    count(*) FILTER (WHERE NOT coalesce(regexp_matches(CAST(periodo AS VARCHAR), '^[0-9]{4}-[1-4]$'), false))
+  FROM balance_extract
+  UNION ALL
+  SELECT 'bad_value', 'cod_cuenta', count(*) FILTER (WHERE cod_cuenta IS NULL OR trim(cod_cuenta) = '')
+  FROM balance_extract
+  UNION ALL
+  SELECT 'bad_value', 'importe', count(*) FILTER (WHERE importe IS NULL) FROM balance_extract
+  UNION ALL
+  SELECT 'empty', NULL, 0 WHERE (SELECT count(*) FROM balance_extract) = 0
+) WHERE bad_rows > 0 OR "check" = 'empty'
+"""
+
+ROSTER_DIFF_SQL = f"""
+WITH p AS (SELECT {EXTRACT_PERIOD_SQL} AS p),
+s AS (SELECT max(periodo) AS s FROM ledger_entries, p WHERE periodo < p.p),
+ext AS (
+  SELECT {PAD_SQL.format(c='cod_cia')} AS cod_cia, max(razon_social) AS razon_social
+  FROM balance_extract, p WHERE {PARSE_PERIOD_SQL.format(c='periodo')} = p.p GROUP BY 1
+),
+st AS (SELECT DISTINCT cod_cia FROM ledger_entries, s WHERE periodo = s.s),
+d AS (
+  SELECT e.cod_cia, 'new' AS status, e.razon_social FROM ext e WHERE e.cod_cia NOT IN (SELECT cod_cia FROM st)
+  UNION ALL
+  SELECT t.cod_cia, 'missing', NULL FROM st t WHERE t.cod_cia NOT IN (SELECT cod_cia FROM ext)
+)
+SELECT d.cod_cia, d.status,
+  CASE WHEN d.status = 'new' THEN coalesce(d.razon_social, i.nombre_corto,
+         'Sin nombre (código ' || CAST(TRY_CAST(d.cod_cia AS BIGINT) AS VARCHAR) || ')')
+       ELSE coalesce(i.nombre_corto, 'Sin nombre (código ' || CAST(TRY_CAST(d.cod_cia AS BIGINT) AS VARCHAR) || ')')
+  END AS nombre
+FROM d LEFT JOIN insurers i ON i.cod_cia = TRY_CAST(d.cod_cia AS BIGINT)
+"""
+
+RESTATABLE_PERIOD_SQL = f"""(
+  SELECT max(x.p) FROM (SELECT DISTINCT {PARSE_PERIOD_SQL.format(c='periodo')} AS p FROM balance_extract) x
+  WHERE x.p IN (SELECT periodo FROM ledger_entries)
+)"""
+
+RELOAD_PREVIEW_SQL = f"""
+WITH n AS (
+  SELECT {PAD_SQL.format(c='cod_cia')} AS cod_cia, count(*) AS new_rows FROM balance_extract
+  WHERE {PARSE_PERIOD_SQL.format(c='periodo')} = {RESTATABLE_PERIOD_SQL} AND importe <> 0 GROUP BY 1
+),
+s AS (SELECT cod_cia, count(*) AS stored_rows FROM ledger_entries WHERE periodo = {RESTATABLE_PERIOD_SQL} GROUP BY 1)
+SELECT coalesce(s.cod_cia, n.cod_cia) AS cod_cia, s.cod_cia IS NOT NULL AS in_stored, n.cod_cia IS NOT NULL AS in_new,
+  coalesce(s.stored_rows, 0) AS stored_rows, coalesce(n.new_rows, 0) AS new_rows
+FROM s FULL JOIN n ON s.cod_cia = n.cod_cia
+"""
+
+CHECK_BUILD_INPUTS_SQL = f"""
+SELECT c FROM (
+  SELECT 'empty_window' AS c, (SELECT count(*) FROM ledger_entries
+     WHERE periodo >= ({B.LATEST_PERIOD_SQL} // 100 - 2) * 100) AS n
+  UNION ALL SELECT 'no_concepts', (SELECT count(*) FROM report_concepts)
+  UNION ALL SELECT 'empty_account_map', (SELECT count(*) FROM ({LOAD_ACCOUNT_MAP_SQL}))
+  UNION ALL SELECT 'no_concept_accounts', (SELECT count(*) FROM ({B.CONCEPT_ACCOUNTS_SQL}))
+  UNION ALL SELECT 'no_line_match', (SELECT count(*) FROM ledger_entries l JOIN sub_lines s ON s.cod_subramo = l.cod_subramo
+     WHERE l.periodo >= ({B.LATEST_PERIOD_SQL} // 100 - 2) * 100)
+) WHERE n = 0
+"""
+
+COMPANY_ROWS_SQL = f"""
+SELECT l.cod_cia, l.periodo, l.cod_cuenta, l.cod_subramo, l.importe, s.ramo_nombre_corto, s.subramo_nombre_corto
+FROM ledger_entries l LEFT JOIN sub_lines s ON s.cod_subramo = l.cod_subramo
+WHERE l.cod_cia IN ({', '.join(f"'{c}'" for c in DECEMBER_CLOSERS)})
+"""

@@ -154,10 +154,12 @@ def read_report_csv(
         df = read_delimited(spark, path, ";" if sep == "," else ",")
         sep = ";" if sep == "," else ","
     text_columns = {"tipo_cia", "nombre_corto", "ramo_denominacion", "subramo_denominacion"}
+    ratio_prefixes = ("pct", "porcentaje", "variacion", "ratio")
 
     def number(c: str):
         v = F.col(c)
-        return parse_decimal_comma(v) if sep == ";" else F.trim(v).try_cast("double")
+        value = parse_decimal_comma(v) if sep == ";" else F.trim(v).try_cast("double")
+        return value if c.startswith(ratio_prefixes) else value.cast("bigint")
 
     return df.select(
         *[F.col(c) if c in text_columns else number(c).alias(c) for c in df.columns]
