@@ -64,16 +64,30 @@ def concept_weights(
     """Pivot concept accounts into ``cod_cuenta`` plus one signed coefficient per concept.
 
     ``columns`` pairs a catalogue concept name with its output column.
+    ``accounts`` is the output of :func:`concept_accounts`, or any frame of
+    ``(concepto, cod_cuenta, signo, es_subramo)`` that may still list an
+    account several times for a concept with a ``seq``; then the line with
+    the greatest ``seq`` decides, resolved inside this one aggregation.
     """
     names = [c for c, _ in columns]
     chosen = accounts.filter((F.col("es_subramo") == F.lit(by_subline)) & F.col("concepto").isin(names))
-    return chosen.groupBy("cod_cuenta").agg(
-        *[
-            F.sum(F.when(F.col("concepto") == F.lit(name), F.col("signo")).otherwise(F.lit(0)))
-            .cast("bigint")
-            .alias(f"w_{out}")
-            for name, out in columns
-        ]
+    has_seq = "seq" in chosen.columns
+
+    def weight(name: str) -> Column:
+        mine = F.col("concepto") == F.lit(name)
+        if has_seq:
+            sign = F.max_by(F.when(mine, F.col("signo")), F.when(mine, F.col("seq")))
+        else:
+            sign = F.max(F.when(mine, F.col("signo")))
+        return F.coalesce(sign, F.lit(0)).cast("bigint")
+
+    return chosen.groupBy("cod_cuenta").agg(*[weight(name).alias(f"w_{out}") for name, out in columns])
+
+
+def mapped_accounts(account_map: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Concept definitions joined to the normalised map, one row per map line (repeats and ``seq`` kept)."""
+    return concepts.select("reporte", "referencia", "concepto", "es_subramo").join(
+        account_map, ["reporte", "referencia"], "inner"
     )
 
 

@@ -11,7 +11,6 @@ column order and row order.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,23 +20,39 @@ from balanza.functions.numbers import growth, percent
 from balanza.operators.dimensions import with_company, with_line
 
 
-@dataclass
 class PeriodTables:
-    """The derived tables one period's reports read.
+    """The derived tables one period's reports read, built on first use.
 
     ``subline_base`` holds concepts per company and sub-line (any periods;
     the reports keep ``p``), ``company_base`` the company concepts of ``p``,
-    and the ``corrected_*`` tables the rebased premiums of ``p``.
+    and the ``corrected_*`` tables the rebased premiums of ``p``.  Each may be
+    given as a DataFrame or as a function returning one, so a report plans
+    only the tables it reads.
     """
 
-    p: int
-    subline_base: DataFrame
-    company_base: DataFrame
-    corrected_subline: DataFrame
-    corrected_line: DataFrame
-    corrected_company: DataFrame
-    companies: DataFrame
-    lines: DataFrame
+    TABLES = ("subline_base", "company_base", "corrected_subline", "corrected_line", "corrected_company")
+
+    def __init__(self, p: int, companies: DataFrame, lines: DataFrame, **tables):
+        unknown = set(tables) - set(self.TABLES)
+        if unknown:
+            raise TypeError(f"unknown period tables {sorted(unknown)}")
+        self.p = p
+        self.companies = companies
+        self.lines = lines
+        self._sources = tables
+        self._built: dict[str, DataFrame] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._built:
+            source = self._sources[name]
+            self._built[name] = source() if callable(source) else source
+        return self._built[name]
+
+    subline_base = property(lambda self: self._table("subline_base"))
+    company_base = property(lambda self: self._table("company_base"))
+    corrected_subline = property(lambda self: self._table("corrected_subline"))
+    corrected_line = property(lambda self: self._table("corrected_line"))
+    corrected_company = property(lambda self: self._table("corrected_company"))
 
     def subline_at_p(self) -> DataFrame:
         return self.subline_base.filter(F.col("periodo") == F.lit(self.p))

@@ -21,7 +21,12 @@ def resolve_period(t: Tables, p: int | None) -> int:
 
 
 def accounts_of(t: Tables) -> DataFrame:
-    return C.concept_accounts(C.normalize_account_map(t.account_map), t.report_concepts)
+    """Concept definitions joined to the normalised account map, one row per map line.
+
+    Weights resolve repeated accounts by ``seq`` as they pivot, so the
+    separate de-duplication of :func:`concept_accounts` is not planned.
+    """
+    return C.mapped_accounts(C.normalize_account_map(t.account_map), t.report_concepts)
 
 
 def premium_rows_by_subline(t: Tables) -> DataFrame:
@@ -41,7 +46,8 @@ def premium_rows_by_line(t: Tables) -> DataFrame:
 
 def concept_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Each concept's accounts and signs through the normalised account map."""
-    return accounts_of(Tables(spark, root))
+    t = Tables(spark, root)
+    return C.concept_accounts(C.normalize_account_map(t.account_map), t.report_concepts)
 
 
 def concepts_by_subline(spark: SparkSession, root: str) -> DataFrame:

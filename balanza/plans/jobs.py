@@ -40,6 +40,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None when its folder holds no data files (all periods removed)."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def derived_frames(t: Tables, p: int) -> dict[str, DataFrame]:
     """The seven derived tables of period ``p`` as lazy plans.
 
@@ -124,7 +134,11 @@ def check_freshness(spark: SparkSession, tables_dir: str, p: int) -> DataFrame:
         if not _exists(spark, path):
             problems.append((name, "missing"))
             continue
-        stats = spark.read.parquet(path).agg(
+        stored = _read_stored(spark, path)
+        if stored is None:
+            problems.append((name, "no_rows"))
+            continue
+        stats = stored.agg(
             F.count_if(F.col("periodo") == F.lit(int(p))).alias("at_p"),
             F.count_if(F.col("periodo") != F.lit(int(p))).alias("other"),
         )
@@ -246,9 +260,10 @@ def invalidate_derived(spark: SparkSession, tables_dir: str, q: int, p: int) ->
     removed = []
     for name in BASE_TABLES:
         path = table_path(tables_dir, name)
-        if not _exists(spark, path):
+        stored = _read_stored(spark, path) if _exists(spark, path) else None
+        if stored is None:
             continue
-        table = M.PeriodTable(spark, path, spark.read.parquet(path).schema)
+        table = M.PeriodTable(spark, path, stored.schema)
         n = table.read().filter(F.col("periodo") == F.lit(int(p))).count()
         if n:
             table.drop_period(p)
@@ -256,9 +271,10 @@ def invalidate_derived(spark: SparkSession, tables_dir: str, q: int, p: int) ->
     if int(p) in needed:
         for name in CORRECTED_TABLES:
             path = table_path(tables_dir, name)
-            if not _exists(spark, path):
+            stored = _read_stored(spark, path) if _exists(spark, path) else None
+            if stored is None:
                 continue
-            table = M.PeriodTable(spark, path, spark.read.parquet(path).schema)
+            table = M.PeriodTable(spark, path, stored.schema)
             held = [r[0] for r in table.read().groupBy("periodo").count().collect()]
             n = table.read().count()
             for period in held:

@@ -46,7 +46,8 @@ def account_drilldown(
 ) -> DataFrame:
     """Ledger lines behind ``concept`` for one company over ``[lo, hi]`` (open bounds when omitted)."""
     t = Tables(spark, root)
-    return E.account_drilldown(t.ledger, accounts_of(t), t.sub_lines, company, lo, hi, concept)
+    accounts = C.concept_accounts(C.normalize_account_map(t.account_map), t.report_concepts)
+    return E.account_drilldown(t.ledger, accounts, t.sub_lines, company, lo, hi, concept)
 
 
 def drilldown_summary(

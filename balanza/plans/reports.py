@@ -23,13 +23,13 @@ def period_tables(t: Tables, p: int | None = None) -> R.PeriodTables:
     acc = B.accounts_of(t)
     return R.PeriodTables(
         p=p,
-        subline_base=C.concepts_by_subline(t.ledger.filter(F.col("periodo") == F.lit(p)), acc),
-        company_base=C.concepts_by_company(t.ledger, acc, p),
-        corrected_subline=fiscal.corrected_premiums(B.premium_rows_by_subline(t), ["cod_cia", "cod_subramo"], p),
-        corrected_line=fiscal.corrected_premiums(B.premium_rows_by_line(t), ["cod_cia", "ramo_denominacion"], p),
-        corrected_company=fiscal.corrected_premiums(B.premium_rows_by_subline(t), ["cod_cia"], p),
         companies=t.insurers,
         lines=t.sub_lines,
+        subline_base=lambda: C.concepts_by_subline(t.ledger.filter(F.col("periodo") == F.lit(p)), acc),
+        company_base=lambda: C.concepts_by_company(t.ledger, acc, p),
+        corrected_subline=lambda: fiscal.corrected_premiums(B.premium_rows_by_subline(t), ["cod_cia", "cod_subramo"], p),
+        corrected_line=lambda: fiscal.corrected_premiums(B.premium_rows_by_line(t), ["cod_cia", "ramo_denominacion"], p),
+        corrected_company=lambda: fiscal.corrected_premiums(B.premium_rows_by_subline(t), ["cod_cia"], p),
     )
 
 

@@ -50,20 +50,23 @@ def typed(df: DataFrame, columns: tuple[tuple[str, str], ...]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
 
 
+_SMALL_VERDICTS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``limit`` rows.
 
     Larger inputs are returned unhinted, so the join falls back to a shuffle
     join (which AQE may still turn into a broadcast at run time).  The check
-    reads at most ``limit + 1`` rows and its verdict is remembered on the frame.
+    reads at most ``limit + 1`` rows; its verdict is remembered for the
+    plan (by semantic hash) so a dimension used by several joins of one job
+    is counted once.
     """
-    verdict = getattr(df, "_balanza_small", None)
+    key = (df.semanticHash(), limit)
+    verdict = _SMALL_VERDICTS.get(key)
     if verdict is None:
         verdict = df.limit(limit + 1).count() <= limit
-        try:
-            df._balanza_small = verdict
-        except AttributeError:
-            pass
+        _SMALL_VERDICTS[key] = verdict
     return F.broadcast(df) if verdict else df
 
 
