@@ -223,3 +223,94 @@ SELECT level, tipo_cia, side, NULL, NULL, CAST(coalesce(rt, 0) AS BIGINT), {PR.p
   CAST(coalesce(pd, 0) AS BIGINT)
 FROM g
 """
+
+SHARE_WITHIN_TYPE_SQL = f"""
+WITH r AS (SELECT * FROM ({PR.COMPANY_GROWTH_SQL}) WHERE tipo_cia IN {TYPES_SQL}),
+t AS (SELECT tipo_cia, CAST(sum(primas_emitidas) AS BIGINT) AS s FROM r GROUP BY tipo_cia),
+d AS (
+  SELECT r.*, CASE WHEN t.s <> 0 THEN CAST(r.primas_emitidas AS DOUBLE) * 100.0 / CAST(t.s AS DOUBLE) END AS share
+  FROM r JOIN t ON t.tipo_cia = r.tipo_cia
+)
+SELECT 'detail' AS level, {LABEL_SQL} AS tipo_label, nombre_corto, cod_cia, primas_emitidas, share,
+  (SELECT sum(e.share) FROM d e WHERE e.tipo_cia = d.tipo_cia
+     AND (e.primas_emitidas > d.primas_emitidas OR (e.primas_emitidas = d.primas_emitidas AND e.cod_cia <= d.cod_cia)))
+  AS running_share
+FROM d
+UNION ALL
+SELECT 'subtotal', {LABEL_SQL}, NULL, NULL, s, CASE WHEN s <> 0 THEN 100.0 END, NULL FROM t
+"""
+
+SALARY_RATIOS_SQL = f"""
+WITH r AS ({PR.SALARIES_SQL})
+SELECT 'detail' AS level, tipo_cia, nombre_corto, cod_cia, total_primas_devengadas, total_gs_prod, total_sueldos,
+  total_gs, gs_reaseguro, {_pct_sql('total_sueldos', 'total_primas_devengadas', 'zero')},
+  {_pct_sql('total_gs_prod', 'total_primas_devengadas', 'zero')}, {_pct_sql('total_gs', 'total_primas_devengadas', 'zero')}
+FROM r
+UNION ALL
+SELECT 'subtotal', tipo_cia, NULL, NULL, CAST(sum(total_primas_devengadas) AS BIGINT), CAST(sum(total_gs_prod) AS BIGINT),
+  CAST(sum(total_sueldos) AS BIGINT), CAST(sum(total_gs) AS BIGINT), CAST(sum(gs_reaseguro) AS BIGINT),
+  {_pct_sql('sum(total_sueldos)', 'sum(total_primas_devengadas)', 'zero')},
+  {_pct_sql('sum(total_gs_prod)', 'sum(total_primas_devengadas)', 'zero')},
+  {_pct_sql('sum(total_gs)', 'sum(total_primas_devengadas)', 'zero')}
+FROM r GROUP BY tipo_cia
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, CAST(sum(total_primas_devengadas) AS BIGINT), CAST(sum(total_gs_prod) AS BIGINT),
+  CAST(sum(total_sueldos) AS BIGINT), CAST(sum(total_gs) AS BIGINT), CAST(sum(gs_reaseguro) AS BIGINT), NULL, NULL, NULL
+FROM r
+"""
+
+TOTALS_REAL_ESTATE_SQL = f"""
+WITH d AS (
+  SELECT * FROM ({PR.REAL_ESTATE_SQL}) WHERE tipo_cia IN {TYPES_SQL}
+    AND NOT (inmuebles_inversion = 0 AND inmuebles_uso_propio = 0 AND inmuebles_total = 0)
+)
+SELECT 'detail' AS level, tipo_cia, nombre_corto, cod_cia, inmuebles_inversion, inmuebles_uso_propio, inmuebles_total
+FROM d
+UNION ALL
+SELECT 'total', t.tipo_cia, NULL, NULL, CAST(coalesce(sum(d.inmuebles_inversion), 0) AS BIGINT),
+  CAST(coalesce(sum(d.inmuebles_uso_propio), 0) AS BIGINT), CAST(coalesce(sum(d.inmuebles_total), 0) AS BIGINT)
+FROM (SELECT unnest(['Generales', 'Vida', 'Retiro', 'ART', 'M.T.P.P.']) AS tipo_cia) t
+LEFT JOIN d ON d.tipo_cia = t.tipo_cia GROUP BY t.tipo_cia
+"""
+
+SOLVENCY_RATIOS_SQL = f"""
+WITH r AS ({PR.SOLVENCY_SQL}),
+g AS (
+  SELECT 'subtotal' AS level, tipo_cia, sum(inmuebles_inversion) ii, sum(inversiones) inv, sum(disponibilidades) di,
+    sum(deudas_con_asegurados) de FROM r GROUP BY tipo_cia
+  UNION ALL
+  SELECT 'total', NULL, sum(inmuebles_inversion), sum(inversiones), sum(disponibilidades), sum(deudas_con_asegurados) FROM r
+)
+SELECT 'detail', tipo_cia, nombre_corto, cod_cia, inmuebles_inversion, inversiones, disponibilidades, deudas_con_asegurados,
+  CASE WHEN deudas_con_asegurados <> 0 THEN CAST(disponibilidades + inversiones AS DOUBLE) * 100.0
+    / CAST(deudas_con_asegurados AS DOUBLE) END,
+  CASE WHEN deudas_con_asegurados <> 0 THEN CAST(disponibilidades + inversiones + inmuebles_inversion AS DOUBLE) * 100.0
+    / CAST(deudas_con_asegurados AS DOUBLE) END,
+  deudas_con_asegurados = 0
+FROM r
+UNION ALL
+SELECT level, tipo_cia, NULL, NULL, CAST(ii AS BIGINT), CAST(inv AS BIGINT), CAST(di AS BIGINT), CAST(de AS BIGINT),
+  CASE WHEN de > 0 THEN CAST(di + inv AS DOUBLE) * 100.0 / CAST(de AS DOUBLE) ELSE 0.0 END,
+  CASE WHEN de > 0 THEN CAST(di + inv + ii AS DOUBLE) * 100.0 / CAST(de AS DOUBLE) ELSE 0.0 END,
+  false
+FROM g
+"""
+
+MARKET_GROWTH_RANKING_SQL = f"""
+WITH a AS ({PR.COMPANY_GROWTH_SQL}), r AS (SELECT * FROM a WHERE tipo_cia IN {TYPES_SQL})
+SELECT 'detail' AS level,
+  CAST((SELECT count(*) FROM r h WHERE h.primas_emitidas > r.primas_emitidas
+        OR (h.primas_emitidas = r.primas_emitidas AND h.cod_cia < r.cod_cia)) + 1 AS INTEGER) AS position,
+  {LABEL_SQL} AS tipo_label, nombre_corto, cod_cia, primas_emitidas, variacion, primas_anterior
+FROM r
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, NULL, CAST(coalesce(sum(primas_emitidas), 0) AS BIGINT),
+  {_growth_sql('coalesce(sum(primas_emitidas), 0)', 'coalesce(sum(primas_anterior), 0)')},
+  CAST(coalesce(sum(primas_anterior), 0) AS BIGINT)
+FROM r
+UNION ALL
+SELECT 'total_all', NULL, NULL, NULL, NULL, CAST(coalesce(sum(primas_emitidas), 0) AS BIGINT),
+  {_growth_sql('coalesce(sum(primas_emitidas), 0)', 'coalesce(sum(primas_anterior), 0)')},
+  CAST(coalesce(sum(primas_anterior), 0) AS BIGINT)
+FROM a
+"""

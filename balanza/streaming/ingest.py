@@ -115,3 +115,18 @@ def ingest_available(spark: SparkSession, incoming_dir: str, ledger_dir: str, ch
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+# DuckDB statement of what a drained ingest appends over the stored tables:
+# the cleaned extract rows of every period the ledger does not hold.
+STREAM_INGEST_SQL = """
+WITH e AS (
+  SELECT CASE WHEN length(trim(cod_cia)) >= 4 THEN trim(cod_cia) ELSE lpad(trim(cod_cia), 4, '0') END AS cod_cia,
+    CASE WHEN regexp_matches(trim(periodo), '^[0-9]{4}-[1-4]$')
+      THEN CAST(substr(trim(periodo), 1, 4) AS INTEGER) * 100 + CAST(substr(trim(periodo), 6, 1) AS INTEGER) END AS periodo,
+    cod_cuenta, nullif(cod_subramo, '') AS cod_subramo, CAST(importe AS BIGINT) AS importe
+  FROM balance_extract
+)
+SELECT * FROM e
+WHERE periodo IS NOT NULL AND importe <> 0 AND periodo NOT IN (SELECT DISTINCT periodo FROM ledger_entries)
+"""

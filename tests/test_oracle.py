@@ -69,6 +69,11 @@ CASES = {
     "totals_reinsurance": (totals.totals_reinsurance, totals.TOTALS_REINSURANCE_SQL),
     "totals_growth_by_type": (totals.totals_growth_by_type, totals.TOTALS_GROWTH_BY_TYPE_SQL),
     "winners_and_losers": (totals.winners_and_losers, totals.WINNERS_AND_LOSERS_SQL),
+    "share_within_type": (totals.share_within_type, totals.SHARE_WITHIN_TYPE_SQL),
+    "salary_ratios": (totals.salary_ratios, totals.SALARY_RATIOS_SQL),
+    "totals_real_estate": (totals.totals_real_estate, totals.TOTALS_REAL_ESTATE_SQL),
+    "solvency_ratios": (totals.solvency_ratios, totals.SOLVENCY_RATIOS_SQL),
+    "market_growth_ranking": (totals.market_growth_ranking, totals.MARKET_GROWTH_RANKING_SQL),
 }
 
 
