@@ -69,7 +69,9 @@ def account_drilldown(
     """Ledger rows of one company within ``[lo, hi]`` whose account feeds ``concept``.
 
     Each row carries the account's sign for the concept and ``valor =
-    importe * signo``; repeated ledger rows stay repeated.
+    importe * signo``; repeated ledger rows stay repeated.  The rows are not
+    sorted: one company may hold a large share of the ledger, and a viewer
+    sorts the page it shows.
     """
     rows = ledger.filter(F.col("cod_cia") == F.lit(company))
     if lo is not None:
@@ -85,7 +87,7 @@ def account_drilldown(
         "periodo", "cod_subramo", "subramo_denominacion", "cod_cuenta", "importe",
         F.col("signo").cast("int").alias("signo"),
         (F.col("importe") * F.col("signo")).cast("bigint").alias("valor"),
-    ).orderBy("periodo", "cod_subramo", "cod_cuenta")
+    )
 
 
 def drilldown_summary(detail: DataFrame) -> DataFrame:
