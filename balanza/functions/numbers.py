@@ -77,9 +77,12 @@ def growth(current: Column | str, prior: Column | str, guard: str = "zero", plac
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
-    """``'1.234,56'`` or ``'1234,56'`` -> 1234.56; NULL when it does not parse."""
+    """``'1.234,56'`` or ``'1234,56'`` -> 1234.56; NULL when it does not parse.
+
+    The comma is the decimal separator, so every dot is a thousands separator.
+    """
     c = F.trim(_col(c).cast("string"))
-    plain = F.regexp_replace(F.regexp_replace(c, r"\.(?=[0-9]{3}(,|$))", ""), ",", ".")
+    plain = F.regexp_replace(F.regexp_replace(c, r"\.", ""), ",", ".")
     return plain.try_cast("double")
 
 

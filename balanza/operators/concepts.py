@@ -179,16 +179,17 @@ def catalogue_concepts(concepts: DataFrame, by_subline: bool) -> list[str]:
 
 
 def catalogue_order(concepts: DataFrame, by_subline: bool) -> list[str]:
-    """Distinct concept names of one kind in catalogue (id) order."""
-    w = Window.partitionBy("concepto")
-    rows = (
-        concepts.filter(F.col("es_subramo") == F.lit(by_subline))
-        .select("concepto", F.min("id").over(w).alias("first_id"))
-        .distinct()
-        .orderBy("first_id", "concepto")
-        .collect()
-    )
-    return [r[0] for r in rows]
+    """Distinct concept names of one kind in catalogue (id) order.
+
+    The catalogue is a small fixed list of definitions, read back whole in
+    one pass; the names become the columns of the history datasets.
+    """
+    rows = concepts.select("id", "concepto", "es_subramo").collect()
+    first_id: dict[str, int] = {}
+    for r in rows:
+        if r["es_subramo"] == by_subline and r["concepto"] is not None:
+            first_id[r["concepto"]] = min(first_id.get(r["concepto"], r["id"]), r["id"])
+    return sorted(first_id, key=lambda name: (first_id[name], name))
 
 
 def latest_period(ledger: DataFrame) -> int | None:

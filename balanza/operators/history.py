@@ -8,9 +8,11 @@ fiscal-year-to-date values into quarter-only ones.
 Both steps are window functions over the same partitioning (the row's key
 without the period), ordered by a dense quarter index ``t``:
 
-* the source values ``X(t - k)`` come from ``sum(c)`` over the range frame
-  ``[t - k, t - k]``, which reads the right quarter even when the key skips
-  one (a plain ``lag`` would not);
+* the source values ``X(t - k)`` come from ``first`` of the row's array of
+  concept values over the range frame ``[t - k, t - k]``, which reads the
+  right quarter even when the key skips one (a plain ``lag`` would not); one
+  array per offset keeps the plan at four window values for any number of
+  concepts;
 * the previous quarter of the output comes from ``lag`` checked against
   ``t - 1``.
 
@@ -56,24 +58,28 @@ def rebase_lenient(
     Rows of other companies are unchanged.  ``keys`` excludes ``periodo``.
     """
     rows = base.withColumn("_t", period_index("periodo")).withColumn("_q", period_quarter("periodo"))
+    rows = rows.withColumn("_v", F.array(*[F.col(c).cast("bigint") for c in concepts]))
     w = Window.partitionBy(*keys).orderBy("_t")
+    # One window value per offset carries every concept at once: the key's
+    # array of values k quarters earlier, or NULL when that quarter is absent.
+    shifted = rows.select("*", *[F.first("_v").over(w.rangeBetween(-k, -k)).alias(f"_v{k}") for k in (1, 2, 3, 4)])
 
-    def at(c: str, k: int) -> Column:
-        return F.coalesce(F.sum(c).over(w.rangeBetween(-k, -k)), F.lit(0))
+    def at(i: int, k: int) -> Column:
+        return F.coalesce(F.element_at(F.col(f"_v{k}"), i + 1), F.lit(0))
 
     closer = F.col("cod_cia").isin(list(closers))
     q = F.col("_q")
     rebased = []
-    for c in concepts:
+    for i, c in enumerate(concepts):
         value = (
-            F.when(q == 1, F.col(c) + at(c, 1) - at(c, 3))
-            .when(q == 2, F.col(c) + at(c, 2) - at(c, 4))
-            .when(q == 3, F.col(c) - at(c, 1))
-            .otherwise(F.col(c) - at(c, 2))
+            F.when(q == 1, F.col(c) + at(i, 1) - at(i, 3))
+            .when(q == 2, F.col(c) + at(i, 2) - at(i, 4))
+            .when(q == 3, F.col(c) - at(i, 1))
+            .otherwise(F.col(c) - at(i, 2))
         )
         rebased.append(F.when(closer, value).otherwise(F.col(c)).cast("bigint").alias(c))
     others = [c for c in base.columns if c not in set(concepts)]
-    return rows.select(*others, *rebased)
+    return shifted.select(*others, *rebased)
 
 
 def decumulate(df: DataFrame, keys: Sequence[str], concepts: Sequence[str]) -> DataFrame:
@@ -82,14 +88,17 @@ def decumulate(df: DataFrame, keys: Sequence[str], concepts: Sequence[str]) -> D
     September (the first fiscal quarter), and any row whose previous quarter
     is not present, keeps its full value.
     """
-    rows = df.withColumn("_t", period_index("periodo"))
+    rows = df.withColumn("_t", period_index("periodo")).withColumn(
+        "_v", F.array(*[F.col(c).cast("bigint") for c in concepts])
+    )
     w = Window.partitionBy(*keys).orderBy("_t")
-    adjacent = (F.lag("_t").over(w) == F.col("_t") - 1) & (period_quarter("periodo") != 3)
+    prev = rows.select("*", F.lag("_t").over(w).alias("_pt"), F.lag("_v").over(w).alias("_pv"))
+    adjacent = (F.col("_pt") == F.col("_t") - 1) & (period_quarter("periodo") != 3)
     current = [
-        F.when(adjacent, F.col(c) - F.lag(c).over(w)).otherwise(F.col(c)).cast("bigint").alias(f"{c}_current")
-        for c in concepts
+        F.when(adjacent, F.col(c) - F.element_at("_pv", i + 1)).otherwise(F.col(c)).cast("bigint").alias(f"{c}_current")
+        for i, c in enumerate(concepts)
     ]
-    return rows.select(*df.columns, *current)
+    return prev.select(*df.columns, *current)
 
 
 def history(

@@ -5,7 +5,7 @@ base at ``p``, the company concept base of ``p`` and the three corrected
 premium tables.  Amounts are aggregated at company grain first and the
 dimensions are joined afterwards (broadcast), so no report shuffles more
 than one row per company and key.  Each report is returned in its contracted
-column order and row order.
+column order; ``ordered`` applies its published row order.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def balance_summary(t: PeriodTables) -> DataFrame:
         F.col("deudas_con_asegurados").alias("deudas_neto"),
         "patrimonio_neto", "inmuebles_inversion", "inmuebles_uso_propio",
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("primas_emitidas").desc_nulls_last())
+    return out
 
 
 def technical_result(t: PeriodTables, excluded: Sequence[str] = TECHNICAL_RESULT_EXCLUDED_SUBLINES) -> DataFrame:
@@ -102,7 +102,7 @@ def technical_result(t: PeriodTables, excluded: Sequence[str] = TECHNICAL_RESULT
         "resultado",
         percent("resultado", "primas_devengadas", "null", 2).alias("pct_result"),
     )
-    return out.orderBy(F.col("ramo_denominacion").asc_nulls_first(), F.col("primas_emitidas").desc_nulls_last())
+    return out
 
 
 def profit_loss(t: PeriodTables) -> DataFrame:
@@ -124,7 +124,7 @@ def profit_loss(t: PeriodTables) -> DataFrame:
         percent("resultado", "primas_devengadas", "null", 2).alias("pct_result"),
         "primas_devengadas",
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("resultado").desc_nulls_last())
+    return out
 
 
 def _subline_shares(t: PeriodTables, with_prior: bool) -> DataFrame:
@@ -152,7 +152,7 @@ def subline_share(t: PeriodTables) -> DataFrame:
     out = _subline_shares(t, with_prior=False).select(
         "subramo_denominacion", "nombre_corto", "cod_cia", "primas", "porcentaje", "porcentaje_acumulado"
     )
-    return out.orderBy(F.col("subramo_denominacion").asc_nulls_first(), F.col("primas").desc_nulls_last())
+    return out
 
 
 def subline_growth(t: PeriodTables) -> DataFrame:
@@ -162,7 +162,7 @@ def subline_growth(t: PeriodTables) -> DataFrame:
         growth("primas", "primas_anterior", "zero", 2).alias("variacion"),
         "porcentaje", "porcentaje_acumulado",
     )
-    return out.orderBy(F.col("subramo_denominacion").asc_nulls_first(), F.col("primas").desc_nulls_last())
+    return out
 
 
 def reinsurance(t: PeriodTables) -> DataFrame:
@@ -179,7 +179,7 @@ def reinsurance(t: PeriodTables) -> DataFrame:
         .otherwise(percent("primas_retenidas", "primas_emitidas", "null", 2))
         .alias("pct_ret"),
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("nombre_corto").asc_nulls_first())
+    return out
 
 
 def company_growth(t: PeriodTables) -> DataFrame:
@@ -190,7 +190,7 @@ def company_growth(t: PeriodTables) -> DataFrame:
         growth("primas_emitidas", "primas_emitidas_anterior", "zero", 2).alias("variacion"),
         F.col("primas_emitidas_anterior").cast("bigint").alias("primas_anterior"),
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("nombre_corto").asc_nulls_first())
+    return out
 
 
 def line_growth(t: PeriodTables) -> DataFrame:
@@ -204,7 +204,7 @@ def line_growth(t: PeriodTables) -> DataFrame:
         growth("primas_emitidas", "primas_anterior", "zero", 2).alias("variacion"),
         "primas_anterior",
     )
-    return out.orderBy(F.col("ramo_denominacion").asc_nulls_first(), F.col("nombre_corto").asc_nulls_first())
+    return out
 
 
 def _expense_sums(t: PeriodTables) -> DataFrame:
@@ -232,7 +232,7 @@ def salaries(t: PeriodTables) -> DataFrame:
         "nombre_corto", "cod_cia", "tipo_cia", "total_primas_devengadas", "total_gs_prod", "total_sueldos",
         "total_gs", "gs_reaseguro",
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("nombre_corto").asc_nulls_first())
+    return out
 
 
 def real_estate(t: PeriodTables) -> DataFrame:
@@ -242,7 +242,7 @@ def real_estate(t: PeriodTables) -> DataFrame:
         "tipo_cia", "nombre_corto", "cod_cia", "inmuebles_inversion", "inmuebles_uso_propio",
         (F.col("inmuebles_inversion") + F.col("inmuebles_uso_propio")).cast("bigint").alias("inmuebles_total"),
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("inmuebles_total").desc_nulls_last())
+    return out
 
 
 def expenses(t: PeriodTables) -> DataFrame:
@@ -255,7 +255,7 @@ def expenses(t: PeriodTables) -> DataFrame:
         percent("total_gs_explot", "total_primas_devengadas", "zero", 2).alias("pct_gastos_explotacion"),
         percent("total_gs", "total_primas_devengadas", "zero", 2).alias("pct_gastos_totales"),
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("primas_emitidas").desc_nulls_last())
+    return out
 
 
 def investments(t: PeriodTables) -> DataFrame:
@@ -270,7 +270,7 @@ def investments(t: PeriodTables) -> DataFrame:
         percent("inmuebles_inversion", "total_inv", "zero", 2).alias("pct_inmuebles_inversion"),
         percent("inversiones", "total_inv", "zero", 2).alias("pct_inversiones_liquidas"),
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("nombre_corto").asc_nulls_first())
+    return out
 
 
 def solvency(t: PeriodTables) -> DataFrame:
@@ -280,7 +280,7 @@ def solvency(t: PeriodTables) -> DataFrame:
         "tipo_cia", "nombre_corto", "cod_cia", "inmuebles_inversion", "inversiones", "disponibilidades",
         "deudas_con_asegurados",
     )
-    return out.orderBy(F.col("tipo_cia").asc_nulls_first(), F.col("nombre_corto").asc_nulls_first())
+    return out
 
 
 # Report name -> builder, in publication order.
@@ -303,6 +303,35 @@ REPORT_BUILDERS = {
 assert tuple(REPORT_BUILDERS) == tuple(REPORT_CONTRACTS)
 
 
+# Report name -> the row order it is published in.  Builders return unsorted
+# frames so that totals and checks built on a report never pay for a global
+# sort; the order is applied only where a report is shown or written.
+REPORT_ORDER = {
+    "cuadro_nuevo": (("tipo_cia", "asc"), ("primas_emitidas", "desc")),
+    "cuadro_principal": (("ramo_denominacion", "asc"), ("primas_emitidas", "desc")),
+    "ganaron_perdieron": (("tipo_cia", "asc"), ("resultado", "desc")),
+    "apertura_por_subramo": (("subramo_denominacion", "asc"), ("primas", "desc")),
+    "apertura_por_subramo_comparativo": (("subramo_denominacion", "asc"), ("primas", "desc")),
+    "primas_cedidas_reaseguro": (("tipo_cia", "asc"), ("nombre_corto", "asc")),
+    "ranking_comparativo": (("tipo_cia", "asc"), ("nombre_corto", "asc")),
+    "ranking_comparativo_por_ramo": (("ramo_denominacion", "asc"), ("nombre_corto", "asc")),
+    "sueldos_y_gastos": (("tipo_cia", "asc"), ("nombre_corto", "asc")),
+    "detalle_inmuebles": (("tipo_cia", "asc"), ("inmuebles_total", "desc")),
+    "detalle_gastos": (("tipo_cia", "asc"), ("primas_emitidas", "desc")),
+    "distribucion_inversiones": (("tipo_cia", "asc"), ("nombre_corto", "asc")),
+    "indicadores_solvencia": (("tipo_cia", "asc"), ("nombre_corto", "asc")),
+}
+
+
+def ordered(name: str, df: DataFrame) -> DataFrame:
+    """The report in its published row order: ascending keys put NULL first, descending ones last."""
+    keys = [
+        F.col(c).asc_nulls_first() if direction == "asc" else F.col(c).desc_nulls_last()
+        for c, direction in REPORT_ORDER[name]
+    ]
+    return df.orderBy(*keys)
+
+
 def period_reports(t: PeriodTables, only: str | None = None) -> dict[str, DataFrame]:
     """All thirteen reports of the period, or only the one named."""
     names = [only] if only else list(REPORT_BUILDERS)

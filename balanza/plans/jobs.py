@@ -224,7 +224,7 @@ def run_period_reports(
     if outcome == "success":
         staging = f"{out_dir.rstrip('/')}/_staging_{uuid.uuid4().hex[:8]}"
         for name, df in reports.items():
-            X.write_report_csv(df.coalesce(1), f"{staging}/{name}", name)
+            X.write_report_csv(R.ordered(name, df).coalesce(1), f"{staging}/{name}", name)
         _publish(spark, staging, target)
     status = spark.createDataFrame(statuses, "report string, rows bigint, status string")
     status.withColumn("outcome", F.lit(outcome)).coalesce(1).write.mode("overwrite").option("header", True).csv(

@@ -34,7 +34,7 @@ def period_tables(t: Tables, p: int | None = None) -> R.PeriodTables:
 
 
 def _run(spark: SparkSession, root: str, p: int | None, report: str) -> DataFrame:
-    return R.REPORT_BUILDERS[report](period_tables(Tables(spark, root), p))
+    return R.ordered(report, R.REPORT_BUILDERS[report](period_tables(Tables(spark, root), p)))
 
 
 def report_balance_summary(spark: SparkSession, root: str, p: int | None = None) -> DataFrame:
