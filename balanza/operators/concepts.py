@@ -42,6 +42,27 @@ def normalize_account_map(raw: DataFrame, reports: Sequence[str] = MAP_REPORTS)
     )
 
 
+def append_concepts(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """The catalogue with ``new`` definitions appended, numbered on from the greatest existing id.
+
+    ``new`` must carry ``reporte``, ``referencia``, ``concepto`` and
+    ``es_subramo``; ids follow the order of ``reporte, referencia, concepto``.
+    The offset is one scalar aggregate over the catalogue.
+    """
+    required = ("reporte", "referencia", "concepto", "es_subramo")
+    missing = [c for c in required if c not in new.columns]
+    if missing:
+        raise ValueError(f"new concepts lack columns {missing}")
+    top = existing.agg(F.max("id")).first()[0] or 0
+    order = Window.orderBy("reporte", "referencia", "concepto")
+    added = new.select(
+        (F.lit(int(top)) + F.row_number().over(order)).cast("int").alias("id"),
+        F.col("reporte").cast("string"), F.col("referencia").cast("string"), F.col("concepto").cast("string"),
+        F.col("es_subramo").cast("boolean"),
+    )
+    return existing.select("id", *required).unionByName(added)
+
+
 def concept_accounts(account_map: DataFrame, concepts: DataFrame) -> DataFrame:
     """One row per (concepto, cod_cuenta) with its sign and sub-line flag.
 

@@ -110,6 +110,30 @@ def search_catalog(companies: DataFrame, term: str) -> DataFrame:
     return companies.filter(F.coalesce(cond, F.lit(False)))
 
 
+def search_text(df: DataFrame, term: str, columns: Sequence[str], code: str | None = None) -> DataFrame:
+    """Rows where any of ``columns`` contains ``term`` ignoring case, or whose ``code`` equals it as an integer."""
+    term = "" if term is None else str(term)
+    cond = None
+    for c in columns:
+        hit = F.lower(F.col(c).cast("string")).contains(F.lit(term.lower()))
+        cond = hit if cond is None else cond | hit
+    stripped = term.strip()
+    if code is not None and stripped.lstrip("+-").isdigit():
+        cond = cond | (F.col(code) == F.lit(int(stripped)))
+    return df.filter(F.coalesce(cond, F.lit(False)))
+
+
+def table_profile(df: DataFrame, key: Sequence[str] = ("cod_cia", "cod_subramo")) -> DataFrame:
+    """Rows, first and last period, and distinct periods and distinct values of each ``key`` column."""
+    return df.agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.min("periodo").cast("int").alias("first_period"),
+        F.max("periodo").cast("int").alias("last_period"),
+        F.countDistinct("periodo").alias("periods"),
+        *[F.countDistinct(k).alias(f"distinct_{k}") for k in key],
+    )
+
+
 def distinct_values(dim: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sorted distinct trimmed, non-blank values of several text columns, as ``(field, value)``."""
     stacked = dim.select(

@@ -101,6 +101,17 @@ def concept_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).report_concepts
 
 
+def search_concepts(spark: SparkSession, root: str, term: str = "") -> DataFrame:
+    """Concept definitions whose report, reference or concept name contains ``term`` (any case), or whose id equals it."""
+    return E.search_text(Tables(spark, root).report_concepts, term, ["reporte", "referencia", "concepto"], code="id")
+
+
+def store_account_map(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Append the normalised account map to the stored one at ``target``; returns the stored map."""
+    load_account_map(spark, root).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
 def _latest_extract_period(t: Tables) -> int:
     return int(t.balance_extract.agg(F.max(parse_period("periodo"))).first()[0])
 

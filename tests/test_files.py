@@ -66,3 +66,30 @@ def test_materialize_binds_parameters(spark, workdir):
     assert [tuple(r) for r in out.collect()] == [(2, "b")]
     out = FS.materialize(spark, spark.table("materialize_src").filter("k = 1"), path, mode="append")
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_append_concepts_numbers_on_from_the_greatest_id(spark):
+    from balanza.operators.concepts import append_concepts
+
+    # Made-up catalogue and new definitions.
+    existing = spark.createDataFrame([(3, "a", "r1", "x", True), (7, "a", "r2", "y", False)],
+                                     "id int, reporte string, referencia string, concepto string, es_subramo boolean")
+    new = spark.createDataFrame([("b", "r9", "z", True), ("a", "r5", "w", False)],
+                                "reporte string, referencia string, concepto string, es_subramo boolean")
+    got = sorted(tuple(r) for r in append_concepts(existing, new).collect())
+    assert got == [(3, "a", "r1", "x", True), (7, "a", "r2", "y", False), (8, "a", "r5", "w", False),
+                   (9, "b", "r9", "z", True)]
+
+
+def test_search_concepts_and_store_account_map(spark, sf01, workdir):
+    from balanza.plans import ledger as PL
+
+    found = PL.search_concepts(spark, sf01, "PRIMAS").collect()
+    assert found and all("primas" in r["concepto"] for r in found)
+    by_code = PL.search_concepts(spark, sf01, "4").collect()
+    assert 4 in {r["id"] for r in by_code}
+    assert all(r["id"] == 4 or "4" in r["reporte"] + r["referencia"] + r["concepto"] for r in by_code)
+    target = os.path.join(workdir, "map")
+    n = PL.load_account_map(spark, sf01).count()
+    PL.store_account_map(spark, sf01, target)
+    assert PL.store_account_map(spark, sf01, target).count() == 2 * n
