@@ -55,7 +55,8 @@ def _code_components(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = nodes.select("code", F.col("code").alias("comp"))
-    for _ in range(max_rounds):
+    spark = changes.sparkSession
+    for round_no in range(max_rounds):
         offered = (
             both.join(labels.select(F.col("code").alias("b"), F.col("comp").alias("_c")), "b")
             .groupBy("a").agg(F.min("_c").alias("offer"))
@@ -70,6 +71,9 @@ def _code_components(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = step.select("code", "comp")
         if changed == 0:
             break
+        if round_no % 8 == 7 and spark.sparkContext.getCheckpointDir():
+            # Long re-key chains: cut the growing lineage in the cluster's checkpoint folder.
+            labels = labels.checkpoint()
     return labels
 
 
