@@ -165,14 +165,20 @@ def check_report_contracts_of(spark: SparkSession, reports: dict[str, DataFrame]
     for name in REPORT_CONTRACTS:
         if name not in reports:
             problems.append((name, "missing_report"))
+    known = {name: df for name, df in reports.items() if name in REPORT_CONTRACTS}
     for name, df in reports.items():
         if name not in REPORT_CONTRACTS:
             problems.append((name, "unexpected_report"))
-            continue
-        if tuple(df.columns) != REPORT_CONTRACTS[name][2]:
+        elif tuple(df.columns) != REPORT_CONTRACTS[name][2]:
             problems.append((name, "columns"))
-        if df.limit(1).count() == 0:
-            problems.append((name, "empty"))
+    if known:
+        # One job: a probe row per non-empty report, all reports stacked.
+        probes = [df.limit(1).select(F.lit(name).alias("report")) for name, df in known.items()]
+        stacked = probes[0]
+        for f in probes[1:]:
+            stacked = stacked.unionByName(f)
+        non_empty = {r["report"] for r in stacked.collect()}
+        problems += [(name, "empty") for name in known if name not in non_empty]
     return spark.createDataFrame(problems, "report string, problem string")
 
 
@@ -322,7 +328,7 @@ def _previous_period(t: Tables, p: int) -> int:
 
 
 def _report_companies(spark: SparkSession, root: str, p: int) -> DataFrame:
-    """``(report, cod_cia)`` for every report row of ``p``, all thirteen reports stacked."""
+    """``(report, cod_cia)`` for every report row of ``p``, all thirteen reports stacked in one plan."""
     frames = [
         df.select(F.lit(name).alias("report"), F.col("cod_cia").cast("bigint").alias("cod_cia"))
         for name, df in _reports_at(spark, root, p).items()
@@ -333,43 +339,41 @@ def _report_companies(spark: SparkSession, root: str, p: int) -> DataFrame:
     return out
 
 
-def report_set_diff(spark: SparkSession, root: str, p: int | None = None, q: int | None = None) -> DataFrame:
-    """Reports with rows for ``p`` (default: latest), for ``q`` (default: the period before), or both."""
+def _report_sets(spark: SparkSession, root: str, p: int | None, q: int | None) -> DataFrame:
+    """``(report, cod_cia, in_p, in_q)``: company presence per report in both periods, one row per report and code.
+
+    Each side is reduced to distinct ``(report, cod_cia)`` pairs (a NULL code
+    marks a report row without a listed company) before the two are joined.
+    """
     t = Tables(spark, root)
     p = B.resolve_period(t, p)
     q = _previous_period(t, p) if q is None else q
-    cur = _report_companies(spark, root, p).select("report").distinct().withColumn("in_current", F.lit(True))
-    prev = _report_companies(spark, root, q).select("report").distinct().withColumn("in_previous", F.lit(True))
-    both = cur.join(prev, "report", "full")
+    cur = _report_companies(spark, root, p).groupBy("report", "cod_cia").agg(F.lit(True).alias("in_p"))
+    prev = _report_companies(spark, root, q).groupBy("report", "cod_cia").agg(F.lit(True).alias("in_q"))
+    both = cur.join(prev, ["report", "cod_cia"], "full")
     return both.select(
-        "report", F.coalesce("in_current", F.lit(False)).alias("in_current"),
-        F.coalesce("in_previous", F.lit(False)).alias("in_previous"),
+        "report", "cod_cia", F.coalesce("in_p", F.lit(False)).alias("in_p"), F.coalesce("in_q", F.lit(False)).alias("in_q")
     )
 
 
+def report_set_diff(spark: SparkSession, root: str, p: int | None = None, q: int | None = None) -> DataFrame:
+    """Reports with rows for ``p`` (default: latest), for ``q`` (default: the period before), or both."""
+    sets = _report_sets(spark, root, p, q)
+    return sets.groupBy("report").agg(F.bool_or("in_p").alias("in_current"), F.bool_or("in_q").alias("in_previous"))
+
+
 def report_roster_diff(spark: SparkSession, root: str, p: int | None = None, q: int | None = None) -> DataFrame:
     """Per report present in both periods, companies on each side and those new or missing."""
-    t = Tables(spark, root)
-    p = B.resolve_period(t, p)
-    q = _previous_period(t, p) if q is None else q
-    cur = _report_companies(spark, root, p).filter(F.col("cod_cia").isNotNull()).distinct().withColumn("_c", F.lit(1))
-    prev = _report_companies(spark, root, q).filter(F.col("cod_cia").isNotNull()).distinct().withColumn("_p", F.lit(1))
-    present = (
-        _report_companies(spark, root, p).select("report").distinct()
-        .join(_report_companies(spark, root, q).select("report").distinct(), "report", "inner")
-    )
-    both = cur.join(prev, ["report", "cod_cia"], "full").join(present, "report", "left_semi")
-    return both.groupBy("report").agg(
-        F.count("_c").alias("companies_current"),
-        F.count("_p").alias("companies_previous"),
-        F.count_if(F.col("_c").isNotNull() & F.col("_p").isNull()).alias("new_companies"),
-        F.count_if(F.col("_c").isNull() & F.col("_p").isNotNull()).alias("missing_companies"),
-    ).unionByName(
-        present.join(both.select("report").distinct(), "report", "left_anti").select(
-            "report", *[F.lit(0).cast("bigint").alias(c) for c in
-                        ("companies_current", "companies_previous", "new_companies", "missing_companies")]
-        )
+    sets = _report_sets(spark, root, p, q)
+    listed = F.col("cod_cia").isNotNull()
+    per_report = sets.groupBy("report").agg(
+        F.bool_or("in_p").alias("_has_p"), F.bool_or("in_q").alias("_has_q"),
+        F.count_if(listed & F.col("in_p")).alias("companies_current"),
+        F.count_if(listed & F.col("in_q")).alias("companies_previous"),
+        F.count_if(listed & F.col("in_p") & ~F.col("in_q")).alias("new_companies"),
+        F.count_if(listed & ~F.col("in_p") & F.col("in_q")).alias("missing_companies"),
     )
+    return per_report.filter(F.col("_has_p") & F.col("_has_q")).drop("_has_p", "_has_q")
 
 
 def merge_companies(spark: SparkSession, root: str) -> DataFrame:
