@@ -186,3 +186,33 @@ def test_migrate_legacy_ledger_keeps_codes_and_zero_amounts(spark, workdir):
         ("0541", 201902, "4.02", "1.030.02", -5), ("41", 201901, "4.01", None, 0),
     ]
     assert M.PeriodTable(spark, os.path.join(workdir, "ledger")).read().count() == 2
+
+
+def test_reports_are_not_published_when_one_fails(spark, data_dir, workdir):
+    # A copy of the smallest tables whose company list is empty: the reports that keep only
+    # listed companies come out empty, so the run is partial and nothing is published.
+    small = os.path.join(data_dir, "sf0.001")
+    root = os.path.join(workdir, "tables_in")
+    for name in ("ledger_entries", "account_map", "report_concepts", "sub_lines", "insurers"):
+        df = spark.read.parquet(os.path.join(small, f"{name}.parquet"))
+        if name == "insurers":
+            df = df.limit(0)
+        df.write.parquet(os.path.join(root, f"{name}.parquet"))
+    tables, out = os.path.join(workdir, "derived"), os.path.join(workdir, "reports")
+    J.build_period_tables(spark, root, tables, 202504)
+    status = {r["report"]: r["status"] for r in J.run_period_reports(spark, root, tables, out, 202504).collect()}
+    assert status["sueldos_y_gastos"] == "failed" and status["detalle_gastos"] == "failed"
+    assert status["cuadro_nuevo"] == "ok"
+    assert not os.path.exists(os.path.join(out, "202504"))
+    outcome = spark.read.option("header", True).csv(os.path.join(out, "_outcome_202504"))
+    assert {r["outcome"] for r in outcome.collect()} == {"partial"}
+
+
+def test_history_export_covers_the_six_year_window(spark, sf01, workdir):
+    from balanza.plans import history as PH
+
+    counts = {r["dataset"]: r["rows"] for r in PH.export_history(spark, sf01, os.path.join(workdir, "h"), 202503).collect()}
+    assert set(counts) == set(PH.HISTORY_DATASETS) and all(counts.values())
+    for name in PH.HISTORY_DATASETS:
+        periods = spark.read.parquet(os.path.join(workdir, "h", name)).agg(F.min("periodo"), F.max("periodo")).first()
+        assert periods[0] >= 201902 and periods[1] == 202503
