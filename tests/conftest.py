@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +16,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="balanza-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("balanza-tests")
@@ -23,10 +23,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="balanza-tests-"))
     yield session
     session.stop()
 
@@ -49,4 +50,7 @@ def odd(data_dir) -> str:
 @pytest.fixture()
 def workdir(spark) -> str:
     """A new folder under the session's checkpoint folder for jobs that write."""
-    return tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir"))
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = os.path.join(base.replace("file:", "", 1), f"test-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder)
+    return folder
