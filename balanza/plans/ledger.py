@@ -62,6 +62,26 @@ def drilldown_summary(
     return E.drilldown_summary(account_drilldown(spark, root, company, lo, hi, concept))
 
 
+def base_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of the sub-line concept base: rows, period range, and distinct periods, companies and sub-lines.
+
+    This is the summary a period build reports after writing the base.
+    """
+    t = Tables(spark, root)
+    return E.table_profile(C.concepts_by_subline(t.ledger, accounts_of(t)), ("cod_cia", "cod_subramo"))
+
+
+def period_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar labels of every stored period: month name, fiscal quarter, first day and the workbook span title."""
+    from balanza.functions.periods import fiscal_quarter, fiscal_span_label, period_date, period_label
+
+    periods = Tables(spark, root).ledger.select("periodo").distinct()
+    return periods.select(
+        "periodo", period_label("periodo").alias("etiqueta"), fiscal_quarter("periodo").alias("fiscal_quarter"),
+        period_date("periodo").alias("period_date"), fiscal_span_label("periodo").alias("titulo"),
+    )
+
+
 def search_catalog(spark: SparkSession, root: str, term: str = "") -> DataFrame:
     """Companies by code or by a case-insensitive part of their short name."""
     return E.search_catalog(Tables(spark, root).insurers, term)
@@ -406,6 +426,30 @@ SELECT c FROM (
 ) WHERE n = 0
 """
 
+BASE_PROFILE_SQL = f"""
+SELECT count(*) AS filas, min(periodo) AS first_period, max(periodo) AS last_period,
+  count(DISTINCT periodo) AS periods, count(DISTINCT cod_cia) AS distinct_cod_cia,
+  count(DISTINCT cod_subramo) AS distinct_cod_subramo
+FROM ({B.CONCEPTS_BY_SUBLINE_SQL})
+"""
+
+PERIOD_LABELS_SQL = """
+SELECT periodo,
+  CASE periodo % 100 WHEN 1 THEN 'Marzo' WHEN 2 THEN 'Junio' WHEN 3 THEN 'Septiembre' ELSE 'Diciembre' END
+    || ' ' || CAST(periodo // 100 AS VARCHAR) AS etiqueta,
+  'Q' || CAST(CASE periodo % 100 WHEN 3 THEN 1 WHEN 4 THEN 2 WHEN 1 THEN 3 ELSE 4 END AS VARCHAR) AS fiscal_quarter,
+  make_date(periodo // 100, (periodo % 100) * 3, 1) AS period_date,
+  'JULIO/' || lpad(CAST(CASE WHEN periodo % 100 <= 2 THEN periodo // 100 - 1 ELSE periodo // 100 END % 100 AS VARCHAR), 2, '0')
+    || ' - ' || CASE periodo % 100 WHEN 1 THEN 'MARZO' WHEN 2 THEN 'JUNIO' WHEN 3 THEN 'SEPTIEMBRE' ELSE 'DICIEMBRE' END
+    || '/' || lpad(CAST((periodo // 100) % 100 AS VARCHAR), 2, '0') || ', EN MILES DE PESOS' AS titulo
+FROM (SELECT DISTINCT periodo FROM ledger_entries)
+"""
+
+SEARCH_CONCEPTS_SQL = """
+SELECT id, reporte, referencia, concepto, es_subramo FROM report_concepts
+WHERE reporte IS NOT NULL OR referencia IS NOT NULL OR concepto IS NOT NULL
+"""
+
 COMPANY_ROWS_SQL = f"""
 SELECT l.cod_cia, l.periodo, l.cod_cuenta, l.cod_subramo, l.importe, s.ramo_nombre_corto, s.subramo_nombre_corto
 FROM ledger_entries l LEFT JOIN sub_lines s ON s.cod_subramo = l.cod_subramo

@@ -42,6 +42,9 @@ CASES = {
     "reload_preview": (ledger.reload_preview, ledger.RELOAD_PREVIEW_SQL),
     "check_build_inputs": (ledger.check_build_inputs, ledger.CHECK_BUILD_INPUTS_SQL),
     "company_rows": (ledger.company_rows, ledger.COMPANY_ROWS_SQL),
+    "base_profile": (ledger.base_profile, ledger.BASE_PROFILE_SQL),
+    "period_labels": (ledger.period_labels, ledger.PERIOD_LABELS_SQL),
+    "search_concepts": (ledger.search_concepts, ledger.SEARCH_CONCEPTS_SQL),
     "history_by_subline": (history.history_by_subline, history.HISTORY_BY_SUBLINE_SQL),
     "history_by_line": (history.history_by_line, history.HISTORY_BY_LINE_SQL),
     "history_by_company": (history.history_by_company, history.HISTORY_BY_COMPANY_SQL),
