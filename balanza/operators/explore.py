@@ -16,6 +16,29 @@ from balanza.functions.periods import period_label
 from balanza.sources.tables import bounded_broadcast
 
 
+def stack(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of frames with the same columns (matched by name)."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to stack")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def period_snapshot(df: DataFrame, p: int | None = None) -> DataFrame:
+    """Rows of period ``p``, or of the greatest period present when ``p`` is None.
+
+    The greatest period is a one-row aggregate joined back (broadcast), so
+    the frame is read in one plan and nothing comes to the driver.
+    """
+    if p is not None:
+        return df.filter(F.col("periodo") == F.lit(int(p)))
+    latest = df.agg(F.max("periodo").alias("_latest"))
+    return df.join(F.broadcast(latest), F.col("periodo") == F.col("_latest"), "left_semi")
+
+
 def period_stats(ledger: DataFrame) -> DataFrame:
     """Rows and distinct filing companies per stored period, with its month-name label."""
     return (

@@ -40,11 +40,20 @@ def _of_types(df: DataFrame, types: Sequence[str]) -> DataFrame:
     return df.filter(F.col("tipo_cia").isin(list(types)))
 
 
-def _ranked(df: DataFrame) -> Column:
-    w = Window.orderBy(F.col("primas_emitidas").desc_nulls_last(), F.col("cod_cia").asc_nulls_last())
+def rank_within(group: Sequence[str], order: Sequence[Column]) -> Column:
+    """Position 1, 2, ... of each row within its ``group`` (the whole frame when empty) in ``order``.
+
+    Used on report rows, one per company and key; with no group the window
+    is global, which the company count bounds.
+    """
+    w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
     return F.row_number().over(w).cast("int")
 
 
+def _ranked(df: DataFrame) -> Column:
+    return rank_within([], [F.col("primas_emitidas").desc_nulls_last(), F.col("cod_cia").asc_nulls_last()])
+
+
 def production_ranking(company_growth: DataFrame, scope: str = "all") -> DataFrame:
     """Companies of one type (or of all five) ranked by rebased written premiums, with a total.
 

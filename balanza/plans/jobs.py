@@ -21,6 +21,7 @@ from balanza.operators import fiscal
 from balanza.operators import maintenance as M
 from balanza.operators import merges
 from balanza.operators import reports as R
+from balanza.operators.explore import stack
 from balanza.plans import base as B
 from balanza.plans.history import check_history_coverage
 from balanza.plans.ledger import _latest_restatable_period
@@ -153,10 +154,7 @@ def check_freshness(spark: SparkSession, tables_dir: str, p: int) -> DataFrame:
                 ).alias("problem")
             ).filter(F.col("problem").isNotNull()).select(F.lit(name).alias("table_name"), "problem")
         )
-    out = spark.createDataFrame(problems, "table_name string, problem string")
-    for f in frames:
-        out = out.unionByName(f)
-    return out
+    return stack([spark.createDataFrame(problems, "table_name string, problem string"), *frames])
 
 
 def check_report_contracts_of(spark: SparkSession, reports: dict[str, DataFrame]) -> DataFrame:
@@ -173,11 +171,8 @@ def check_report_contracts_of(spark: SparkSession, reports: dict[str, DataFrame]
             problems.append((name, "columns"))
     if known:
         # One job: a probe row per non-empty report, all reports stacked.
-        probes = [df.limit(1).select(F.lit(name).alias("report")) for name, df in known.items()]
-        stacked = probes[0]
-        for f in probes[1:]:
-            stacked = stacked.unionByName(f)
-        non_empty = {r["report"] for r in stacked.collect()}
+        probes = stack([df.limit(1).select(F.lit(name).alias("report")) for name, df in known.items()])
+        non_empty = {r["report"] for r in probes.collect()}
         problems += [(name, "empty") for name in known if name not in non_empty]
     return spark.createDataFrame(problems, "report string, problem string")
 
@@ -329,14 +324,10 @@ def _previous_period(t: Tables, p: int) -> int:
 
 def _report_companies(spark: SparkSession, root: str, p: int) -> DataFrame:
     """``(report, cod_cia)`` for every report row of ``p``, all thirteen reports stacked in one plan."""
-    frames = [
+    return stack([
         df.select(F.lit(name).alias("report"), F.col("cod_cia").cast("bigint").alias("cod_cia"))
         for name, df in _reports_at(spark, root, p).items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    ])
 
 
 def _report_sets(spark: SparkSession, root: str, p: int | None, q: int | None) -> DataFrame:

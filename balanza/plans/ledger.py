@@ -210,10 +210,7 @@ def check_build_inputs(spark: SparkSession, root: str, p: int | None = None) ->
         ("no_line_match", matched),
     ]
     frames = [df.limit(1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check"), "n") for name, df in probes]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.filter(F.col("n") == 0).select("check")
+    return E.stack(frames).filter(F.col("n") == 0).select("check")
 
 
 def company_rows(spark: SparkSession, root: str, codes: tuple[str, ...] = DECEMBER_CLOSERS) -> DataFrame:

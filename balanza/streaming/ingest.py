@@ -82,7 +82,7 @@ def start_extract_ingest(
     incoming_dir: str,
     ledger_dir: str,
     checkpoint_dir: str,
-    partitions: int = 8,
+    partitions: int = 32,
     max_files_per_trigger: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:

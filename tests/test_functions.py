@@ -151,3 +151,15 @@ def test_search_catalog_matches_case_and_code(spark):
     assert codes("señorial") == [541]
     assert codes("541") == [541]
     assert codes("") == [7, 41, 541]
+
+
+def test_snapshot_stack_and_rank(spark):
+    from balanza.operators.totals import rank_within
+
+    df = spark.createDataFrame([("a", 202501, 5), ("b", 202502, 7), ("c", 202502, 7), ("d", 202502, 9)],
+                               "k string, periodo int, v int")
+    assert sorted(r["k"] for r in E.period_snapshot(df).collect()) == ["b", "c", "d"]
+    assert [r["k"] for r in E.period_snapshot(df, 202501).collect()] == ["a"]
+    assert E.stack([df, df]).count() == 8
+    ranked = df.select("k", rank_within(["periodo"], [F.col("v").desc(), F.col("k")]).alias("pos")).collect()
+    assert sorted((r["k"], r["pos"]) for r in ranked) == [("a", 1), ("b", 2), ("c", 3), ("d", 1)]
