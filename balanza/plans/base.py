@@ -7,6 +7,8 @@ greatest period stored in the ledger.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +71,13 @@ def concepts_by_company(spark: SparkSession, root: str, p: int | None = None) ->
 
 
 def recent_periods(spark: SparkSession, root: str, p: int | None = None) -> DataFrame:
-    """Ledger rows from January two years before ``p``'s year onwards, with no upper bound."""
+    """Ledger rows from January two years before ``p``'s year onwards, with no upper bound.
+
+    Without ``p`` the year is the current calendar year, as when a new
+    quarter is being prepared.
+    """
     t = Tables(spark, root)
-    y = resolve_period(t, p) // 100
+    y = int(p) // 100 if p is not None else datetime.date.today().year
     return t.ledger.filter(F.col("periodo") >= F.lit((y - 2) * 100))
 
 
@@ -192,9 +198,9 @@ FROM g LEFT JOIN v ON g.cod_cia = v.cod_cia
 GROUP BY g.cod_cia, g.periodo
 """
 
-RECENT_PERIODS_SQL = f"""
+RECENT_PERIODS_SQL = """
 SELECT * FROM ledger_entries
-WHERE periodo >= ({LATEST_PERIOD_SQL} // 100 - 2) * 100
+WHERE periodo >= (year(current_date) - 2) * 100
 """
 
 REQUIRED_PERIODS_SQL = """
