@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balanza.config import COMPANY_TYPES, SUBLINE_GROUP_NAMES, SUBLINE_LABELS, TECHNICAL_SECTIONS
-from balanza.functions.numbers import growth, percent
+from balanza.functions.numbers import growth, percent, thousands
 
 
 def type_label(c: Column | str = "tipo_cia") -> Column:
@@ -24,6 +24,12 @@ def type_label(c: Column | str = "tipo_cia") -> Column:
     return F.when(c == F.lit("M.T.P.P."), F.lit("MTTP")).otherwise(c)
 
 
+def in_thousands(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The listed amounts shown in thousands of pesos, rounded half away from zero, as the workbooks print them."""
+    wanted = set(columns)
+    return df.select(*[thousands(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
+
+
 def _sums(columns: Sequence[str]) -> list[Column]:
     return [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in columns]
 

@@ -117,22 +117,25 @@ def read_delimited(spark: SparkSession, path: str, sep: str, encoding: str = "UT
     )
 
 
-def write_report_csv(df: DataFrame, path: str, report: str) -> None:
+def write_report_csv(df: DataFrame, path: str, report: str, int_columns: Sequence[str] = ()) -> None:
     """Write a report in its dialect: header, its separator, and a decimal comma where the dialect has one.
 
-    Doubles are printed without exponent; the frame's row order is kept by
-    writing one sorted file per partition of the ordered plan.
+    ``int_columns`` are truncated to whole numbers first.  Doubles are
+    printed without exponent; the frame's row order is kept in a single
+    file.  Spark's commit
+    protocol publishes the files only when the whole write succeeds.
     """
     sep, decimal, _ = REPORT_CONTRACTS[report]
-    out = df
+    out = df.select(*[F.col(c).cast("bigint").alias(c) if c in set(int_columns) else F.col(c) for c in df.columns])
     if decimal == ",":
-        out = df.select(
+        out = out.select(
             *[
                 format_decimal_comma(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
-                for f in df.schema.fields
+                for f in out.schema.fields
             ]
         )
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    # A report holds one row per company and key, so it is written as one ordered file.
+    out.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
 
 
 def read_report_csv(

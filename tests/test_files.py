@@ -93,3 +93,20 @@ def test_search_concepts_and_store_account_map(spark, sf01, workdir):
     n = PL.load_account_map(spark, sf01).count()
     PL.store_account_map(spark, sf01, target)
     assert PL.store_account_map(spark, sf01, target).count() == 2 * n
+
+
+def test_report_writer_truncates_and_prints_decimal_commas(spark, workdir):
+    from balanza.operators.totals import in_thousands
+
+    # Made-up report rows.
+    df = spark.createDataFrame([("Vida", "Sur", 57, 1234567, 12.5, 1000000)],
+                               "tipo_cia string, nombre_corto string, cod_cia bigint, primas_emitidas bigint, "
+                               "variacion double, primas_anterior bigint")
+    path = os.path.join(workdir, "out")
+    X.write_report_csv(df.withColumn("primas_emitidas", df["primas_emitidas"] + 0.7), path, "ranking_comparativo",
+                       int_columns=["primas_emitidas"])
+    text = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0], encoding="utf-8").read()
+    assert text.splitlines() == ["tipo_cia;nombre_corto;cod_cia;primas_emitidas;variacion;primas_anterior",
+                                 "Vida;Sur;57;1234567;12,5;1000000"]
+    shown = in_thousands(df, ["primas_emitidas", "primas_anterior"]).first()
+    assert (shown["primas_emitidas"], shown["primas_anterior"], shown["variacion"]) == (1235, 1000, 12.5)
