@@ -12,7 +12,7 @@ without the period), ordered by a dense quarter index ``t``:
   concept values over the range frame ``[t - k, t - k]``, which reads the
   right quarter even when the key skips one (a plain ``lag`` would not); one
   array per offset keeps the plan at four window values for any number of
-  concepts;
+  concepts, and the formulas combine whole arrays with ``zip_with``;
 * the previous quarter of the output comes from ``lag`` checked against
   ``t - 1``.
 
@@ -64,22 +64,29 @@ def rebase_lenient(
     # array of values k quarters earlier, or NULL when that quarter is absent.
     shifted = rows.select("*", *[F.first("_v").over(w.rangeBetween(-k, -k)).alias(f"_v{k}") for k in (1, 2, 3, 4)])
 
-    def at(i: int, k: int) -> Column:
-        return F.coalesce(F.element_at(F.col(f"_v{k}"), i + 1), F.lit(0))
-
-    closer = F.col("cod_cia").isin(list(closers))
-    q = F.col("_q")
-    rebased = []
-    for i, c in enumerate(concepts):
-        value = (
-            F.when(q == 1, F.col(c) + at(i, 1) - at(i, 3))
-            .when(q == 2, F.col(c) + at(i, 2) - at(i, 4))
-            .when(q == 3, F.col(c) - at(i, 1))
-            .otherwise(F.col(c) - at(i, 2))
-        )
-        rebased.append(F.when(closer, value).otherwise(F.col(c)).cast("bigint").alias(c))
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), len(concepts))
+
+    def at(k: int) -> Column:
+        return F.coalesce(F.col(f"_v{k}"), zeros)
+
+    def plus(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: x + y)
+
+    def minus(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: x - y)
+
+    v, q = F.col("_v"), F.col("_q")
+    rebased = (
+        F.when(q == 1, minus(plus(v, at(1)), at(3)))
+        .when(q == 2, minus(plus(v, at(2)), at(4)))
+        .when(q == 3, minus(v, at(1)))
+        .otherwise(minus(v, at(2)))
+    )
+    final = F.when(F.col("cod_cia").isin(list(closers)), rebased).otherwise(v)
     others = [c for c in base.columns if c not in set(concepts)]
-    return shifted.select(*others, *rebased)
+    return shifted.select(*others, final.alias("_r")).select(
+        *others, *[F.element_at("_r", i + 1).alias(c) for i, c in enumerate(concepts)]
+    )
 
 
 def decumulate(df: DataFrame, keys: Sequence[str], concepts: Sequence[str]) -> DataFrame:
@@ -94,11 +101,10 @@ def decumulate(df: DataFrame, keys: Sequence[str], concepts: Sequence[str]) -> D
     w = Window.partitionBy(*keys).orderBy("_t")
     prev = rows.select("*", F.lag("_t").over(w).alias("_pt"), F.lag("_v").over(w).alias("_pv"))
     adjacent = (F.col("_pt") == F.col("_t") - 1) & (period_quarter("periodo") != 3)
-    current = [
-        F.when(adjacent, F.col(c) - F.element_at("_pv", i + 1)).otherwise(F.col(c)).cast("bigint").alias(f"{c}_current")
-        for i, c in enumerate(concepts)
-    ]
-    return prev.select(*df.columns, *current)
+    quarter_only = F.when(adjacent, F.zip_with("_v", "_pv", lambda x, y: x - y)).otherwise(F.col("_v"))
+    return prev.select(*df.columns, quarter_only.alias("_c")).select(
+        *df.columns, *[F.element_at("_c", i + 1).alias(f"{c}_current") for i, c in enumerate(concepts)]
+    )
 
 
 def history(
