@@ -38,12 +38,46 @@ LINE_COLUMNS: tuple[str, ...] = (
 )
 
 
+# Stored schema of each input table.  Declaring it lets a read skip schema
+# inference (no footer reads on the driver) and pins every type, so a writer
+# that changes one fails loudly instead of shifting results.
+TABLE_SCHEMAS: dict[str, str] = {
+    "ledger_entries": "cod_cia string, periodo int, cod_cuenta string, cod_subramo string, importe bigint",
+    "balance_extract": (
+        "cod_cia string, periodo string, cod_cuenta string, cod_subramo string, importe bigint, razon_social string, "
+        "desc_subramo string, desc_cuenta string, nivel int, id_padre string"
+    ),
+    "supplement_entries": "cod_cia string, periodo int, cod_cuenta string, cod_subramo string, importe double",
+    "insurers": (
+        "cod_cia bigint, nombre_corto string, tipo_cia string, fecha timestamp_ntz, descripcion_juridica string, "
+        "tipo_actividad_ssn string"
+    ),
+    "insurer_changes": (
+        "change_id bigint, op string, cod_cia bigint, new_cod_cia bigint, nombre_corto string, tipo_cia string, "
+        "descripcion_juridica string, tipo_actividad_ssn string, changed_at timestamp_ntz"
+    ),
+    "account_map": "orden int, reporte string, referencia string, codigo_completo string, signo int, extra string",
+    "report_concepts": "id int, reporte string, referencia string, concepto string, es_subramo boolean",
+    "concept_changes": (
+        "change_id bigint, op string, id int, reporte string, referencia string, concepto string, es_subramo boolean"
+    ),
+    "sub_lines": (
+        "cod_subramo string, subramo_denominacion string, ramo_denominacion string, subramo_nombre_corto string, "
+        "ramo_nombre_corto string, ramo_tipo string"
+    ),
+    "cpi_monthly": "periodo int, indice_ipc string",
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """The table ``name`` under ``root``, with its declared schema when it has one."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def typed(df: DataFrame, columns: tuple[tuple[str, str], ...]) -> DataFrame:
