@@ -95,16 +95,22 @@ def concept_weights(
     has_seq = "seq" in chosen.columns
 
     def weight(name: str) -> Column:
-        mine = F.col("concepto") == F.lit(name)
+        # One SQL expression per concept keeps plan building to one call each.
+        mine = f"concepto = {sql_string(name)}"
         if has_seq:
-            sign = F.max_by(F.when(mine, F.col("signo")), F.when(mine, F.col("seq")))
+            sign = f"max_by(CASE WHEN {mine} THEN signo END, CASE WHEN {mine} THEN seq END)"
         else:
-            sign = F.max(F.when(mine, F.col("signo")))
-        return F.coalesce(sign, F.lit(0)).cast("bigint")
+            sign = f"max(CASE WHEN {mine} THEN signo END)"
+        return F.expr(f"CAST(coalesce({sign}, 0) AS BIGINT)")
 
     return chosen.groupBy("cod_cuenta").agg(*[weight(name).alias(f"w_{out}") for name, out in columns])
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def mapped_accounts(account_map: DataFrame, concepts: DataFrame) -> DataFrame:
     """Concept definitions joined to the normalised map, one row per map line (repeats and ``seq`` kept)."""
     return concepts.select("reporte", "referencia", "concepto", "es_subramo").join(
@@ -114,10 +120,7 @@ def mapped_accounts(account_map: DataFrame, concepts: DataFrame) -> DataFrame:
 
 def signed_sums(columns: Sequence[str]) -> list[Column]:
     """Aggregates of ``importe * w_<column>``; 0 for a group with no mapped row."""
-    return [
-        F.coalesce(F.sum(F.col("importe") * F.col(f"w_{c}")), F.lit(0)).cast("bigint").alias(c)
-        for c in columns
-    ]
+    return [F.expr(f"CAST(coalesce(sum(importe * `w_{c}`), 0) AS BIGINT)").alias(c) for c in columns]
 
 
 def with_weights(ledger: DataFrame, weights: DataFrame) -> DataFrame:
