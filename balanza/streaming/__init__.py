@@ -1,0 +1 @@
+"""Structured Streaming ingest of regulator extracts into the stored ledger."""
