@@ -39,14 +39,22 @@ def _finish(rows: DataFrame, t: Tables) -> DataFrame:
     return with_company_keep_code(rows, t.insurers)
 
 
+SUBLINE_KEYS = ("cod_subramo", "subramo_nombre_corto", "ramo_nombre_corto", "ramo_tipo")
+
+
+def _subline_history(t: Tables, m: int, concepts: Sequence[str]) -> DataFrame:
+    """Rebased, windowed and de-cumulated concepts per company and sub-line, before company attributes."""
+    keys = list(SUBLINE_KEYS)
+    return H.history(_line_base(t, m, concepts, keys), ["cod_cia", *keys], concepts, m)
+
+
 def history_by_subline(spark: SparkSession, root: str, max_period: int | None = None) -> DataFrame:
     """``subramos_historico``: every sub-line concept per company and sub-line, rebased to July, with quarter-only values."""
     t = Tables(spark, root)
     m = resolve_period(t, max_period)
     concepts = C.catalogue_order(t.report_concepts, by_subline=True)
-    keys = ["cod_subramo", "subramo_nombre_corto", "ramo_nombre_corto", "ramo_tipo"]
-    base = _line_base(t, m, concepts, keys)
-    rows = H.history(base, ["cod_cia", *keys], concepts, m)
+    keys = list(SUBLINE_KEYS)
+    rows = _subline_history(t, m, concepts)
     rows = rows.withColumn("fiscal_quarter", fiscal_quarter("periodo")).withColumn("period_date", period_date("periodo"))
     out = _finish(rows, t)
     return out.select(
@@ -90,8 +98,15 @@ def history_by_company(spark: SparkSession, root: str, max_period: int | None =
 
 
 def company_quarterly_premiums(spark: SparkSession, root: str, max_period: int | None = None) -> DataFrame:
-    """Quarter-only written premiums per company over the six-year history, with market share per quarter."""
-    return H.quarterly_share(history_by_subline(spark, root, max_period))
+    """Quarter-only written premiums per company over the six-year history, with market share per quarter.
+
+    Only written premiums are carried through the history's rebasing and
+    de-cumulation; the other concepts and the company attributes are not
+    planned.
+    """
+    t = Tables(spark, root)
+    m = resolve_period(t, max_period)
+    return H.quarterly_share(_subline_history(t, m, ["primas_emitidas"]))
 
 
 HISTORY_DATASETS = ("subramos_historico", "ramos_historico", "otros_conceptos_historico")
