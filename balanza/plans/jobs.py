@@ -403,3 +403,55 @@ def apply_concept_changes(spark: SparkSession, root: str, target: str) -> DataFr
     final.write.mode("overwrite").parquet(f"{target.rstrip('/')}/report_concepts")
     rejected.write.mode("overwrite").parquet(f"{target.rstrip('/')}/concept_rejections")
     return spark.read.parquet(f"{target.rstrip('/')}/report_concepts")
+
+
+# DuckDB statements of the report comparisons between the latest period and
+# the one before it.  Each report statement is restated at the previous
+# period by swapping its latest-period subquery.
+
+PREVIOUS_PERIOD_SQL = f"(SELECT max(periodo) FROM ledger_entries WHERE periodo < {B.LATEST_PERIOD_SQL})"
+
+
+def _report_statements() -> dict[str, str]:
+    from balanza.plans import reports as PR
+
+    return {
+        "cuadro_nuevo": PR.BALANCE_SUMMARY_SQL, "cuadro_principal": PR.TECHNICAL_RESULT_SQL,
+        "ganaron_perdieron": PR.PROFIT_LOSS_SQL, "apertura_por_subramo": PR.SUBLINE_SHARE_SQL,
+        "apertura_por_subramo_comparativo": PR.SUBLINE_GROWTH_SQL, "primas_cedidas_reaseguro": PR.REINSURANCE_SQL,
+        "ranking_comparativo": PR.COMPANY_GROWTH_SQL, "ranking_comparativo_por_ramo": PR.LINE_GROWTH_SQL,
+        "sueldos_y_gastos": PR.SALARIES_SQL, "detalle_inmuebles": PR.REAL_ESTATE_SQL,
+        "detalle_gastos": PR.EXPENSES_SQL, "distribucion_inversiones": PR.INVESTMENTS_SQL,
+        "indicadores_solvencia": PR.SOLVENCY_SQL,
+    }
+
+
+def _stacked_reports_sql(previous: bool) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, CAST(cod_cia AS BIGINT) AS cod_cia "
+        f"FROM ({sql.replace(B.LATEST_PERIOD_SQL, PREVIOUS_PERIOD_SQL) if previous else sql})"
+        for name, sql in _report_statements().items()
+    )
+
+
+REPORT_SET_DIFF_SQL = f"""
+WITH cur AS ({_stacked_reports_sql(False)}), prev AS ({_stacked_reports_sql(True)}),
+names AS (SELECT report FROM cur UNION SELECT report FROM prev)
+SELECT n.report, n.report IN (SELECT report FROM cur) AS in_current, n.report IN (SELECT report FROM prev) AS in_previous
+FROM names n
+"""
+
+REPORT_ROSTER_DIFF_SQL = f"""
+WITH cur AS ({_stacked_reports_sql(False)}), prev AS ({_stacked_reports_sql(True)}),
+c AS (SELECT DISTINCT report, cod_cia FROM cur WHERE cod_cia IS NOT NULL),
+p AS (SELECT DISTINCT report, cod_cia FROM prev WHERE cod_cia IS NOT NULL),
+both_reports AS (SELECT DISTINCT report FROM cur INTERSECT SELECT DISTINCT report FROM prev)
+SELECT b.report,
+  (SELECT count(*) FROM c WHERE c.report = b.report) AS companies_current,
+  (SELECT count(*) FROM p WHERE p.report = b.report) AS companies_previous,
+  (SELECT count(*) FROM c WHERE c.report = b.report
+     AND NOT EXISTS (SELECT 1 FROM p WHERE p.report = c.report AND p.cod_cia = c.cod_cia)) AS new_companies,
+  (SELECT count(*) FROM p WHERE p.report = b.report
+     AND NOT EXISTS (SELECT 1 FROM c WHERE c.report = p.report AND c.cod_cia = p.cod_cia)) AS missing_companies
+FROM both_reports b
+"""

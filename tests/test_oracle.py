@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from balanza.plans import base, history, ledger, reports, totals
+from balanza.plans import base, history, jobs, ledger, reports, totals
 from helpers import assert_same_rows, duckdb_over
 
 CASES = {
@@ -72,6 +72,9 @@ CASES = {
     "totals_reinsurance": (totals.totals_reinsurance, totals.TOTALS_REINSURANCE_SQL),
     "totals_growth_by_type": (totals.totals_growth_by_type, totals.TOTALS_GROWTH_BY_TYPE_SQL),
     "winners_and_losers": (totals.winners_and_losers, totals.WINNERS_AND_LOSERS_SQL),
+    "report_set_diff": (jobs.report_set_diff, jobs.REPORT_SET_DIFF_SQL),
+    "report_roster_diff": (jobs.report_roster_diff, jobs.REPORT_ROSTER_DIFF_SQL),
+    "check_report_contracts": (jobs.check_report_contracts, jobs.CHECK_REPORT_CONTRACTS_SQL),
     "share_within_type": (totals.share_within_type, totals.SHARE_WITHIN_TYPE_SQL),
     "salary_ratios": (totals.salary_ratios, totals.SALARY_RATIOS_SQL),
     "totals_real_estate": (totals.totals_real_estate, totals.TOTALS_REAL_ESTATE_SQL),
