@@ -216,3 +216,15 @@ def test_history_export_covers_the_six_year_window(spark, sf01, workdir):
     for name in PH.HISTORY_DATASETS:
         periods = spark.read.parquet(os.path.join(workdir, "h", name)).agg(F.min("periodo"), F.max("periodo")).first()
         assert periods[0] >= 201902 and periods[1] == 202503
+
+
+def test_command_line_builds_and_publishes(spark, data_dir, workdir, capsys):
+    from balanza.__main__ import main
+
+    small = os.path.join(data_dir, "sf0.001")
+    derived, out = os.path.join(workdir, "derived"), os.path.join(workdir, "reports")
+    main(["build", "--tables", small, "--derived", derived, "--period", "202504"])
+    main(["reports", "--tables", small, "--derived", derived, "--out", out, "--period", "202504"])
+    assert len(os.listdir(os.path.join(out, "202504"))) == 13
+    main(["delete", "--ledger", os.path.join(workdir, "missing_ledger"), "--period", "202504"])
+    assert "rows_deleted" in capsys.readouterr().out

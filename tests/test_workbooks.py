@@ -158,3 +158,20 @@ def test_merge_concepts_matches_a_sequential_replay(spark, root):
     final, _ = merges.merge_concepts(t.report_concepts, t.concept_changes, t.account_map)
     want = replay_concepts(t.report_concepts.collect(), t.concept_changes.collect(), t.account_map.collect())
     assert sorted(tuple(r) for r in final.collect()) == want
+
+
+def test_rebase_audit_by_line(spark, root):
+    t = Tables(spark, root)
+    p = B.resolve_period(t, None)
+    premiums = {}
+    for r in B.premium_rows_by_line(t).collect():
+        if r["cod_cia"] in ("0541", "0686", "0829"):
+            key = (r["cod_cia"], r["ramo_denominacion"])
+            premiums.setdefault(key, defaultdict(int))[r["periodo"]] += r["primas_emitidas"]
+    terms = fiscal.rebase_terms(p)
+    got = {(r["cod_cia"], r["ramo_denominacion"]): r.asDict() for r in B.rebase_audit_by_line(spark, root).collect()}
+    assert set(got) == set(premiums)
+    for key, by_period in premiums.items():
+        assert got[key]["tipo_tabla"] == "ramos"
+        assert got[key]["calculo_actual"] == sum(by_period.get(s, 0) * wc for s, wc, _ in terms)
+        assert got[key]["calculo_anterior"] == sum(by_period.get(s, 0) * wp for s, _, wp in terms)
