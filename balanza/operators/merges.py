@@ -56,6 +56,7 @@ def _code_components(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = nodes.select("code", F.col("code").alias("comp"))
     spark = changes.sparkSession
+    previous = None
     for round_no in range(max_rounds):
         offered = (
             both.join(labels.select(F.col("code").alias("b"), F.col("comp").alias("_c")), "b")
@@ -68,6 +69,9 @@ def _code_components(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
             .cache()
         )
         changed = step.filter(F.col("comp") != F.col("_old")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = step
         labels = step.select("code", "comp")
         if changed == 0:
             break
