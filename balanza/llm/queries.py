@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balanza.llm import bpe, passages, substrings, token_files
+from balanza.llm import bpe, fingerprints, mixing, passages, search, substrings, token_files
 from balanza.sources.staging import new_path
 
 
@@ -36,6 +36,26 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each text and its likeness to a half-rewritten text and to the next document."""
+    return fingerprints.compare_fingerprints(_documents(spark, folder))
+
+
+def best_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of greatest inner product with every fiftieth vector, in units of 1/256."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(
+        "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    )
+    whole = vectors.select("vec_id", F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
+    return search.top_products(whole, F.col("vec_id") % 50 == 0)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the weighted mix of sources takes of each document."""
+    plan = mixing.plan_mix(_documents(spark, folder))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"))
+
+
 def token_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of each document in token files, as read back from them."""
     path = new_path(spark)

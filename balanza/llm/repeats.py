@@ -141,10 +141,11 @@ def repeated_spans(texts: DataFrame, symbols_of: Symbols, length: int, by_docume
     shared = staged(runs.join(common, "gram"))
 
     repeated = "occurrence > first" if by_document else "n > 1"
-    extents = shared.groupBy("gram", "extent").agg(F.min("occurrence").alias("first"), F.count("*").alias("n"))
+    # An extent holds its gram, so its hash alone names the group, and a very common gram spreads over its extents.
+    extents = shared.groupBy("extent").agg(F.min("gram").alias("gram"), F.min("occurrence").alias("first"), F.count("*").alias("n"))
     mixed = extents.groupBy("gram").agg((F.count("*") > 1).alias("mixed"))
     judged = staged(
-        shared.join(extents.join(mixed, "gram"), ["gram", "extent"])
+        shared.drop("gram").join(extents.join(mixed, "gram").drop("gram"), "extent")
         .select("key", "start", "windows", F.expr(repeated).alias("repeated"), F.expr("mixed AND occurrence = first").alias("open"))
         .where("repeated OR open")
     )
