@@ -10,6 +10,7 @@ stands before it again.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,10 +18,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from balanza.llm.units import encode_texts
+from balanza.llm.units import encode_texts, new_memory
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-JUDGED_PAIRS = 1_000_000
+JUDGED_PAIRS = 500_000
+KNOWN_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,7 +51,16 @@ def merge_tables(ranks: dict[bytes, int]) -> dict:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         if len(parts) == 2:
             halves[rank] = ranks[parts[0]], ranks[parts[1]]
-    return {"ranks": ranks, "tokens": {rank: token for token, rank in ranks.items()}, "halves": halves, "longest": max(map(len, ranks)), "apart": {}, "known": {}}
+    steps: dict[int, int] = {}  # a trie of the reversed tokens, by node and byte
+    ends: list[int | None] = [None]
+    for token, rank in ranks.items():
+        node = 0
+        for byte in reversed(token):
+            node = steps.setdefault(node << 8 | byte, len(ends))
+            if node == len(ends):
+                ends.append(None)
+        ends[node] = rank if rank in halves else None
+    return {"ranks": ranks, "tokens": {rank: token for token, rank in ranks.items()}, "halves": halves, "steps": steps, "ends": ends, "apart": {}, "pieces": {}, "memory": new_memory()}
 
 
 class PrefixEncoder:
@@ -78,14 +89,19 @@ class PrefixEncoder:
 
     def extend(self, last: list[int], piece: bytes) -> list[int]:
         """Fill in the last token of every prefix of ``piece``, given those of its first ``len(last)`` prefixes."""
-        ranks, halves, apart, longest = self.ranks, self.halves, self.tables["apart"], self.tables["longest"]
+        steps, ends, apart = self.tables["steps"], self.tables["ends"], self.tables["apart"]
         if len(apart) > JUDGED_PAIRS:
             apart.clear()
         for end in range(len(last) + 1, len(piece) + 1):
-            for begin in range(max(0, end - longest), end):
-                token = ranks.get(piece[begin:end])
-                if token is None or token not in halves:
-                    continue
+            node, begin, found = 0, end, []
+            while begin:  # tokens that end here, read backwards
+                begin -= 1
+                node = steps.get(node << 8 | piece[begin])
+                if node is None:
+                    break
+                if ends[node] is not None:
+                    found.append((begin, ends[node]))
+            for begin, token in reversed(found):
                 if begin:
                     pair = last[begin - 1], token
                     fits = apart.get(pair)
@@ -110,6 +126,24 @@ class PrefixEncoder:
     def encode(self, text: str) -> list[int]:
         return [x for piece in self.split.findall(text) for x in self.encode_piece(piece.encode())]
 
+    def encode_packed(self, text: str) -> bytes:
+        return array("i", self.encode(text)).tobytes()
+
+    def encode_stretches(self, stretches: list[str]) -> list[bytes]:
+        """Packed ids of strings without spaces that each follow a space, split together."""
+        pieces, out = self.tables["pieces"], []
+        if len(pieces) > KNOWN_PIECES:
+            pieces.clear()
+        for piece in self.split.findall(" " + " ".join(stretches)):
+            ids = pieces.get(piece)
+            if ids is None:
+                ids = pieces[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
+            if piece[0] == " ":
+                out.append(ids)
+            else:
+                out[-1] += ids
+        return out
+
     def encode_piece(self, piece: bytes) -> list[int]:
         return [self.ranks[piece]] if piece in self.ranks else self.trace(piece, self.extend([], piece))
 
@@ -156,14 +190,10 @@ def encode_documents(documents: DataFrame, ranks_path: str, pattern: str = SPLIT
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PrefixEncoder(tables.value, pattern)
-
-        def encode(texts: list[str]) -> list[bytes]:
-            return [np.array(encoder.encode(x), np.int32).tobytes() for x in texts]
-
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
-                packed = encode_texts([x or "" for x in part.column("text").to_pylist()], tables.value["known"], encode)
+                packed = encode_texts([x or "" for x in part.column("text").to_pylist()], tables.value["memory"], encoder.encode_packed, encoder.encode_stretches)
                 ends = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])

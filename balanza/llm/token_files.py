@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balanza.llm.units import encode_texts
+from balanza.llm.units import encode_texts, new_memory
 
 BLOCK_IDS = 1 << 20
 BLOCK_SCHEMA = (
@@ -90,7 +90,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end_
     from tokenizers import Tokenizer
 
     with open(tokenizer_path, encoding="utf-8") as file:
-        state = documents.sparkSession.sparkContext.broadcast({"json": file.read(), "known": {}})
+        state = documents.sparkSession.sparkContext.broadcast({"json": file.read(), "memory": new_memory()})
     schema = pa.schema([
         ("part", pa.int32()), ("base", pa.int64()), ("n_ids", pa.int64()), ("n_docs", pa.int32()), ("wide", pa.bool_()), ("ids", pa.binary()),
         ("end_bits", pa.int32()), ("end_low", pa.binary()), ("end_high", pa.binary()), ("null_docs", pa.int32()), ("first_doc", pa.int64()),
@@ -102,8 +102,17 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end_
         tokenizer.encode_special_tokens = True
         end = np.uint32(end_id).tobytes()
 
-        def encode(texts: list[str]) -> list[bytes]:
-            return [np.array(x.ids, np.uint32).tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+        spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a space
+
+        def encode_text(text: str) -> bytes:
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes() if text else b""
+
+        def encode_stretches(stretches: list[str]) -> list[bytes]:
+            body = np.array(tokenizer.encode(" " + " ".join(stretches), add_special_tokens=False).ids, np.uint32)
+            starts = (4 * np.flatnonzero(spaced[body])).tolist()
+            packed = body.tobytes()
+            return [packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)], strict=True)]
 
         base = held = part = 0
         ids: list[bytes] = []
@@ -112,7 +121,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end_
             for low in range(0, batch.num_rows, 200):
                 some = batch.slice(low, 200)
                 part = some.column("part")[0].as_py()
-                new = encode_texts([x or "" for x in some.column("text").to_pylist()], state.value["known"], encode)
+                new = encode_texts([x or "" for x in some.column("text").to_pylist()], state.value["memory"], encode_text, encode_stretches)
                 ids += [x + end for x in new]
                 docs += some.column("doc_id").to_pylist()
                 held += sum(map(len, new)) // 4 + len(new)

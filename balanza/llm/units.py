@@ -9,22 +9,37 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
-def encode_texts(texts: Sequence[str], known: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-    """Packed ids of each text.  ``known`` remembers stretches between calls; ``encode`` does the real encoding."""
+def new_memory() -> dict[str, dict[str, bytes]]:
+    """Stretches used lately, and those used before them.  Broadcast, it lasts as long as a Python worker."""
+    return {"recent": {}, "older": {}}
+
+
+def encode_texts(
+    texts: Sequence[str], memory: dict[str, dict[str, bytes]],
+    encode_text: Callable[[str], bytes], encode_stretches: Callable[[list[str]], list[bytes]],
+) -> list[bytes]:
+    """Packed ids of each text.
+
+    ``encode_stretches`` encodes strings that each follow one space and hold none; ``encode_text`` any text.
+    """
+    parts = [text.split(" ") for text in texts]
+    wanted = set().union(*(x[1:] for x in parts))
+    odd = {x for x in wanted.difference(memory["recent"]) if not x or x[0].isspace() or x[-1].isspace()}
+    wanted -= odd
+    if len(memory["recent"]) > REMEMBERED:
+        memory["older"], memory["recent"] = memory["recent"], {}
+    recent, older = memory["recent"], memory["older"]
+    new = wanted.difference(recent)
+    seen = new.intersection(older)
+    recent.update((x, older[x]) for x in seen)
+    unseen = list(new - seen)
+    recent.update(zip(unseen, encode_stretches(unseen) if unseen else (), strict=True))
     out = []
-    for text in texts:
-        first, *rest = text.split(" ")
-        new = list(set(rest).difference(known))
-        if first[-1:].isspace() or any(not x or x[0].isspace() or x[-1].isspace() for x in new):
-            out.append(encode([text])[0])  # runs of white space are split by what surrounds them
-            continue
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(rest))
-            known.update(zip(new, encode([" " + x for x in new]), strict=True))
-        out.append(encode([first])[0] + b"".join(map(known.__getitem__, rest)))
+    for text, (first, *rest) in zip(texts, parts, strict=True):
+        # Longer runs of white space are split by what surrounds them.
+        whole = first[-1:].isspace() or (odd and not odd.isdisjoint(rest))
+        out.append(encode_text(text) if whole else encode_text(first) + b"".join(map(recent.__getitem__, rest)))
     return out
