@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balanza.llm.repeats import covered, repeated_spans
-from balanza.llm.text import keyed, text_slices, word_hashes, words
+from balanza.llm.text import keyed, row_key, text_slices, word_hashes, words
 
 WINDOW_WORDS = 50
 
@@ -39,23 +39,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept.append(joined.decode() if removed[-1] else texts[row].as_py())
                 digests.append(hashlib.sha256(joined).hexdigest())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), batch.column("doc_id"), pa.array(kept, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
-            ["key", "doc_id", "text", "n_words", "n_removed", "kept_sha256"],
+            [batch.column("document"), pa.array(kept, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
+            ["document", "text", "n_words", "n_removed", "kept_sha256"],
         )
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also start in a document of smaller id.
 
-    Returns per document ``key`` (of its id and text), ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed``
-    and ``kept_sha256``, the digest of the remaining words joined by single spaces.  Windows are judged on the input.
+    Returns each row but its text as ``document``, the remaining ``text``, ``n_words``, ``n_removed`` and
+    ``kept_sha256``, the digest of the remaining words joined by single spaces.  Windows are judged on the input.
     A text that loses nothing stays as it was, white space and NULL included; one that loses words keeps the others
     joined by single spaces.  Documents with a NULL id rank last; rows with the same id never cut each other.
     """
     texts = keyed(documents)
     ranked = texts.withColumn("rank", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
     spans = repeated_spans(ranked.select("key", "rank", "text"), word_symbols, window, by_document=True)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return texts.join(spans, "key", "left").mapInArrow(
-        _cut, f"key long, doc_id {kind}, text string, n_words long, n_removed long, kept_sha256 string"
-    )
+    # Columns travel as one value, so their names can't clash with those used here.
+    whole = documents.select(row_key("doc_id", "text").alias("key"), "text", F.struct(*(F.col(f"`{x}`") for x in documents.columns if x != "text")).alias("document"))
+    kind = whole.schema["document"].dataType.simpleString()
+    return whole.join(spans, "key", "left").mapInArrow(_cut, f"document {kind}, text string, n_words long, n_removed long, kept_sha256 string")

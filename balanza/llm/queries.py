@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balanza.llm import bpe, fingerprints, mixing, passages, search, substrings, token_files
+from balanza.llm import bpe, fingerprints, mixing, near_duplicates, passages, quality, search, substrings, token_files
 from balanza.sources.staging import new_path
 
 
@@ -50,6 +50,17 @@ def best_products(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_products(whole, F.col("vec_id") % 50 == 0)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to, named by its least id."""
+    return near_duplicates.duplicate_classes(_documents(spark, folder)).select("doc_id", "class_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of good quality and not toxic, and whether it stays."""
+    scored = quality.score_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+    return scored.select("document.doc_id", "wording_score", "page_score", "score", (F.col("score") >= 0.5).alias("keep"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix of sources takes of each document."""
     plan = mixing.plan_mix(_documents(spark, folder))
@@ -67,4 +78,4 @@ def token_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text without passages of 50 words that an earlier document also has."""
     kept = passages.remove_repeated_passages(_documents(spark, folder))
-    return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
+    return kept.select("document.doc_id", "n_words", "n_removed", "kept_sha256")
