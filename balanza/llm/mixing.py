@@ -19,7 +19,6 @@ from balanza.llm.text import row_key
 from balanza.sources.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-SHARD_WORDS = 50_000_000
 SHARD_BLOCKS = 64
 MOST_REPEATS = 3
 CELLS_BITS = 12
@@ -82,14 +81,15 @@ def _shards_of_blocks(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
     return own.where("blocks > 0").join(ranked, "place").withColumn("end", end).select("rank", "shard", F.explode(F.expr("sequence(end - blocks, end - 1)")).alias("block"))
 
 
-def plan_mix(documents: DataFrame, shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
+def plan_mix(documents: DataFrame, shards: int | None = None, seed: int = 17) -> DataFrame:
     """What the mix takes of each document.
 
     Returns per document ``key`` (of its id and text), ``doc_id``, ``size`` in words, the ``source_size`` and
     ``target`` of its source, and ``copies``, an array of the ``shard`` and ``place`` of each copy taken, empty for
     documents left out.  Only whole documents are taken.  All copies but the last round are whole passes over a
     source; the last takes documents in pseudo-random order as far as they fit, then the one whose size is nearest to
-    what is missing.  NULL texts have no words; NULL sources form one source.  The same input gives the same mix.
+    what is missing.  There are ``shards`` output shards, or as many as the session has shuffle partitions, rounded up
+    to a power of two.  NULL texts have no words; NULL sources form one source.  The same input gives the same mix.
     """
     sizes = staged(documents.select(
         row_key("doc_id", "text").alias("key"), "doc_id", F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("name"),
@@ -113,26 +113,25 @@ def plan_mix(documents: DataFrame, shard_words: int = SHARD_WORDS, seed: int = 1
         placed.where("NOT fits AND size > 0").join(missing, "rank").where("abs(size - missing) < missing")
         .groupBy("rank").agg(F.min(F.struct(F.expr("abs(size - missing)"), "key", "row")).alias("best")).select(F.col("best.row").alias("row"), F.lit(True).alias("added"))
     )
-    block_words = max(1, shard_words // SHARD_BLOCKS)
+    levels = ceil(log2(shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    block_words = max(1, (sizes.agg(F.sum("size")).first()[0] or 0) // (SHARD_BLOCKS << levels))
     copies = placed.join(nearest, "row", "left").withColumn("n", F.when(F.col("size") > 0, F.col("passes") + (F.col("fits") | F.coalesce("added", F.lit(False))).cast("int")).otherwise(0))
     taken = staged(copies.select(
         "row", "key", "doc_id", "size", "source_size", "target", "rank",
         F.expr(f"transform(if(n > 0, sequence(0L, n - 1), cast(array() AS array<bigint>)), i -> (i * source_size + end - size) div {block_words})").alias("blocks"),
     ))
 
-    words = taken.agg(F.sum(F.col("size") * F.size("blocks"))).first()[0] or 0
-    levels = max(0, ceil(log2(max(1, words / shard_words))))
     blocks = taken.select("rank", F.explode("blocks").alias("block")).groupBy("rank").agg((F.max("block") + 1).alias("blocks"))
-    shards = _shards_of_blocks(blocks, levels, seed)
+    dealt_blocks = _shards_of_blocks(blocks, levels, seed)
     each = taken.select("row", F.posexplode("blocks").alias("copy", "block"), "rank", "key")
-    dealt = each.join(shards, ["rank", "block"]).groupBy("row").agg(F.collect_list(F.struct("shard", F.xxhash64(F.lit(seed), "key", "copy").alias("place"))).alias("copies"))
+    dealt = each.join(dealt_blocks, ["rank", "block"]).groupBy("row").agg(F.collect_list(F.struct("shard", F.xxhash64(F.lit(seed), "key", "copy").alias("place"))).alias("copies"))
     empty = F.expr("cast(array() AS array<struct<shard: bigint, place: bigint>>)")
     return taken.join(dealt, "row", "left").select("key", "doc_id", "size", "source_size", "target", F.coalesce("copies", empty).alias("copies"))
 
 
-def mix_documents(documents: DataFrame, shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
+def mix_documents(documents: DataFrame, shards: int | None = None, seed: int = 17) -> DataFrame:
     """The mixed documents with all their columns, once for each copy taken, shuffled within their shards."""
-    copies = plan_mix(documents, shard_words, seed).select("key", F.explode("copies").alias("copy")).groupBy("key").agg(F.collect_list("copy").alias("copies"))
+    copies = plan_mix(documents, shards, seed).select("key", F.explode("copies").alias("copy")).groupBy("key").agg(F.collect_list("copy").alias("copies"))
     # Columns travel as one value, so their names can't clash with those used here.
     whole = documents.select(row_key("doc_id", "text").alias("key"), F.struct(*(F.col(f"`{x}`") for x in documents.columns)).alias("document"))
     rows = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))  # copies of repeated rows are planned together

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balanza.llm import bpe, fingerprints, mixing, near_duplicates, passages, quality, search, substrings, token_files
+from balanza.llm import bpe, fingerprints, mixing, near_duplicates, passages, quality, search, substrings, suffix_tree, token_files
 from balanza.sources.staging import new_path
 
 
@@ -36,6 +36,12 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each text, by single words and by a suffix tree, learnt from six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return suffix_tree.score_texts(_documents(spark, folder), held_out)
+
+
 def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each text and its likeness to a half-rewritten text and to the next document."""
     return fingerprints.compare_fingerprints(_documents(spark, folder))
