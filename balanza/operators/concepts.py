@@ -203,7 +203,7 @@ def catalogue_concepts(concepts: DataFrame, by_subline: bool) -> list[str]:
 
 
 def catalogue_order(concepts: DataFrame, by_subline: bool) -> list[str]:
-    """Distinct concept names of one kind in catalogue (id) order.
+    """Distinct concept names of one kind: those of the base tables in their order, then others by catalogue id.
 
     The catalogue is a small fixed list of definitions, read back whole in
     one pass; the names become the columns of the history datasets.
@@ -213,7 +213,8 @@ def catalogue_order(concepts: DataFrame, by_subline: bool) -> list[str]:
     for r in rows:
         if r["es_subramo"] == by_subline and r["concepto"] is not None:
             first_id[r["concepto"]] = min(first_id.get(r["concepto"], r["id"]), r["id"])
-    return sorted(first_id, key=lambda name: (first_id[name], name))
+    known = {name: place for place, (name, _) in enumerate(LINE_CONCEPTS)} if by_subline else {}
+    return sorted(first_id, key=lambda name: (known.get(name, len(known)), first_id[name], name))
 
 
 def latest_period(ledger: DataFrame) -> int | None:

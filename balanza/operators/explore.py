@@ -6,6 +6,7 @@ none of it brings rows to the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -118,6 +119,12 @@ def drilldown_summary(detail: DataFrame) -> DataFrame:
     return detail.groupBy("periodo").agg(F.sum("valor").cast("bigint").alias("total")).orderBy("periodo")
 
 
+def _as_code(term: str) -> int | None:
+    """The integer that a search term spells, if it is one and fits a stored code."""
+    text = term.strip()
+    return int(text) if re.fullmatch(r"[+-]?[0-9]{1,18}", text) else None
+
+
 def search_catalog(companies: DataFrame, term: str) -> DataFrame:
     """Companies whose short name contains ``term`` (any case) or whose code equals it.
 
@@ -127,9 +134,9 @@ def search_catalog(companies: DataFrame, term: str) -> DataFrame:
     term = "" if term is None else str(term)
     by_name = F.lower(F.col("nombre_corto")).contains(F.lit(term.lower()))
     cond = by_name
-    stripped = term.strip()
-    if stripped.lstrip("+-").isdigit():
-        cond = cond | (F.col("cod_cia") == F.lit(int(stripped)))
+    number = _as_code(term)
+    if number is not None:
+        cond = cond | (F.col("cod_cia") == F.lit(number))
     return companies.filter(F.coalesce(cond, F.lit(False)))
 
 
@@ -140,9 +147,9 @@ def search_text(df: DataFrame, term: str, columns: Sequence[str], code: str | No
     for c in columns:
         hit = F.lower(F.col(c).cast("string")).contains(F.lit(term.lower()))
         cond = hit if cond is None else cond | hit
-    stripped = term.strip()
-    if code is not None and stripped.lstrip("+-").isdigit():
-        cond = cond | (F.col(code) == F.lit(int(stripped)))
+    number = _as_code(term)
+    if code is not None and number is not None:
+        cond = cond | (F.col(code) == F.lit(number))
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 

@@ -224,9 +224,11 @@ def restate_period(
     store.replace_periods(staging.read())
     after = counts_of(store.read().filter(F.col("periodo") == F.lit(int(p)))).first()
     staged = counts_of(staging.read()).first()
-    remove_own_folder(store.spark, staging.path)
     if (after["rows"], after["companies"]) != (staged["rows"], staged["companies"]):
-        raise RestatementError(f"period {p} holds {tuple(after)} rows/companies after the rewrite, expected {tuple(staged)}")
+        raise RestatementError(
+            f"period {p} holds {tuple(after)} rows/companies after the rewrite, expected {tuple(staged)}; the new rows are in {staging.path}"
+        )
+    remove_own_folder(store.spark, staging.path)
     return store.spark.createDataFrame(
         [(int(p), before["rows"], before["companies"], after["rows"], after["companies"])],
         "periodo int, old_rows bigint, old_companies bigint, new_rows bigint, new_companies bigint",

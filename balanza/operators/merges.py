@@ -10,7 +10,7 @@ Python, inside ``applyInPandas``:
 
 * company changes touch one code, except re-keys which touch two, so the
   replay is split by connected component of codes linked through re-keys
-  (found by label propagation); unrelated companies replay in parallel;
+  (their connected components); unrelated companies replay in parallel;
 * concept inserts take ``max(id) + 1`` at their turn, a global sequence, so
   the concept catalogue (a fixed list of a few dozen definitions) replays
   as one group.
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 from balanza.config import COMPANY_TYPES, MAX_COMPANY_CODE, MAX_NAME_LENGTH
 from balanza.operators.explore import distinct_values
+from balanza.operators.linking import connected_components
+from balanza.sources.staging import staged
 
 COMPANY_SCHEMA = (
     "cod_cia bigint, nombre_corto string, tipo_cia string, fecha timestamp_ntz, "
@@ -45,40 +47,14 @@ REPLAY_SCHEMA = (
 )
 
 
-def _code_components(changes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _code_components(changes: DataFrame) -> DataFrame:
     """``(code, comp)``: each code touched by a change with the least code it is linked to by re-keys."""
-    nodes = changes.select(F.col("cod_cia").alias("code")).unionByName(
-        changes.filter(F.col("new_cod_cia").isNotNull()).select(F.col("new_cod_cia").alias("code"))
-    ).distinct()
-    edges = changes.filter((F.col("op") == "rekey") & F.col("new_cod_cia").isNotNull()).select(
+    rekeys = changes.filter((F.col("op") == "rekey") & F.col("new_cod_cia").isNotNull()).select(
         F.col("cod_cia").alias("a"), F.col("new_cod_cia").alias("b")
     )
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("code", F.col("code").alias("comp"))
-    spark = changes.sparkSession
-    previous = None
-    for round_no in range(max_rounds):
-        offered = (
-            both.join(labels.select(F.col("code").alias("b"), F.col("comp").alias("_c")), "b")
-            .groupBy("a").agg(F.min("_c").alias("offer"))
-        )
-        step = (
-            labels.join(offered.select(F.col("a").alias("code"), "offer"), "code", "left")
-            .select("code", F.col("comp").alias("_old"),
-                    F.least(F.col("comp"), F.coalesce(F.col("offer"), F.col("comp"))).alias("comp"))
-            .cache()
-        )
-        changed = step.filter(F.col("comp") != F.col("_old")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = step
-        labels = step.select("code", "comp")
-        if changed == 0:
-            break
-        if round_no % 8 == 7 and spark.sparkContext.getCheckpointDir():
-            # Long re-key chains: cut the growing lineage in the cluster's checkpoint folder.
-            labels = labels.checkpoint()
-    return labels
+    codes = changes.select(F.explode(F.array("cod_cia", "new_cod_cia")).alias("code")).where("code IS NOT NULL").distinct()
+    roots = connected_components(rekeys).select(F.col("node").alias("code"), "root")
+    return staged(codes.join(roots, "code", "left").select("code", F.coalesce("root", "code").alias("comp")))
 
 
 def _replay_companies(changes: pd.DataFrame, dim: pd.DataFrame) -> pd.DataFrame:

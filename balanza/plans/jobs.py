@@ -241,20 +241,28 @@ def run_period_reports(
 
 
 def _publish(spark: SparkSession, staging: str, target: str) -> None:
-    """Move each staged report folder into ``target`` (report folders of an earlier run are replaced)."""
+    """Move each staged report folder into ``target``; those of an earlier run move to a folder beside it.
+
+    A move that fails raises an error and leaves the staged reports where they are.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src = jvm.org.apache.hadoop.fs.Path(staging)
     fs = src.getFileSystem(conf)
     dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(dst)
+    replaced = jvm.org.apache.hadoop.fs.Path(f"{target}_replaced_{uuid.uuid4().hex[:8]}")
+
+    def move(source, destination) -> None:
+        fs.mkdirs(destination.getParent())
+        if not fs.rename(source, destination):
+            raise OSError(f"could not move {source} to {destination}")
+
     for status in fs.listStatus(src):
         name = status.getPath().getName()
         final = jvm.org.apache.hadoop.fs.Path(dst, name)
         if fs.exists(final):
-            previous = jvm.org.apache.hadoop.fs.Path(dst, f"_replaced_{uuid.uuid4().hex[:8]}_{name}")
-            fs.rename(final, previous)
-        fs.rename(status.getPath(), final)
+            move(final, jvm.org.apache.hadoop.fs.Path(replaced, name))
+        move(status.getPath(), final)
     fs.delete(src, True)
 
 
@@ -291,6 +299,17 @@ def invalidate_derived(spark: SparkSession, tables_dir: str, q: int, p: int) ->
     return spark.createDataFrame(removed, "table_name string, rows_removed bigint")
 
 
+def _built_period(spark: SparkSession, tables_dir: str) -> int | None:
+    """The period that the stored corrected tables were built for; None when they are absent or empty."""
+    for name in CORRECTED_TABLES:
+        path = table_path(tables_dir, name)
+        stored = _read_stored(spark, path) if _exists(spark, path) else None
+        newest = stored.agg(F.max("periodo")).first()[0] if stored is not None else None
+        if newest is not None:
+            return int(newest)
+    return None
+
+
 def restate_period(
     spark: SparkSession,
     root: str,
@@ -302,8 +321,9 @@ def restate_period(
     """Replace the stored ledger period ``p`` with the cleaned extract of ``p``.
 
     ``ledger_dir`` holds the stored ledger partitioned by period.  When
-    ``tables_dir`` is given, the derived tables built for ``built_for`` are
-    invalidated before the ledger is rewritten.
+    ``tables_dir`` is given, the derived tables there are invalidated before the
+    ledger is rewritten; they were built for ``built_for``, by default the period
+    that the stored corrected tables hold.
     """
     t = Tables(spark, root)
     store = M.PeriodTable(spark, ledger_dir)
@@ -313,7 +333,8 @@ def restate_period(
 
     def invalidate(period: int) -> None:
         if tables_dir is not None:
-            invalidate_derived(spark, tables_dir, built_for if built_for is not None else period, period)
+            built = built_for if built_for is not None else _built_period(spark, tables_dir)
+            invalidate_derived(spark, tables_dir, built if built is not None else period, period)
 
     return M.restate_period(store, rows, p, invalidate)
 

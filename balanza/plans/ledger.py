@@ -236,12 +236,13 @@ def export_company(spark: SparkSession, root: str, target: str, codes: tuple[str
     absent = [c for c in codes if c not in found]
     if absent:
         raise ValueError(f"no ledger rows for companies {absent}")
-    rows.write.mode("overwrite").partitionBy("cod_cia").parquet(target)
+    # Only the folders of these companies are replaced; earlier exports of others stay.
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cod_cia").parquet(target)
     written = (
         "periodo int, cod_cuenta string, cod_subramo string, importe bigint, ramo_nombre_corto string, "
         "subramo_nombre_corto string, cod_cia string"
     )
-    return spark.read.schema(written).parquet(target).select(
+    return spark.read.schema(written).parquet(target).filter(F.col("cod_cia").isin(list(codes))).select(
         "cod_cia", "periodo", "cod_cuenta", "cod_subramo", "importe", "ramo_nombre_corto", "subramo_nombre_corto"
     )
 

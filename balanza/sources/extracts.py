@@ -148,20 +148,19 @@ def read_report_csv(
 
     It is read with the report's separator; if the key columns are then
     missing from the header it is read again with the other of ``;`` and
-    ``,``.  Numeric text is parsed with either decimal mark: a decimal comma
-    is recognised when the separator is ``;``.
+    ``,``.  Numeric text is parsed with the decimal mark that it has: reports
+    are written without thousands separators.
     """
     sep, _, columns = REPORT_CONTRACTS[report]
     df = read_delimited(spark, path, sep)
     if not set(key_columns) <= set(df.columns):
         df = read_delimited(spark, path, ";" if sep == "," else ",")
-        sep = ";" if sep == "," else ","
     text_columns = {"tipo_cia", "nombre_corto", "ramo_denominacion", "subramo_denominacion"}
     ratio_prefixes = ("pct", "porcentaje", "variacion", "ratio")
 
     def number(c: str):
         v = F.col(c)
-        value = parse_decimal_comma(v) if sep == ";" else F.trim(v).try_cast("double")
+        value = F.when(v.contains(","), parse_decimal_comma(v)).otherwise(F.trim(v).try_cast("double"))
         return value if c.startswith(ratio_prefixes) else value.cast("bigint")
 
     return df.select(

@@ -9,6 +9,7 @@ on what a writer happened to infer.
 from __future__ import annotations
 
 from functools import cached_property
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,10 @@ LINE_COLUMNS: tuple[str, ...] = (
 
 # Stored schema of each input table.  Declaring it lets a read skip schema
 # inference (no footer reads on the driver) and pins every type, so a writer
-# that changes one fails loudly instead of shifting results.
+# that changes one fails loudly instead of shifting results.  The raw extract
+# has none: its checks must see the columns and types that really arrived.
 TABLE_SCHEMAS: dict[str, str] = {
     "ledger_entries": "cod_cia string, periodo int, cod_cuenta string, cod_subramo string, importe bigint",
-    "balance_extract": (
-        "cod_cia string, periodo string, cod_cuenta string, cod_subramo string, importe bigint, razon_social string, "
-        "desc_subramo string, desc_cuenta string, nivel int, id_padre string"
-    ),
     "supplement_entries": "cod_cia string, periodo int, cod_cuenta string, cod_subramo string, importe double",
     "insurers": (
         "cod_cia bigint, nombre_corto string, tipo_cia string, fecha timestamp_ntz, descripcion_juridica string, "
@@ -84,7 +82,8 @@ def typed(df: DataFrame, columns: tuple[tuple[str, str], ...]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
 
 
-_SMALL_VERDICTS: dict[tuple[int, int], bool] = {}
+_SMALL_VERDICTS: dict[tuple[int, int], tuple[bool, float]] = {}
+VERDICT_SECONDS = 300
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -93,14 +92,14 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     Larger inputs are returned unhinted, so the join falls back to a shuffle
     join (which AQE may still turn into a broadcast at run time).  The check
     reads at most ``limit + 1`` rows; its verdict is remembered for the
-    plan (by semantic hash) so a dimension used by several joins of one job
-    is counted once.
+    plan (by semantic hash) for a few minutes, so a dimension used by several
+    joins of one job is counted once, and one that grows is counted again.
     """
     key = (df.semanticHash(), limit)
-    verdict = _SMALL_VERDICTS.get(key)
-    if verdict is None:
+    verdict, until = _SMALL_VERDICTS.get(key, (False, 0.0))
+    if monotonic() >= until:
         verdict = df.limit(limit + 1).count() <= limit
-        _SMALL_VERDICTS[key] = verdict
+        _SMALL_VERDICTS[key] = verdict, monotonic() + VERDICT_SECONDS
     return F.broadcast(df) if verdict else df
 
 

@@ -72,8 +72,8 @@ def _move_batch(spark: SparkSession, staging: str, ledger_dir: str, batch_id: in
             pieces = fname.split("-")
             suffix = fname.split(".", 1)[1] if "." in fname else "parquet"
             target = jvm.org.apache.hadoop.fs.Path(target_dir, f"batch-{batch_id:08d}-{pieces[1]}.{suffix}")
-            if not fs.exists(target):
-                fs.rename(f.getPath(), target)
+            if not fs.exists(target) and not fs.rename(f.getPath(), target):
+                raise OSError(f"could not move {f.getPath()} to {target}; the batch stays staged")
     fs.delete(src, True)
 
 
