@@ -78,7 +78,7 @@ def _with_next(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("place"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = [i / n for i in range(1, n)]
-    limits = sorted({float(x) for x in rows.approxQuantile("place", parts, 0.1 / n)}) if parts else []
+    limits = sorted({float(x) for x in rows.approxQuantile("place", parts, 0.1 / n)} or {0.0}) if parts else [0.0]
     splits = [-float("inf"), *limits, float("inf")]
     dealt = Bucketizer(splits=splits, inputCol="at", outputCol="bucket").transform(rows.withColumn("at", F.col("place").cast("double"))).drop("at")
     tops = sorted(dealt.groupBy("bucket").agg(F.max("place")).collect(), reverse=True)

@@ -23,7 +23,7 @@ from balanza.llm.text import BASE, mix, text_slices, word_hashes, words
 from balanza.sources.staging import staged
 
 BLOCK_BYTES = 8 << 20
-COMMON_SHARE = 1 / 2000
+COMMON_SHARE = 1 / 200
 DIVERGENCE = 2.0
 DISCOUNT = 0.75
 END = np.uint64(0x5851F42D4C957F2D)
