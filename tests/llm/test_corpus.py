@@ -168,7 +168,8 @@ def test_mix_reaches_its_targets(spark):
         taken["null" if row["size"] == 0 else min(3, row["doc_id"] % 9), row["target"]] += row["n"] * row["size"]
         assert row["n"] <= 3 and set(row["shards"]) <= {0, 1, 2, 3}
     assert len(plan) == 2001
-    assert [(source, target, words) for (source, target), words in taken.items() if abs(words - target) > 2] == []
+    # Whole documents of up to 37 words: no source is further off than half of one.
+    assert [(source, target, words) for (source, target), words in taken.items() if abs(words - target) > 37 / 2] == []
     assert mixing.mix_documents(documents, shards=4).count() == sum(row["n"] for row in plan)
 
 
