@@ -14,8 +14,11 @@ task ever holds the whole model.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +29,12 @@ BLOCK_BYTES = 8 << 20
 COMMON_SHARE = 1 / 200
 DIVERGENCE = 2.0
 DISCOUNT = 0.75
+ASKED, LEARNT, SINGLE = 0, 1, 2
 END = np.uint64(0x5851F42D4C957F2D)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-WORD_BITS = np.uint64(24)
+# Parts grow in number with the corpus and not in size, so these bits tell their states and next words apart.
+STATE_BITS, WORD_BITS = 34, 16
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +62,24 @@ def contexts(symbols: np.ndarray, edges: np.ndarray, common: np.ndarray) -> np.n
 
 
 def _events(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """State and next word in one number: 40 bits of the state above 24 of the word."""
-    return (states & ~np.uint64((1 << 24) - 1)) | (symbols >> np.uint64(40))
+    """State and next word in one number."""
+    return ((states >> np.uint64(64 - STATE_BITS)) << np.uint64(WORD_BITS)) | (symbols >> np.uint64(64 - WORD_BITS))
+
+
+def pack(ascending: np.ndarray) -> bytes:
+    """Steps between ascending numbers, high bytes apart from low ones: small once Spark compresses the shuffle."""
+    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _dealt(values: np.ndarray, parts: np.ndarray):
+    """Order by part and value, and where each part begins and ends."""
+    order = np.lexsort((values, parts))
+    first = np.flatnonzero(np.diff(parts[order], prepend=-1))
+    return order, parts[order][first], list(zip(first.tolist(), [*first[1:].tolist(), len(order)], strict=True))
 
 
 def _group_tokens(table: pa.Table):
@@ -68,6 +89,14 @@ def _group_tokens(table: pa.Table):
             yield batch.slice(first, last - first), *tokens(data, offsets)
 
 
+def _answers(found: pa.Table, kind: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted names with their values, closed by a name that nothing has."""
+    names = np.concatenate([np.zeros(0, np.uint64), *map(unpack, found.column("events").to_pylist())])
+    values = np.frombuffer(b"".join(found.column("values").to_pylist()), kind).reshape(-1, width)
+    order = np.argsort(names)
+    return np.append(names[order], np.uint64((1 << 64) - 1)), np.vstack([values[order], np.zeros((1, width), kind)])
+
+
 def score_texts(documents: DataFrame, held_out) -> DataFrame:
     """Score every whole text; the model learns from documents for which ``held_out`` isn't true.
 
@@ -82,15 +111,15 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
     )
 
-    def block_words(key: tuple, table: pa.Table) -> pa.Table:
-        found = [(symbols, np.repeat(~np.asarray(rows.column("held_out").to_numpy(zero_copy_only=False)), np.diff(edges))) for rows, symbols, edges in _group_tokens(table)]
-        symbols, learnt = (np.concatenate(x) for x in zip(*found, strict=True))
-        distinct, place = np.unique(symbols, return_inverse=True)
-        counts = np.bincount(place, learnt, len(distinct)).astype(np.int64)
-        return pa.table({"block": np.full(len(distinct), key[0].as_py()), "word": distinct.view(np.int64), "n": counts})
+    def learnt_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(symbols, return_counts=True) for _, symbols, _ in _group_tokens(pa.Table.from_batches([batch]))]
+            if found:
+                names, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+                distinct, place = np.unique(names, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(np.bincount(place, counts).astype(np.int64))], ["word", "n"])
 
-    asked = staged(texts.groupBy("block").applyInArrow(block_words, "block long, word long, n long"))
-    counts = staged(asked.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"))
+    counts = staged(texts.where("NOT held_out").select("text").mapInArrow(learnt_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")))
     total, distinct, most = counts.agg(F.sum("count"), F.count("*"), F.max("count")).first()
     total, distinct, most = total or 0, distinct or 0, most or 1
     # At most 1 / COMMON_SHARE words can be this common.
@@ -98,30 +127,57 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     room = float(np.log(max(total, 1) / most))
 
     def block_events(key: tuple, table: pa.Table) -> pa.Table:
-        """Events of a block, dealt to parts by their states; those of held-out documents only ask."""
-        states, events, learnt = [], [], []
+        """Words and events of a block, dealt to parts; those of held-out documents only ask."""
+        words_of, states, events, learnt, telling = [], [], [], [], []
         for rows, symbols, edges in _group_tokens(table):
             state = contexts(symbols, edges, common)
             some = state > 0
+            words_of.append(symbols)
             states.append(state[some])
             events.append(_events(state[some], symbols[some]))
-            learnt.append(np.repeat(~np.asarray(rows.column("held_out").to_numpy(zero_copy_only=False)), np.diff(edges))[some])
-        state, event, train = (np.concatenate(x) for x in (states, events, learnt))
-        part = (mix(state) % np.uint64(blocks)).astype(np.int64) * 2 + train
-        order = np.lexsort((event, part))
-        part, event = part[order], event[order]
-        first = np.flatnonzero(np.diff(part, prepend=-1))
-        packed = [event[a:b].tobytes() for a, b in zip(first, [*first[1:], len(part)], strict=True)]
-        return pa.table({"part": part[first] // 2, "block": np.full(len(first), key[0].as_py()), "train": part[first] % 2 == 1, "events": pa.array(packed, pa.binary())})
+            learnt.append(np.repeat(~rows.column("held_out").to_numpy(zero_copy_only=False), np.diff(edges)))
+            telling.append(learnt[-1][some])
+        symbols, state, event, train, told = (np.concatenate(x) for x in (words_of, states, events, learnt, telling))
+        out = {"part": [], "kind": [], "events": [], "counts": []}
+        single, place = np.unique(symbols, return_inverse=True)
+        seen = np.bincount(place, train, len(single)).astype(np.int32)
+        order, parts, cuts = _dealt(single, (mix(single) % np.uint64(blocks)).astype(np.int64))
+        out["part"] += parts.tolist()
+        out["kind"] += [SINGLE] * len(cuts)
+        out["events"] += [pack(single[order[a:b]]) for a, b in cuts]
+        out["counts"] += [seen[order[a:b]].tobytes() for a, b in cuts]
+        order, parts, cuts = _dealt(event, (mix(state) % np.uint64(blocks)).astype(np.int64) * 2 + told)
+        out["part"] += (parts // 2).tolist()
+        out["kind"] += (parts % 2).tolist()
+        out["events"] += [pack(event[order[a:b]]) for a, b in cuts]
+        out["counts"] += [None] * len(cuts)
+        return pa.table({
+            "part": pa.array(out["part"], pa.int64()), "block": np.full(len(out["part"]), key[0].as_py()), "kind": pa.array(out["kind"], pa.int32()),
+            "events": pa.array(out["events"], pa.binary()), "counts": pa.array(out["counts"], pa.binary()),
+        })
+
+    def count_words(table: pa.Table) -> pa.Table:
+        """The corpus count of every word that a block asked for."""
+        asked, block = [unpack(x) for x in table.column("events").to_pylist()], table.column("block")
+        names, place = np.unique(np.concatenate(asked), return_inverse=True)
+        whole = np.bincount(place, np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32), len(names)).astype(np.int64)
+        ends = np.cumsum([0, *map(len, asked)])
+        values = [whole[place[a:b]].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+        return pa.table({"block": block, "single": np.ones(len(asked), bool), "events": table.column("events"), "values": pa.array(values, pa.binary())})
+
+    def answer(table: pa.Table) -> pa.Table:
+        single = pa.compute.equal(table.column("kind"), SINGLE)
+        words_asked, events_asked = table.filter(single), table.filter(pa.compute.invert(single))
+        return pa.concat_tables([f(x) for f, x in ((count_words, words_asked), (judge_states, events_asked)) if x.num_rows])
 
     def judge_states(table: pa.Table) -> pa.Table:
         """Count the words that follow each state, keep the states that diverge, and answer the blocks that asked."""
-        packed, block, train = table.column("events").to_pylist(), np.asarray(table.column("block")), table.column("train").to_numpy()
-        event = np.frombuffer(b"".join(packed), np.uint64)
-        owner = np.repeat(np.arange(len(packed)), [len(x) // 8 for x in packed])
+        asked, block, train = [unpack(x) for x in table.column("events").to_pylist()], np.asarray(table.column("block")), np.asarray(table.column("kind")) == LEARNT
+        event = np.concatenate(asked)
+        owner = np.repeat(np.arange(len(asked)), [len(x) for x in asked])
         distinct, place = np.unique(event, return_inverse=True)
         seen = np.bincount(place, train[owner], len(distinct))
-        state, of = np.unique(distinct >> WORD_BITS, return_inverse=True)
+        state, of = np.unique(distinct >> np.uint64(WORD_BITS), return_inverse=True)
         total_of, asked_of = np.bincount(of, seen), np.bincount(of, np.bincount(place, minlength=len(distinct)))
         kinds = np.bincount(of, seen > 0)
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -136,30 +192,22 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         cuts = list(zip(first, [*first[1:], len(mine)], strict=True))
         values = np.column_stack([own, back])[item].astype(np.float32)
         return pa.table({
-            "block": block_of[first], "events": pa.array([distinct[item[a:b]].tobytes() for a, b in cuts], pa.binary()),
+            "block": block_of[first], "single": np.zeros(len(cuts), bool), "events": pa.array([pack(distinct[item[a:b]]) for a, b in cuts], pa.binary()),
             "values": pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary()),
         })
 
-    answers = (
-        texts.groupBy("block").applyInArrow(block_events, "part long, block long, train boolean, events binary")
-        .groupBy("part").applyInArrow(judge_states, "block long, events binary, values binary")
+    model = (
+        texts.groupBy("block").applyInArrow(block_events, "part long, block long, kind int, events binary, counts binary")
+        .groupBy("part").applyInArrow(answer, "block long, single boolean, events binary, values binary")
     )
-    known = asked.join(counts, "word").groupBy("block").agg(F.collect_list("word").alias("words"), F.collect_list("count").alias("counts"))
-    model = answers.unionByName(known, allowMissingColumns=True)
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        column = lambda name: found.column(name).combine_chunks()
-        single = [np.concatenate([np.zeros(0, np.int64), *(np.asarray(x.values) for x in column(name) if x.is_valid)]) for name in ("words", "counts")]
-        order = np.argsort(single[0].view(np.uint64))
-        names, counted = np.append(single[0].view(np.uint64)[order], np.uint64((1 << 64) - 1)), np.append(single[1][order], 0)
-        events = np.frombuffer(b"".join(x for x in column("events").to_pylist() if x), np.uint64)
-        values = np.frombuffer(b"".join(x for x in column("values").to_pylist() if x), np.float32).reshape(-1, 2)
-        order = np.argsort(events)
-        events, values = np.append(events[order], np.uint64((1 << 64) - 1)), np.vstack([values[order], np.zeros((1, 2), np.float32)])
+        names, counted = _answers(found.filter(found.column("single")), np.int64, 1)
+        events, values = _answers(found.filter(pa.compute.invert(found.column("single"))), np.float32, 2)
         out = []
         for rows, symbols, edges in _group_tokens(table):
             at = np.searchsorted(names, symbols)
-            count = np.where(names[at] == symbols, counted[at], 0)
+            count = np.where(names[at] == symbols, counted[at, 0], 0)
             base = (count + 1) / (total + distinct + 1)
             event = _events(state := contexts(symbols, edges, common), symbols)
             at = np.searchsorted(events, event)
