@@ -34,7 +34,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Parts grow in number with the corpus and not in size, so these bits tell their states and next words apart.
-STATE_BITS, WORD_BITS = 34, 16
+STATE_BITS, WORD_BITS = 30, 14
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +190,8 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         block_of, item = mine // len(distinct), mine % len(distinct)
         first = np.flatnonzero(np.diff(block_of, prepend=-1))
         cuts = list(zip(first, [*first[1:], len(mine)], strict=True))
-        values = np.column_stack([own, back])[item].astype(np.float32)
+        with np.errstate(divide="ignore"):
+            values = np.log10(np.column_stack([own, back]))[item].astype(np.float16)
         return pa.table({
             "block": block_of[first], "single": np.zeros(len(cuts), bool), "events": pa.array([pack(distinct[item[a:b]]) for a, b in cuts], pa.binary()),
             "values": pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary()),
@@ -203,7 +204,8 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         names, counted = _answers(found.filter(found.column("single")), np.int64, 1)
-        events, values = _answers(found.filter(pa.compute.invert(found.column("single"))), np.float32, 2)
+        events, values = _answers(found.filter(pa.compute.invert(found.column("single"))), np.float16, 2)
+        values = 10.0 ** values.astype(float)
         out = []
         for rows, symbols, edges in _group_tokens(table):
             at = np.searchsorted(names, symbols)
