@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -204,15 +205,20 @@ def encode_documents(documents: DataFrame, ranks_path: str, pattern: str = SPLIT
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the bytes that the ids stand for, as ``decoded binary``; NULL ids decode to nothing."""
-    tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in read_ranks(ranks_path).items()})
+    ranks = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    tokens = encoded.sparkSession.sparkContext.broadcast([ranks.get(rank) for rank in range(max(ranks) + 1)])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = tokens.value.__getitem__
+        known = pa.array(tokens.value, pa.binary())
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
-                decoded = [b"".join(map(token, x or ())) for x in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+                doc, ids = batch.slice(low, 1000).select(["doc_id", "ids"]).columns
+                pieces = known.take(ids.flatten())
+                if pieces.null_count:
+                    raise ValueError("the ids hold tokens that the vocabulary lacks")
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).astype(np.int32)
+                decoded = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), pieces), b"")
+                yield pa.RecordBatch.from_arrays([doc, ids, decoded], ["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(rows, f"doc_id {kind}, ids array<int>, decoded binary")
