@@ -52,16 +52,32 @@ def merge_tables(ranks: dict[bytes, int]) -> dict:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         if len(parts) == 2:
             halves[rank] = ranks[parts[0]], ranks[parts[1]]
-    steps: dict[int, int] = {}  # a trie of the reversed tokens, by node and byte
-    ends: list[int | None] = [None]
-    for token, rank in ranks.items():
-        node = 0
-        for byte in reversed(token):
-            node = steps.setdefault(node << 8 | byte, len(ends))
-            if node == len(ends):
-                ends.append(None)
-        ends[node] = rank if rank in halves else None
-    return {"ranks": ranks, "tokens": {rank: token for token, rank in ranks.items()}, "halves": halves, "steps": steps, "ends": ends, "apart": {}, "pieces": {}, "memory": new_memory()}
+    # A trie of the tokens by node and byte, built level by level.  Each node knows the node of its longest proper
+    # suffix and the longest token that ends with it, each token the next shorter token that ends it.
+    steps: dict[int, int] = {}
+    suffixes, ends, shorter = [0], [None], {}
+    open_tokens, depth = [(token, rank, 0) for token, rank in ranks.items() if rank in halves], 0
+    while open_tokens:
+        longer = []
+        for token, rank, node in open_tokens:
+            byte = token[depth]
+            child = steps.get(node << 8 | byte)
+            if child is None:
+                suffix = suffixes[node]
+                while suffix and suffix << 8 | byte not in steps:
+                    suffix = suffixes[suffix]
+                suffixes.append(steps.get(suffix << 8 | byte, 0) if node else 0)
+                child = steps[node << 8 | byte] = len(ends)
+                ends.append(ends[suffixes[child]])
+            if len(token) > depth + 1:
+                longer.append((token, rank, child))
+            else:
+                ends[child], shorter[rank] = rank, ends[suffixes[child]]
+        open_tokens, depth = longer, depth + 1
+    return {
+        "ranks": ranks, "tokens": {rank: token for token, rank in ranks.items()}, "halves": halves, "longest": depth,
+        "steps": steps, "suffixes": suffixes, "ends": ends, "shorter": shorter, "apart": {}, "pieces": {}, "memory": new_memory(),
+    }
 
 
 class PrefixEncoder:
@@ -90,28 +106,27 @@ class PrefixEncoder:
 
     def extend(self, last: list[int], piece: bytes) -> list[int]:
         """Fill in the last token of every prefix of ``piece``, given those of its first ``len(last)`` prefixes."""
-        steps, ends, apart = self.tables["steps"], self.tables["ends"], self.tables["apart"]
+        steps, suffixes, ends, shorter, apart = (self.tables[x] for x in ("steps", "suffixes", "ends", "shorter", "apart"))
+        tokens, known, node = self.tokens, len(last), 0
         if len(apart) > JUDGED_PAIRS:
             apart.clear()
-        for end in range(len(last) + 1, len(piece) + 1):
-            node, begin, found = 0, end, []
-            while begin:  # tokens that end here, read backwards
-                begin -= 1
-                node = steps.get(node << 8 | piece[begin])
-                if node is None:
+        for end in range(max(0, known - self.tables["longest"]) + 1, len(piece) + 1):
+            byte = piece[end - 1]
+            while node and node << 8 | byte not in steps:
+                node = suffixes[node]
+            node = steps.get(node << 8 | byte, 0)
+            if end <= known:
+                continue
+            token = ends[node]  # the longest that ends here; shorter ones follow until one fits
+            while begin := end - len(tokens[token]):
+                pair = last[begin - 1] << 32 | token
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = apart[pair] = self.stay_apart(last[begin - 1], token)
+                if fits:
                     break
-                if ends[node] is not None:
-                    found.append((begin, ends[node]))
-            for begin, token in reversed(found):
-                if begin:
-                    pair = last[begin - 1], token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        fits = apart[pair] = self.stay_apart(*pair)
-                    if not fits:
-                        continue
-                last.append(token)
-                break
+                token = shorter[token]
+            last.append(token)
         return last
 
     def trace(self, piece: bytes, last: list[int]) -> list[int]:
