@@ -141,18 +141,20 @@ def validate_extract(extract: DataFrame) -> None:
         raise SchemaError([tuple(r) for r in violations])
 
 
-def load_period_extract(store: PeriodTable, extract: DataFrame, p: int) -> DataFrame:
+def load_period_extract(store: PeriodTable, extract: DataFrame, p: int, force: bool = False) -> DataFrame:
     """Append the cleaned extract rows of ``p`` unless the period is already stored.
 
+    With ``force`` they are appended to a stored period too; ``restate_period`` replaces one.
+
     Returns one row with the period and the appended row and company counts
     (both 0 when the period was already stored).
     """
     validate_extract(extract)
-    if store.read().filter(F.col("periodo") == F.lit(int(p))).limit(1).count() > 0:
+    if not force and store.read().filter(F.col("periodo") == F.lit(int(p))).limit(1).count() > 0:
         return store.spark.createDataFrame([(int(p), 0, 0)], "periodo int, rows bigint, companies bigint")
-    store.append(clean_balance(extract, p))
-    appended = store.read().filter(F.col("periodo") == F.lit(int(p)))
-    return counts_of(appended).select(F.lit(int(p)).cast("int").alias("periodo"), "rows", "companies")
+    rows = clean_balance(extract, p)
+    store.append(rows)
+    return counts_of(rows).select(F.lit(int(p)).cast("int").alias("periodo"), "rows", "companies")
 
 
 def append_supplement(store: PeriodTable, rows: DataFrame) -> DataFrame:

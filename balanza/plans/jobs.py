@@ -26,7 +26,9 @@ from balanza.plans import base as B
 from balanza.plans.history import check_history_coverage
 from balanza.plans.ledger import _latest_restatable_period
 from balanza.sources import extracts as X
-from balanza.sources.tables import Tables
+from balanza.sources.staging import staged
+from balanza.sources.tables import Tables, read_table
+from balanza.sources.tables import table_path as input_path
 
 DERIVED_TABLES = BASE_TABLES + CORRECTED_TABLES
 
@@ -408,13 +410,21 @@ def merge_concepts(spark: SparkSession, root: str) -> DataFrame:
     return final
 
 
+def replace_table(spark: SparkSession, rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the table ``name`` that queries read under ``root``, and return it.
+
+    The rows are written in full elsewhere first, so they may derive from the old table, and bad ones leave it as it is.
+    """
+    staged(rows).write.mode("overwrite").parquet(input_path(root, name))
+    return read_table(spark, root, name)
+
+
 def apply_company_changes(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write the merged company dimension to ``target/insurers`` (replacing it) and the rejections to ``target/insurer_rejections``."""
+    """Replace the company table under ``target``, which may be ``root``, with the merged one; rejections go beside it."""
     t = Tables(spark, root)
     final, rejected = merges.merge_companies(t.insurers, t.insurer_changes)
-    final.write.mode("overwrite").parquet(f"{target.rstrip('/')}/insurers")
-    rejected.write.mode("overwrite").parquet(f"{target.rstrip('/')}/insurer_rejections")
-    return spark.read.parquet(f"{target.rstrip('/')}/insurers")
+    staged(rejected).write.mode("overwrite").parquet(f"{target.rstrip('/')}/insurer_rejections")
+    return replace_table(spark, final, target, "insurers")
 
 
 def apply_concept_changes(spark: SparkSession, root: str, target: str) -> DataFrame:

@@ -55,6 +55,18 @@ def frozen_skip_periods(spark: SparkSession, ledger_dir: str, checkpoint_dir: st
     return spark.read.parquet(path)
 
 
+def frozen_partitions(spark: SparkSession, checkpoint_dir: str, partitions: int) -> int:
+    """The number of partitions a batch is staged in, saved in the checkpoint folder on the first start.
+
+    A replayed batch must be cut like its first run, so a later start with another number keeps the saved one.
+    """
+    path = f"{checkpoint_dir.rstrip('/')}/partitions"
+    _, jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        spark.createDataFrame([(int(partitions),)], "partitions int").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["partitions"]
+
+
 def _move_batch(spark: SparkSession, staging: str, ledger_dir: str, batch_id: int) -> None:
     jvm, src, fs = _fs(spark, staging)
     if not fs.exists(src):
@@ -88,6 +100,7 @@ def start_extract_ingest(
 ) -> StreamingQuery:
     """Start the ingestion query; with ``available_now`` it drains the folder and stops."""
     skip = frozen_skip_periods(spark, ledger_dir, checkpoint_dir)
+    partitions = frozen_partitions(spark, checkpoint_dir, partitions)
     stream = (
         spark.readStream.schema(EXTRACT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(incoming_dir)

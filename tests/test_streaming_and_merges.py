@@ -40,6 +40,10 @@ def test_stream_appends_new_periods_once_across_restarts(spark, odd, workdir):
     assert bag(store.read().filter(F.col("periodo").isin(list(stored)))) == bag(t.ledger)
 
 
+def test_a_restart_keeps_the_number_of_partitions(spark, workdir):
+    assert [S.frozen_partitions(spark, workdir, n) for n in (4, 9)] == [4, 4]
+
+
 def test_replaying_a_batch_moves_nothing_twice(spark, workdir):
     # Made-up rows of one batch written twice, as a retried micro-batch would.
     ledger = os.path.join(workdir, "ledger")
