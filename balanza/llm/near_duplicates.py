@@ -99,28 +99,33 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
     """Links between different texts that join all near duplicates, without all pairs of a group.
 
-    In each bucket every text is compared with one leader, drawn anew each round.  Buckets whose texts are already
-    joined take no further part; rounds end when one finds no link between texts that were apart.
+    In each bucket every text is compared with a few leaders, which then leave the bucket: one in the first round, and
+    up to four times as many in each later one.  A bucket is done once all that is left of it is joined, so no text
+    stays apart from one that it shares a bucket with without having been compared with it.
     """
-    bands = staged(texts.mapInArrow(_band_rows, "band long, key long").distinct())
-    many = bands.groupBy("band").agg((F.min("key") != F.max("key")).alias("many")).where("many").select("band")
-    open_bands = staged(bands.join(many, "band"))
-    links, turn = None, 0
+    spark = texts.sparkSession
+    left = staged(texts.mapInArrow(_band_rows, "band long, key long").distinct())
+    links, roots, turn = spark.createDataFrame([], "a long, b long"), None, 0
     while True:
-        rows = open_bands.withColumn("root", F.col("key"))
-        if links is not None:
-            roots = connected_components(links)
-            rows = open_bands.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-        leaders = rows.groupBy("band").agg(
-            F.min(F.xxhash64(F.lit(turn), "key")).alias("order"), (F.min("root") != F.max("root")).alias("apart")
-        ).where("apart")
-        chosen = rows.withColumn("order", F.xxhash64(F.lit(turn), "key")).join(leaders, ["band", "order"]).select("band", F.col("key").alias("leader"), F.col("root").alias("leader_root"))
-        pairs = staged(rows.join(chosen, "band").where("root != leader_root").select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct())
+        rows = left.withColumn("root", F.col("key"))
+        if roots is not None:
+            rows = left.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+        apart = rows.groupBy("band").agg((F.min("root") != F.max("root")).alias("apart")).where("apart").select("band")
+        rows = staged(rows.join(apart, "band"))
+        if rows.isEmpty():
+            return links
+        drawn = F.xxhash64(F.lit(turn), "key")
+        leaders = staged(
+            rows.groupBy("band", F.pmod(drawn, F.lit(4**turn)).alias("part")).agg(F.min(F.struct(drawn.alias("order"), "key", "root")).alias("first"))
+            .select("band", F.col("first.key").alias("leader"), F.col("first.root").alias("leader_root"))
+        )
+        pairs = staged(rows.join(leaders, "band").where("root != leader_root").select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct())
         new = staged(_similar(pairs, texts, similarity))
-        links = new if links is None else links.unionByName(new)
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            roots = staged(connected_components(links))
+        left = rows.select("band", "key").join(leaders.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
         turn += 1
-        if new.isEmpty():
-            return links
 
 
 def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

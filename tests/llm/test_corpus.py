@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,18 @@ def test_near_duplicates_match_all_pairs(corpus, rows):
     assert results(got) == sorted(((doc, least[root[text]]) for doc, text in rows), key=str)
 
 
+def test_no_link_of_a_crowded_bucket_is_missed(spark, monkeypatch):
+    def one_band(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([1] * len(batch), pa.int64()), batch.column("key")], ["band", "key"])
+
+    monkeypatch.setattr(near_duplicates, "_band_rows", one_band)
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(30)]
+    rows = [(i, x) for i, x in enumerate(texts)] + [(i + 30, x + " end") for i, x in enumerate(texts)]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "class_id")
+    assert results(got) == sorted(((i, i % 30) for i in range(60)), key=str)
+
+
 def test_mix_reaches_its_targets(spark):
     documents = spark.createDataFrame([(i, "w " * (i % 37 + 1), "abcd"[min(3, i % 9)]) for i in range(2000)] + [(5000, None, None)], "doc_id long, text string, source string")
     plan = mixing.plan_mix(documents, shards=4).selectExpr("doc_id", "size", "target", "source_size", "size(copies) AS n", "copies.shard AS shards").collect()
