@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balanza.llm.text import BASE, mix, shingle_hashes, text_slices, word_hashes, words
@@ -26,6 +26,8 @@ BANDS, BAND_ROWS = 24, 4
 REGISTERS = BANDS * BAND_ROWS
 STRIDES = np.array([x for x in range(1, REGISTERS) if np.gcd(x, REGISTERS) == 1])
 LATE = np.uint64((1 << 64) - 1)
+PARITY_BITS = 512
+PARITIES = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
 
 
 def weighted_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,6 +85,31 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([batch.column("key").slice(first, last - first), sets], ["key", "shingles"])
 
 
+def _parity_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, data, offsets in text_slices(batch.column("text")):
+            rows, hashes, _ = weighted_shingles(data, offsets)
+            n_rows = last - first
+            place = rows * PARITY_BITS + (mix(hashes) % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = np.bincount(place, minlength=n_rows * PARITY_BITS).astype(np.uint8) & 1
+            bits = np.packbits(odd).view(np.int64).reshape(n_rows, len(PARITIES))
+            sizes = np.bincount(rows, minlength=n_rows).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").slice(first, n_rows), pa.array(sizes), *(pa.array(np.ascontiguousarray(x)) for x in bits.T)], ["key", "size", *PARITIES]
+            )
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether a text and its leader can be similar at all; never false for those that are.
+
+    Each bit is the parity of the shingles that hash to it.  A shingle that only one of two texts has changes one bit,
+    so the texts differ in at least as many shingles as bits.
+    """
+    differing = sum((F.bit_count(F.col(x).bitwiseXOR(F.col(f"leader_{x}"))) for x in PARITIES), F.lit(0))
+    apart = F.greatest(differing, F.abs(F.col("size") - F.col("leader_size")))
+    return apart * (1 + similarity) <= (F.col("size") + F.col("leader_size")) * (1 - similarity) + 1e-6
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of the ``pairs`` whose sets of shingles are similar enough."""
     asked = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
@@ -101,30 +128,33 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
 
     In each bucket every text is compared with a few leaders, which then leave the bucket: one in the first round, and
     up to four times as many in each later one.  A bucket is done once all that is left of it is joined, so no text
-    stays apart from one that it shares a bucket with without having been compared with it.
+    stays apart from one that it shares a bucket with without having been compared with it.  Parities of the shingles
+    rule out most pairs that aren't similar before their shingles are fetched.
     """
     spark = texts.sparkSession
     left = staged(texts.mapInArrow(_band_rows, "band long, key long").distinct())
+    parities = staged(texts.mapInArrow(_parity_rows, ", ".join(f"{x} long" for x in ["key", "size", *PARITIES])).dropDuplicates(["key"]))
+    known = ["key", "root", "size", *PARITIES]
     links, roots, turn = spark.createDataFrame([], "a long, b long"), None, 0
     while True:
         rows = left.withColumn("root", F.col("key"))
         if roots is not None:
             rows = left.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
         apart = rows.groupBy("band").agg((F.min("root") != F.max("root")).alias("apart")).where("apart").select("band")
-        rows = staged(rows.join(apart, "band"))
+        rows = staged(rows.join(apart, "band").join(parities, "key"))
         if rows.isEmpty():
             return links
         drawn = F.xxhash64(F.lit(turn), "key")
-        leaders = staged(
-            rows.groupBy("band", F.pmod(drawn, F.lit(4**turn)).alias("part")).agg(F.min(F.struct(drawn.alias("order"), "key", "root")).alias("first"))
-            .select("band", F.col("first.key").alias("leader"), F.col("first.root").alias("leader_root"))
-        )
-        pairs = staged(rows.join(leaders, "band").where("root != leader_root").select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct())
+        part = F.pmod(drawn, F.lit(4**turn)).alias("part")
+        first = rows.groupBy("band", part).agg(F.min(F.struct(drawn.alias("order"), *known)).alias("first"))
+        leaders = staged(first.select("band", *(F.col(f"first.{x}").alias(f"leader_{x}") for x in known)))
+        met = rows.join(leaders, "band").where("root != leader_root").where(_may_be_similar(similarity))
+        pairs = staged(met.select(F.greatest("key", "leader_key").alias("a"), F.least("key", "leader_key").alias("b")).distinct())
         new = staged(_similar(pairs, texts, similarity))
         if not new.isEmpty():
             links = links.unionByName(new)
             roots = staged(connected_components(links))
-        left = rows.select("band", "key").join(leaders.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
+        left = rows.select("band", "key").join(leaders.select("band", F.col("leader_key").alias("key")), ["band", "key"], "left_anti")
         turn += 1
 
 
