@@ -81,14 +81,45 @@ def _shards_of_blocks(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
     return own.where("blocks > 0").join(ranked, "place").withColumn("end", end).select("rank", "shard", F.explode(F.expr("sequence(end - blocks, end - 1)")).alias("block"))
 
 
+def _gap_fillers(placed: DataFrame) -> DataFrame:
+    """``row`` and ``start`` of the documents that fill what is missing in the part drawn of each source.
+
+    How many are drawn of each size follows from the number of documents of each size alone; which ones, from their
+    pseudo-random order.  They start at pseudo-random places of the gap, so that its blocks hold about equal numbers of words.
+    """
+    filled = F.coalesce(F.max(F.when(F.col("fits"), F.col("end"))), F.lit(0)).alias("filled")
+    gaps = staged(placed.groupBy("rank").agg(F.first("part").alias("part"), filled).selectExpr("rank", "filled", "part - filled AS missing"))
+    others = placed.where("NOT fits AND size > 0").select("rank", "size", "cell", "key", "row").join(gaps, "rank").where("size < 2 * missing")
+    by_size = others.groupBy("rank", "missing", "size").agg(F.count("*").alias("n"))
+    sizes = by_size.groupBy("rank", "missing").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+    chosen = """
+        aggregate(sizes, named_struct('room', missing, 'over', 0L, 'taken', cast(array() AS array<struct<size: bigint, n: bigint>>)),
+            (gap, x) -> named_struct(
+                'room', gap.room - least(x.n, floor(gap.room / x.size)) * x.size,
+                'over', if(x.n > floor(gap.room / x.size), x.size, gap.over),
+                'taken', if(gap.room < x.size, gap.taken, concat(gap.taken, array(named_struct('size', x.size, 'n', least(x.n, floor(gap.room / x.size))))))),
+            gap -> if(gap.over > 0 AND gap.over < 2 * gap.room, concat(gap.taken, array(named_struct('size', gap.over, 'n', 1L))), gap.taken))
+    """
+    wanted = staged(sizes.select("rank", F.explode(F.expr(chosen)).alias("x")).groupBy("rank", "x.size").agg(F.sum("x.n").alias("wanted")))
+    able = others.join(wanted, ["rank", "size"])
+    # Counted in two steps, so that a common size isn't sorted in one task.
+    cells = able.groupBy("rank", "size", "cell").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("rank", "size").orderBy("cell")) - F.col("n")
+    turn = F.row_number().over(Window.partitionBy("rank", "size", "cell").orderBy("key", "row"))
+    drawn = able.join(cells.select("rank", "size", "cell", before.alias("before")), ["rank", "size", "cell"]).withColumn("turn", F.col("before") + turn)
+    start = F.expr("filled + pmod(xxhash64(key), greatest(1L, cast(missing AS bigint)))")
+    return drawn.where("turn <= wanted").select("row", start.alias("start"))
+
+
 def plan_mix(documents: DataFrame, shards: int | None = None, seed: int = 17) -> DataFrame:
     """What the mix takes of each document.
 
     Returns per document ``key`` (of its id and text), ``doc_id``, ``size`` in words, the ``source_size`` and
     ``target`` of its source, and ``copies``, an array of the ``shard`` and ``place`` of each copy taken, empty for
     documents left out.  Only whole documents are taken.  All copies but the last round are whole passes over a
-    source; the last takes documents in pseudo-random order as far as they fit, then the one whose size is nearest to
-    what is missing.  There are ``shards`` output shards, or as many as the session has shuffle partitions, rounded up
+    source; the last draws documents in pseudo-random order up to the first that doesn't fit, and fills what is missing
+    with others, the longest that fit first, until none fits.  One more is drawn if that comes nearer to the target.  Where
+    the last round takes more than half of the source, the documents that it leaves out are drawn instead.  There are ``shards`` output shards, or as many as the session has shuffle partitions, rounded up
     to a power of two.  NULL texts have no words; NULL sources form one source.  The same input gives the same mix.
     """
     sizes = staged(documents.select(
@@ -98,6 +129,9 @@ def plan_mix(documents: DataFrame, shards: int | None = None, seed: int = 17) ->
 
     targets = source_targets(sizes).withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     targets = targets.withColumn("last", F.col("target") - F.col("passes") * F.col("source_size"))
+    # The smaller part of the last round is drawn, be it taken or left out, so that many documents remain to fill it with.
+    targets = targets.withColumn("leaves", 2 * F.col("last") > F.col("source_size"))
+    targets = targets.withColumn("part", F.when(F.col("leaves"), F.col("source_size") - F.col("last")).otherwise(F.col("last")))
     # Running totals in two steps, so that a large source isn't sorted in one task.
     cells = sizes.groupBy(*SOURCE, "cell").agg(F.sum("size").alias("words"))
     earlier = F.coalesce(F.sum("words").over(Window.partitionBy(*SOURCE).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -105,20 +139,18 @@ def plan_mix(documents: DataFrame, shards: int | None = None, seed: int = 17) ->
     inside = Window.partitionBy(*SOURCE, "cell").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)
     placed = staged(
         sizes.join(cells, [*SOURCE, "cell"]).withColumn("end", F.col("before") + F.sum("size").over(inside))
-        .withColumn("fits", (F.col("end") <= F.col("last")) & (F.col("size") > 0))
+        .withColumn("fits", (F.col("end") <= F.col("part")) & (F.col("size") > 0))
     )
 
-    missing = placed.groupBy("rank").agg((F.first("last") - F.coalesce(F.max(F.when(F.col("fits"), F.col("end"))), F.lit(0))).alias("missing"))
-    nearest = (
-        placed.where("NOT fits AND size > 0").join(missing, "rank").where("abs(size - missing) < missing")
-        .groupBy("rank").agg(F.min(F.struct(F.expr("abs(size - missing)"), "key", "row")).alias("best")).select(F.col("best.row").alias("row"), F.lit(True).alias("added"))
-    )
+    added = _gap_fillers(placed)
     levels = ceil(log2(shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     block_words = max(1, (sizes.agg(F.sum("size")).first()[0] or 0) // (SHARD_BLOCKS << levels))
-    copies = placed.join(nearest, "row", "left").withColumn("n", F.when(F.col("size") > 0, F.col("passes") + (F.col("fits") | F.coalesce("added", F.lit(False))).cast("int")).otherwise(0))
+    drawn = F.col("fits") | F.col("start").isNotNull()
+    copies = placed.join(added, "row", "left").withColumn("n", F.when(F.col("size") > 0, F.col("passes") + (drawn != F.col("leaves")).cast("int")).otherwise(0))
+    start = "i * source_size + CASE WHEN i < passes THEN end - size WHEN leaves THEN greatest(0L, end - size - cast(part AS bigint)) ELSE coalesce(start, end - size) END"
     taken = staged(copies.select(
         "row", "key", "doc_id", "size", "source_size", "target", "rank",
-        F.expr(f"transform(if(n > 0, sequence(0L, n - 1), cast(array() AS array<bigint>)), i -> (i * source_size + end - size) div {block_words})").alias("blocks"),
+        F.expr(f"transform(if(n > 0, sequence(0L, n - 1), cast(array() AS array<bigint>)), i -> ({start}) div {block_words})").alias("blocks"),
     ))
 
     blocks = taken.select("rank", F.explode("blocks").alias("block")).groupBy("rank").agg((F.max("block") + 1).alias("blocks"))

@@ -181,11 +181,17 @@ def test_mix_reaches_its_targets(spark):
         taken["null" if row["size"] == 0 else min(3, row["doc_id"] % 9), row["target"]] += row["n"] * row["size"]
         assert row["n"] <= 3 and set(row["shards"]) <= {0, 1, 2, 3}
     assert len(plan) == 2001
-    # Whole documents of up to 37 words: no source is further off than half of one.
-    assert [(source, target, words) for (source, target), words in taken.items() if abs(words - target) > 37 / 2] == []
+    assert [(source, target, words) for (source, target), words in taken.items() if abs(words - target) > 2] == []
     assert mixing.mix_documents(documents, shards=4).count() == sum(row["n"] for row in plan)
 
 
+def test_mix_fills_the_gap_before_a_long_document(spark):
+    rows = [(i, "w " * 100, "a" if i < 1000 else "bc"[i % 2]) for i in range(3500)] + [(5000, "w " * 250_000, "a")]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=4)
+    taken = plan.groupBy("target").agg(F.sum(F.col("size") * F.size("copies")).alias("words"))
+    assert results(taken) == [(100_000.0, 100_000), (200_000.0, 200_000), (300_000.0, 300_000)]
+
+
 def test_suffix_tree_beats_single_words_on_held_out_texts(spark, corpus):
     line = "once the quick fox jumps over a lazy dog near the old mill"
     documents = corpus.select("doc_id", "text").unionByName(spark.createDataFrame([(1000 + i, line) for i in range(40)], "doc_id long, text string"))
