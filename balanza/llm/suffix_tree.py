@@ -178,18 +178,18 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         distinct, place = np.unique(event, return_inverse=True)
         seen = np.bincount(place, train[owner], len(distinct))
         state, of = np.unique(distinct >> np.uint64(WORD_BITS), return_inverse=True)
-        total_of, asked_of = np.bincount(of, seen), np.bincount(of, np.bincount(place, minlength=len(distinct)))
+        total_of = np.bincount(of, seen)
         kinds = np.bincount(of, seen > 0)
         with np.errstate(divide="ignore", invalid="ignore"):
             entropy = np.log(total_of) - np.bincount(of, np.where(seen > 0, seen * np.log(np.maximum(seen, 1)), 0)) / total_of
             # No word is likelier at the root than the most common one, which bounds the divergence from below.
-            kept = (asked_of > 1) & (total_of > 0) & (total_of * (room - entropy) - (kinds - 1) / 2 >= DIVERGENCE)
+            kept = (total_of > 1) & (total_of * (room - entropy) - (kinds - 1) / 2 >= DIVERGENCE)
             own, back = np.maximum(seen - DISCOUNT, 0) / total_of[of], (DISCOUNT * kinds / total_of)[of]
         answer = kept[of]
         mine = np.unique(block[owner[answer[place]]] * len(distinct) + place[answer[place]])
         block_of, item = mine // len(distinct), mine % len(distinct)
         first = np.flatnonzero(np.diff(block_of, prepend=-1))
-        cuts = list(zip(first, [*first[1:], len(mine)], strict=True))
+        cuts = list(zip(first, [*first[1:], len(mine)], strict=False))
         with np.errstate(divide="ignore"):
             values = np.log10(np.column_stack([own, back]))[item].astype(np.float16)
         return pa.table({

@@ -199,6 +199,13 @@ def test_suffix_tree_beats_single_words_on_held_out_texts(spark, corpus):
     assert len(got) == 8 and all(r["score"] > r["base_score"] / 2 and r["n_known"] == r["n_tokens"] == 14 for r in got)
 
 
+def test_held_out_texts_leave_training_scores_alone(spark):
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(50)]
+    alone, asked = (spark.createDataFrame(x, "doc_id long, text string") for x in (rows, rows + [(i + 100, x) for i, x in rows]))
+    scores = [results(suffix_tree.score_texts(x, F.col("doc_id") >= 100).where("NOT held_out").select("doc_id", "score")) for x in (alone, asked)]
+    assert scores[0] == scores[1]
+
+
 def test_classifier_on_held_out_documents(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice(["ba", "ke", "mi", "so"]) for _ in range(3))
