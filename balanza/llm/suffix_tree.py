@@ -1,15 +1,16 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-A state is a context of two to four words, just long enough to hold one that
-isn't common; contexts of common words alone say nothing and belong to the
-root.  A state is kept when the distribution of the word that follows it
-diverges enough from the root's.  A word is predicted by the longest state
-that its history ends in, smoothed with the root, which is the add-one
-distribution of single words.
+A state is a context of one to three words.  It is kept when it stands more than
+once in the training texts and the distribution of the word that follows it
+diverges enough from the root's.  A word is predicted by the longest kept state
+that its history ends in, smoothed with the shorter ones and at last with the
+root, which is the add-one distribution of single words.
 
 The corpus is cut into blocks of documents of bounded size.  Each block asks
 for the counts of its own words and contexts only, so neither the driver nor a
-task ever holds the whole model.
+task ever holds the whole model.  Contexts of common words alone are followed by
+so many words that their events are dealt one by one; what decides on them is
+counted beforehand.
 """
 
 from __future__ import annotations
@@ -29,12 +30,12 @@ BLOCK_BYTES = 8 << 20
 COMMON_SHARE = 1 / 200
 DIVERGENCE = 2.0
 DISCOUNT = 0.75
-ASKED, LEARNT, SINGLE = 0, 1, 2
+CONTEXT_WORDS = 3
 END = np.uint64(0x5851F42D4C957F2D)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Parts grow in number with the corpus and not in size, so these bits tell their states and next words apart.
-STATE_BITS, WORD_BITS = 30, 14
+STATE_BITS, WORD_BITS = 32, 14
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,21 +45,21 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(word_hashes(data, starts, ends), firsts[1:], END), firsts + np.arange(len(firsts))
 
 
-def contexts(symbols: np.ndarray, edges: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The candidate state before each token, 0 where there is none."""
+def contexts(symbols: np.ndarray, edges: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states of one, two and three words before each token, 0 where there is none, and which hold common words only."""
     age = np.arange(len(symbols)) - np.repeat(edges[:-1], np.diff(edges))
-    rare = np.ones(len(symbols), bool)
+    usual = np.zeros(len(symbols), bool)
     if len(common):
-        rare = common[np.minimum(np.searchsorted(common, symbols), len(common) - 1)] != symbols
-    out, code = np.zeros(len(symbols), np.uint64), np.zeros(len(symbols), np.uint64)
-    telling = np.zeros(len(symbols), bool)
-    for size in range(1, 5):
+        usual = common[np.minimum(np.searchsorted(common, symbols), len(common) - 1)] == symbols
+    states, plain = np.zeros((CONTEXT_WORDS, len(symbols)), np.uint64), np.zeros((CONTEXT_WORDS, len(symbols)), bool)
+    code, only = np.zeros(len(symbols), np.uint64), np.ones(len(symbols), bool)
+    for size in range(1, CONTEXT_WORDS + 1):
         code[size:] = mix(code[size:] * np.uint64(BASE) + symbols[:-size])
-        telling[size:] |= rare[:-size]
-        if size > 1:
-            here = (out == 0) & telling & (age >= size)
-            out[here] = code[here] | np.uint64(1)
-    return out
+        only[size:] &= usual[:-size]
+        here = age >= size
+        states[size - 1, here] = code[here] | np.uint64(1)
+        plain[size - 1] = only & here
+    return states, plain
 
 
 def _events(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -75,6 +76,14 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    return counts.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
 def _dealt(values: np.ndarray, parts: np.ndarray):
     """Order by part and value, and where each part begins and ends."""
     order = np.lexsort((values, parts))
@@ -126,79 +135,92 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     common = np.sort(np.array([x[0] for x in counts.where(F.col("count") >= max(total * COMMON_SHARE, 2)).select("word").collect()], np.int64).view(np.uint64))
     room = float(np.log(max(total, 1) / most))
 
+    def plain_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, symbols, edges in _group_tokens(pa.Table.from_batches([batch])):
+                states, plain = contexts(symbols, edges, common)
+                state, word = states[plain], np.broadcast_to(symbols, states.shape)[plain]
+                _, first, n = np.unique(mix(state) + word, return_index=True, return_counts=True)
+                state = (state[first] >> np.uint64(64 - STATE_BITS)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(word[first].view(np.int64)), pa.array(n.astype(np.int64))], ["state", "word", "n"])
+
+    # At most (1 / COMMON_SHARE) ** CONTEXT_WORDS states, whatever the size of the corpus.
+    followed = texts.where("NOT held_out").select("text").mapInArrow(plain_events, "state long, word long, n long").groupBy("state", "word").agg(F.sum("n").alias("n"))
+    gain = F.col("n") * (F.log("n") - F.log((F.col("count") + 1) / F.lit(total + distinct + 1.0)))
+    judged = followed.join(counts, "word").groupBy("state").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum(gain).alias("gain"))
+    diverges = F.expr(f"total > 1 AND gain - total * ln(total) - (kinds - 1) / 2 >= {DIVERGENCE}")
+    rows = judged.select("state", "total", "kinds", diverges.cast("long")).orderBy("state").collect() if len(common) else []
+    usual = np.array([tuple(x) for x in rows], np.int64).reshape(-1, 4)
+
     def block_events(key: tuple, table: pa.Table) -> pa.Table:
-        """Words and events of a block, dealt to parts; those of held-out documents only ask."""
-        words_of, states, events, learnt, telling = [], [], [], [], []
+        """Words and events of a block with their counts in training, dealt to parts; those of held-out documents only ask."""
+        found = {True: ([], [], []), False: ([], [], [])}
         for rows, symbols, edges in _group_tokens(table):
-            state = contexts(symbols, edges, common)
-            some = state > 0
-            words_of.append(symbols)
-            states.append(state[some])
-            events.append(_events(state[some], symbols[some]))
-            learnt.append(np.repeat(~rows.column("held_out").to_numpy(zero_copy_only=False), np.diff(edges)))
-            telling.append(learnt[-1][some])
-        symbols, state, event, train, told = (np.concatenate(x) for x in (words_of, states, events, learnt, telling))
-        out = {"part": [], "kind": [], "events": [], "counts": []}
-        single, place = np.unique(symbols, return_inverse=True)
-        seen = np.bincount(place, train, len(single)).astype(np.int32)
-        order, parts, cuts = _dealt(single, (mix(single) % np.uint64(blocks)).astype(np.int64))
-        out["part"] += parts.tolist()
-        out["kind"] += [SINGLE] * len(cuts)
-        out["events"] += [pack(single[order[a:b]]) for a, b in cuts]
-        out["counts"] += [seen[order[a:b]].tobytes() for a, b in cuts]
-        order, parts, cuts = _dealt(event, (mix(state) % np.uint64(blocks)).astype(np.int64) * 2 + told)
-        out["part"] += (parts // 2).tolist()
-        out["kind"] += (parts % 2).tolist()
-        out["events"] += [pack(event[order[a:b]]) for a, b in cuts]
-        out["counts"] += [None] * len(cuts)
+            states, plain = contexts(symbols, edges, common)
+            learnt = np.repeat(~rows.column("held_out").to_numpy(zero_copy_only=False), np.diff(edges))
+            some = states > 0
+            event = _events(states, symbols)[some]
+            for single, values in ((True, (symbols, symbols, learnt)), (False, (event, np.where(plain[some], event, states[some]), np.broadcast_to(learnt, some.shape)[some]))):
+                for kept, value in zip(found[single], values, strict=True):
+                    kept.append(value)
+        out = {"part": [], "single": [], "events": [], "counts": []}
+        for single, values in found.items():
+            names, owners, learnt = (np.concatenate(x) for x in values)
+            names, first, place = np.unique(names, return_index=True, return_inverse=True)
+            seen = np.bincount(place, learnt, len(names))
+            order, parts, cuts = _dealt(names, (mix(owners[first]) % np.uint64(blocks)).astype(np.int64))
+            out["part"] += parts.tolist()
+            out["single"] += [single] * len(cuts)
+            out["events"] += [pack(names[order[a:b]]) for a, b in cuts]
+            out["counts"] += [pack_counts(seen[order[a:b]]) for a, b in cuts]
         return pa.table({
-            "part": pa.array(out["part"], pa.int64()), "block": np.full(len(out["part"]), key[0].as_py()), "kind": pa.array(out["kind"], pa.int32()),
+            "part": pa.array(out["part"], pa.int64()), "block": np.full(len(out["part"]), key[0].as_py()), "single": pa.array(out["single"], pa.bool_()),
             "events": pa.array(out["events"], pa.binary()), "counts": pa.array(out["counts"], pa.binary()),
         })
 
-    def count_words(table: pa.Table) -> pa.Table:
-        """The corpus count of every word that a block asked for."""
-        asked, block = [unpack(x) for x in table.column("events").to_pylist()], table.column("block")
+    def summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+        """Distinct names with their counts, the place among them of each name asked, and where each request begins and ends."""
+        asked = [unpack(x) for x in table.column("events").to_pylist()]
         names, place = np.unique(np.concatenate(asked), return_inverse=True)
-        whole = np.bincount(place, np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32), len(names)).astype(np.int64)
+        seen = np.bincount(place, np.concatenate([unpack_counts(x) for x in table.column("counts").to_pylist()]), len(names))
         ends = np.cumsum([0, *map(len, asked)])
-        values = [whole[place[a:b]].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-        return pa.table({"block": block, "single": np.ones(len(asked), bool), "events": table.column("events"), "values": pa.array(values, pa.binary())})
+        return names, seen, place, list(zip(ends, ends[1:], strict=False))
+
+    def count_words(table: pa.Table) -> pa.Table:
+        """The corpus count of every word that a block asked for."""
+        _, seen, place, cuts = summed(table)
+        values = [seen[place[a:b]].astype(np.int64).tobytes() for a, b in cuts]
+        return pa.table({"block": table.column("block"), "single": table.column("single"), "events": table.column("events"), "values": pa.array(values, pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        single = pa.compute.equal(table.column("kind"), SINGLE)
+        single = table.column("single")
         words_asked, events_asked = table.filter(single), table.filter(pa.compute.invert(single))
         return pa.concat_tables([f(x) for f, x in ((count_words, words_asked), (judge_states, events_asked)) if x.num_rows])
 
     def judge_states(table: pa.Table) -> pa.Table:
         """Count the words that follow each state, keep the states that diverge, and answer the blocks that asked."""
-        asked, block, train = [unpack(x) for x in table.column("events").to_pylist()], np.asarray(table.column("block")), np.asarray(table.column("kind")) == LEARNT
-        event = np.concatenate(asked)
-        owner = np.repeat(np.arange(len(asked)), [len(x) for x in asked])
-        distinct, place = np.unique(event, return_inverse=True)
-        seen = np.bincount(place, train[owner], len(distinct))
+        distinct, seen, place, cuts = summed(table)
         state, of = np.unique(distinct >> np.uint64(WORD_BITS), return_inverse=True)
-        total_of = np.bincount(of, seen)
-        kinds = np.bincount(of, seen > 0)
+        total_of, kinds = np.bincount(of, seen), np.bincount(of, seen > 0)
         with np.errstate(divide="ignore", invalid="ignore"):
             entropy = np.log(total_of) - np.bincount(of, np.where(seen > 0, seen * np.log(np.maximum(seen, 1)), 0)) / total_of
             # No word is likelier at the root than the most common one, which bounds the divergence from below.
             kept = (total_of > 1) & (total_of * (room - entropy) - (kinds - 1) / 2 >= DIVERGENCE)
+            if len(usual):
+                at = np.minimum(np.searchsorted(usual[:, 0], state.astype(np.int64)), len(usual) - 1)
+                known = usual[at, 0] == state.astype(np.int64)
+                total_of, kinds, kept = (np.where(known, usual[at, i], x) for i, x in enumerate((total_of, kinds, kept), 1))
             own, back = np.maximum(seen - DISCOUNT, 0) / total_of[of], (DISCOUNT * kinds / total_of)[of]
-        answer = kept[of]
-        mine = np.unique(block[owner[answer[place]]] * len(distinct) + place[answer[place]])
-        block_of, item = mine // len(distinct), mine % len(distinct)
-        first = np.flatnonzero(np.diff(block_of, prepend=-1))
-        cuts = list(zip(first, [*first[1:], len(mine)], strict=False))
-        with np.errstate(divide="ignore"):
-            values = np.log10(np.column_stack([own, back]))[item].astype(np.float16)
+            values = np.log10(np.column_stack([own, back])).astype(np.float16)
+        told = kept.astype(bool)[of]
+        items = [x[told[x]] for x in (place[a:b] for a, b in cuts)]
         return pa.table({
-            "block": block_of[first], "single": np.zeros(len(cuts), bool), "events": pa.array([pack(distinct[item[a:b]]) for a, b in cuts], pa.binary()),
-            "values": pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary()),
+            "block": table.column("block"), "single": table.column("single"), "events": pa.array([pack(distinct[x]) for x in items], pa.binary()),
+            "values": pa.array([values[x].tobytes() for x in items], pa.binary()),
         })
 
     model = (
-        texts.groupBy("block").applyInArrow(block_events, "part long, block long, kind int, events binary, counts binary")
+        texts.groupBy("block").applyInArrow(block_events, "part long, block long, single boolean, events binary, counts binary")
         .groupBy("part").applyInArrow(answer, "block long, single boolean, events binary, values binary")
     )
 
@@ -211,10 +233,12 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
             at = np.searchsorted(names, symbols)
             count = np.where(names[at] == symbols, counted[at, 0], 0)
             base = (count + 1) / (total + distinct + 1)
-            event = _events(state := contexts(symbols, edges, common), symbols)
-            at = np.searchsorted(events, event)
-            told = (state > 0) & (events[at] == event)
-            chance = np.where(told, values[at, 0] + values[at, 1] * base, base)
+            chance = base
+            for state in contexts(symbols, edges, common)[0]:
+                event = _events(state, symbols)
+                at = np.searchsorted(events, event)
+                told = (state > 0) & (events[at] == event)
+                chance = np.where(told, values[at, 0] + values[at, 1] * chance, chance)
             sums = [np.add.reduceat(x, edges[:-1]) for x in (count > 0, np.log10(base), np.log10(chance))]
             out.append(pa.table({
                 "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"), "n_tokens": np.diff(edges), "n_known": sums[0].astype(np.int64),

@@ -199,6 +199,13 @@ def test_suffix_tree_beats_single_words_on_held_out_texts(spark, corpus):
     assert len(got) == 8 and all(r["score"] > r["base_score"] / 2 and r["n_known"] == r["n_tokens"] == 14 for r in got)
 
 
+def test_suffix_tree_falls_back_to_shorter_contexts(spark):
+    # The word before tells the next one; the words before that are always new.
+    rows = [(i, f"a{i} b{i} key{i % 20} door{i % 20}") for i in range(400)]
+    got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 380).where("held_out").collect()
+    assert len(got) == 20 and all(r["score"] > r["base_score"] + 1 for r in got)
+
+
 def test_held_out_texts_leave_training_scores_alone(spark):
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(50)]
     alone, asked = (spark.createDataFrame(x, "doc_id long, text string") for x in (rows, rows + [(i + 100, x) for i, x in rows]))
