@@ -36,6 +36,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Parts grow in number with the corpus and not in size, so these bits tell their states and next words apart.
 STATE_BITS, WORD_BITS = 32, 14
+# A next word is also named by its probability at the root, in steps of 1 / LEVELS of its natural logarithm.
+LEVEL_BITS, LEVELS = 10, 32
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +64,11 @@ def contexts(symbols: np.ndarray, edges: np.ndarray, common: np.ndarray) -> tupl
     return states, plain
 
 
-def _events(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """State and next word in one number."""
-    return ((states >> np.uint64(64 - STATE_BITS)) << np.uint64(WORD_BITS)) | (symbols >> np.uint64(64 - WORD_BITS))
+def _events(states: np.ndarray, symbols: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """State, root probability and hash of the next word in one number."""
+    level = np.minimum(np.rint(-np.log(base) * LEVELS), (1 << LEVEL_BITS) - 1).astype(np.uint64)
+    word = (level << np.uint64(WORD_BITS)) | (symbols >> np.uint64(64 - WORD_BITS))
+    return ((states >> np.uint64(64 - STATE_BITS)) << np.uint64(LEVEL_BITS + WORD_BITS)) | word
 
 
 def pack(ascending: np.ndarray) -> bytes:
@@ -88,7 +92,7 @@ def _dealt(values: np.ndarray, parts: np.ndarray):
     """Order by part and value, and where each part begins and ends."""
     order = np.lexsort((values, parts))
     first = np.flatnonzero(np.diff(parts[order], prepend=-1))
-    return order, parts[order][first], list(zip(first.tolist(), [*first[1:].tolist(), len(order)], strict=True))
+    return order, parts[order][first], list(zip(first.tolist(), [*first[1:].tolist(), len(order)], strict=False))
 
 
 def _group_tokens(table: pa.Table):
@@ -129,11 +133,10 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(np.bincount(place, counts).astype(np.int64))], ["word", "n"])
 
     counts = staged(texts.where("NOT held_out").select("text").mapInArrow(learnt_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")))
-    total, distinct, most = counts.agg(F.sum("count"), F.count("*"), F.max("count")).first()
-    total, distinct, most = total or 0, distinct or 0, most or 1
+    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
+    total, distinct = total or 0, distinct or 0
     # At most 1 / COMMON_SHARE words can be this common.
     common = np.sort(np.array([x[0] for x in counts.where(F.col("count") >= max(total * COMMON_SHARE, 2)).select("word").collect()], np.int64).view(np.uint64))
-    room = float(np.log(max(total, 1) / most))
 
     def plain_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,31 +155,37 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     rows = judged.select("state", "total", "kinds", diverges.cast("long")).orderBy("state").collect() if len(common) else []
     usual = np.array([tuple(x) for x in rows], np.int64).reshape(-1, 4)
 
-    def block_events(key: tuple, table: pa.Table) -> pa.Table:
-        """Words and events of a block with their counts in training, dealt to parts; those of held-out documents only ask."""
-        found = {True: ([], [], []), False: ([], [], [])}
+    def requests(block, names: np.ndarray, owners: np.ndarray, learnt: np.ndarray) -> pa.Table:
+        """Distinct names with their counts in training, dealt to parts by their owners; those of held-out documents only ask."""
+        names, first, place = np.unique(names, return_index=True, return_inverse=True)
+        seen = np.bincount(place, learnt, len(names))
+        order, parts, cuts = _dealt(names, (mix(owners[first]) % np.uint64(blocks)).astype(np.int64))
+        return pa.table({
+            "part": pa.array(parts, pa.int64()), "block": np.full(len(cuts), block.as_py()),
+            "events": pa.array([pack(names[order[a:b]]) for a, b in cuts], pa.binary()), "counts": pa.array([pack_counts(seen[order[a:b]]) for a, b in cuts], pa.binary()),
+        })
+
+    def learnt_tokens(rows: pa.RecordBatch, edges: np.ndarray) -> np.ndarray:
+        return np.repeat(~rows.column("held_out").to_numpy(zero_copy_only=False), np.diff(edges))
+
+    def block_words(key: tuple, table: pa.Table) -> pa.Table:
+        symbols, learnt = (np.concatenate(x) for x in zip(*((symbols, learnt_tokens(rows, edges)) for rows, symbols, edges in _group_tokens(table)), strict=True))
+        return requests(key[0], symbols, symbols, learnt)
+
+    def root(names: np.ndarray, counted: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each token in training and its probability by single words."""
+        at = np.searchsorted(names, symbols)
+        count = np.where(names[at] == symbols, counted[at, 0], 0)
+        return count, (count + 1) / (total + distinct + 1)
+
+    def block_events(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
+        known, values = _answers(found, np.int64, 1), []
         for rows, symbols, edges in _group_tokens(table):
             states, plain = contexts(symbols, edges, common)
-            learnt = np.repeat(~rows.column("held_out").to_numpy(zero_copy_only=False), np.diff(edges))
             some = states > 0
-            event = _events(states, symbols)[some]
-            for single, values in ((True, (symbols, symbols, learnt)), (False, (event, np.where(plain[some], event, states[some]), np.broadcast_to(learnt, some.shape)[some]))):
-                for kept, value in zip(found[single], values, strict=True):
-                    kept.append(value)
-        out = {"part": [], "single": [], "events": [], "counts": []}
-        for single, values in found.items():
-            names, owners, learnt = (np.concatenate(x) for x in values)
-            names, first, place = np.unique(names, return_index=True, return_inverse=True)
-            seen = np.bincount(place, learnt, len(names))
-            order, parts, cuts = _dealt(names, (mix(owners[first]) % np.uint64(blocks)).astype(np.int64))
-            out["part"] += parts.tolist()
-            out["single"] += [single] * len(cuts)
-            out["events"] += [pack(names[order[a:b]]) for a, b in cuts]
-            out["counts"] += [pack_counts(seen[order[a:b]]) for a, b in cuts]
-        return pa.table({
-            "part": pa.array(out["part"], pa.int64()), "block": np.full(len(out["part"]), key[0].as_py()), "single": pa.array(out["single"], pa.bool_()),
-            "events": pa.array(out["events"], pa.binary()), "counts": pa.array(out["counts"], pa.binary()),
-        })
+            event = _events(states, symbols, root(*known, symbols)[1])[some]
+            values.append((event, np.where(plain[some], event, states[some]), np.broadcast_to(learnt_tokens(rows, edges), some.shape)[some]))
+        return requests(key[0], *(np.concatenate(x) for x in zip(*values, strict=True)))
 
     def summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
         """Distinct names with their counts, the place among them of each name asked, and where each request begins and ends."""
@@ -190,22 +199,17 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         """The corpus count of every word that a block asked for."""
         _, seen, place, cuts = summed(table)
         values = [seen[place[a:b]].astype(np.int64).tobytes() for a, b in cuts]
-        return pa.table({"block": table.column("block"), "single": table.column("single"), "events": table.column("events"), "values": pa.array(values, pa.binary())})
-
-    def answer(table: pa.Table) -> pa.Table:
-        single = table.column("single")
-        words_asked, events_asked = table.filter(single), table.filter(pa.compute.invert(single))
-        return pa.concat_tables([f(x) for f, x in ((count_words, words_asked), (judge_states, events_asked)) if x.num_rows])
+        return pa.table({"block": table.column("block"), "single": np.ones(len(cuts), bool), "events": table.column("events"), "values": pa.array(values, pa.binary())})
 
     def judge_states(table: pa.Table) -> pa.Table:
         """Count the words that follow each state, keep the states that diverge, and answer the blocks that asked."""
         distinct, seen, place, cuts = summed(table)
-        state, of = np.unique(distinct >> np.uint64(WORD_BITS), return_inverse=True)
+        state, of = np.unique(distinct >> np.uint64(LEVEL_BITS + WORD_BITS), return_inverse=True)
+        level = (distinct >> np.uint64(WORD_BITS)) & np.uint64((1 << LEVEL_BITS) - 1)
         total_of, kinds = np.bincount(of, seen), np.bincount(of, seen > 0)
         with np.errstate(divide="ignore", invalid="ignore"):
-            entropy = np.log(total_of) - np.bincount(of, np.where(seen > 0, seen * np.log(np.maximum(seen, 1)), 0)) / total_of
-            # No word is likelier at the root than the most common one, which bounds the divergence from below.
-            kept = (total_of > 1) & (total_of * (room - entropy) - (kinds - 1) / 2 >= DIVERGENCE)
+            gain = np.bincount(of, seen * (np.log(np.maximum(seen, 1)) + level / LEVELS))
+            kept = (total_of > 1) & (gain - total_of * np.log(total_of) - (kinds - 1) / 2 >= DIVERGENCE)
             if len(usual):
                 at = np.minimum(np.searchsorted(usual[:, 0], state.astype(np.int64)), len(usual) - 1)
                 known = usual[at, 0] == state.astype(np.int64)
@@ -215,27 +219,26 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         told = kept.astype(bool)[of]
         items = [x[told[x]] for x in (place[a:b] for a, b in cuts)]
         return pa.table({
-            "block": table.column("block"), "single": table.column("single"), "events": pa.array([pack(distinct[x]) for x in items], pa.binary()),
+            "block": table.column("block"), "single": np.zeros(len(cuts), bool), "events": pa.array([pack(distinct[x]) for x in items], pa.binary()),
             "values": pa.array([values[x].tobytes() for x in items], pa.binary()),
         })
 
-    model = (
-        texts.groupBy("block").applyInArrow(block_events, "part long, block long, single boolean, events binary, counts binary")
-        .groupBy("part").applyInArrow(answer, "block long, single boolean, events binary, values binary")
-    )
+    asked, answers = "part long, block long, events binary, counts binary", "block long, single boolean, events binary, values binary"
+    grouped = texts.groupBy("block")
+    known_words = staged(grouped.applyInArrow(block_words, asked).groupBy("part").applyInArrow(count_words, answers))
+    states = grouped.cogroup(known_words.groupBy("block")).applyInArrow(block_events, asked).groupBy("part").applyInArrow(judge_states, answers)
+    model = known_words.unionByName(states)
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        names, counted = _answers(found.filter(found.column("single")), np.int64, 1)
+        known = _answers(found.filter(found.column("single")), np.int64, 1)
         events, values = _answers(found.filter(pa.compute.invert(found.column("single"))), np.float16, 2)
         values = 10.0 ** values.astype(float)
         out = []
         for rows, symbols, edges in _group_tokens(table):
-            at = np.searchsorted(names, symbols)
-            count = np.where(names[at] == symbols, counted[at, 0], 0)
-            base = (count + 1) / (total + distinct + 1)
+            count, base = root(*known, symbols)
             chance = base
             for state in contexts(symbols, edges, common)[0]:
-                event = _events(state, symbols)
+                event = _events(state, symbols, base)
                 at = np.searchsorted(events, event)
                 told = (state > 0) & (events[at] == event)
                 chance = np.where(told, values[at, 0] + values[at, 1] * chance, chance)
@@ -247,6 +250,6 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         return pa.concat_tables(out) if out else schema.empty_table()
 
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    return texts.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
+    return grouped.cogroup(model.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -206,6 +206,13 @@ def test_suffix_tree_falls_back_to_shorter_contexts(spark):
     assert len(got) == 20 and all(r["score"] > r["base_score"] + 1 for r in got)
 
 
+def test_suffix_tree_keeps_contexts_with_many_next_words(spark):
+    rows = [(i, f"sum n{i % 40} " + "so " * 250) for i in range(400)] + [(900, "sum n7 so")]
+    got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 900).where("held_out").first()
+    # Each number has a chance of 1 / 40 after "sum", and of about 1 / 10,000 among all words.
+    assert got["score"] - got["base_score"] > 2
+
+
 def test_held_out_texts_leave_training_scores_alone(spark):
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(50)]
     alone, asked = (spark.createDataFrame(x, "doc_id long, text string") for x in (rows, rows + [(i + 100, x) for i, x in rows]))
