@@ -4,7 +4,8 @@ A shingle of weight w sends arrivals to the registers of a signature as a
 Poisson process of rate w, and each register keeps the first.  Arrivals of a
 shingle are drawn in order of time and end once they are later than all that
 the registers hold.  Two signatures agree in a register with the probability
-Jaccard similarity of the weighted shingles.
+Jaccard similarity of the weighted shingles.  Texts that repeat shingles have a
+second signature with all weights 1, since they are judged by distinct shingles.
 """
 
 from __future__ import annotations
@@ -69,11 +70,17 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = np.unique(rows)
             if not len(some):
                 continue
-            found = signatures(np.searchsorted(some, rows), hashes, weights, len(some)).reshape(len(some), BANDS, BAND_ROWS)
-            band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(some), BANDS)).copy()
+            place, repeats = np.searchsorted(some, rows), np.zeros(len(some), bool)
+            repeats[place[weights > 1]] = True
+            again = repeats[place]
+            # Without repeats both signatures are the same, so the bands of both kinds can share their buckets.
+            even = signatures((np.cumsum(repeats) - 1)[place[again]], hashes[again], np.ones(again.sum()), repeats.sum())
+            found = np.vstack([signatures(place, hashes, weights, len(some)), even]).reshape(-1, BANDS, BAND_ROWS)
+            owners = keys[first:last][np.concatenate([some, some[repeats]])]
+            band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(owners), BANDS)).copy()
             for place in range(BAND_ROWS):
                 band = mix(band * np.uint64(BASE) + found[:, :, place])
-            yield pa.RecordBatch.from_arrays([pa.array(band.ravel().view(np.int64)), pa.array(np.repeat(keys[first:last][some], BANDS))], ["band", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(band.ravel().view(np.int64)), pa.array(np.repeat(owners, BANDS))], ["band", "key"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

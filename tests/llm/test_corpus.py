@@ -173,6 +173,12 @@ def test_no_link_of_a_crowded_bucket_is_missed(spark, monkeypatch):
     assert results(got) == sorted(((i, i % 30) for i in range(60)), key=str)
 
 
+def test_texts_that_repeat_a_line_more_often_are_still_found(spark):
+    rows = [(i + 10 * (n > 2), " ".join(f"w{i}x{j}" for j in range(100)) + f" r{i}a r{i}b r{i}c r{i}d r{i}e r{i}f" * n) for i in range(10) for n in (2, 500)]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "class_id")
+    assert results(got) == sorted(((i, i % 10) for i in range(20)), key=str)
+
+
 def test_mix_reaches_its_targets(spark):
     documents = spark.createDataFrame([(i, "w " * (i % 37 + 1), "abcd"[min(3, i % 9)]) for i in range(2000)] + [(5000, None, None)], "doc_id long, text string, source string")
     plan = mixing.plan_mix(documents, shards=4).selectExpr("doc_id", "size", "target", "source_size", "size(copies) AS n", "copies.shard AS shards").collect()
