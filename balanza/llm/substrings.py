@@ -1,10 +1,9 @@
-"""Byte strings repeated anywhere in a corpus, found by a depth-limited radix sort of its suffixes.
+"""Byte strings repeated anywhere in a corpus, found exactly by sampled grams and hashes.
 
-Suffixes are told apart only through the first ``length`` bytes, in passes of
-wide digits.  The first digit is a sampled gram inside that depth, and most
-suffixes, alone in their group, leave after it.  The next passes compare the
-rest of the depth for runs of neighbouring suffixes, then for single ones.
-Suffixes still grouped at full depth are exactly the repeated strings.
+No suffixes are sorted: that would shuffle a row for every byte.  Neighbouring
+strings that share a sampled gram travel as one row instead, and most leave
+at once because their gram occurs nowhere else.  What is left is compared by
+hashes over the whole length, first in runs and then string by string.
 """
 
 from __future__ import annotations
