@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balanza.llm import bpe, fingerprints, mixing, near_duplicates, passages, quality, search, substrings, suffix_tree, token_files
+from balanza.llm import (
+    bpe, divergence, fill_in_middle, fingerprints, language, mixing, near_duplicates, passages, quality, search, substrings,
+    suffix_tree, token_files,
+)
 from balanza.sources.staging import new_path
 
 
@@ -85,3 +88,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text without passages of 50 words that an earlier document also has."""
     kept = passages.remove_repeated_passages(_documents(spark, folder))
     return kept.select("document.doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each text, learnt from three quarters of the documents that name theirs."""
+    documents = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    predicted = language.predict(documents, language.train(documents.where(~held_out)))
+    return predicted.select("document.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def rewritten_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with a few of its lines moved to the end, to be filled in, and the text restored from that."""
+    rewritten = fill_in_middle.fill_in_middle(_documents(spark, folder))
+    return rewritten.select(
+        "document.doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source lies from the others of its language, and by which terms."""
+    return divergence.source_divergence(_documents(spark, folder))
