@@ -170,7 +170,7 @@ def check_history_coverage(spark: SparkSession, root: str, p: int | None = None)
 # self-joins at the source periods rather than windows.
 
 CATALOGUE_LINE_CONCEPTS = (
-    "primas_emitidas", "primas_cedidas", "primas_devengadas", "siniestros_devengados", "gastos_devengados",
+    "primas_emitidas", "primas_devengadas", "siniestros_devengados", "gastos_devengados", "primas_cedidas",
     "gs_prod_comisiones", "gs_prod_otros", "gs_exp_sueldos", "gs_exp_ret_sindicos", "gs_exp_honorarios",
     "gs_exp_impuestos", "gs_exp_publicidad", "gs_exp_otros", "gs_reaseg_act_prod", "gs_a_c_reaseg",
     "recupero_siniestros",

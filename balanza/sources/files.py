@@ -7,10 +7,13 @@ missing column fails loudly instead of shifting values.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from balanza.config import MAP_REPORTS
 from balanza.functions.numbers import parse_decimal_comma
@@ -20,48 +23,57 @@ EXTRACT_COLUMNS = (
     "cod_cia", "periodo", "cod_cuenta", "cod_subramo", "importe",
     "razon_social", "desc_subramo", "desc_cuenta", "nivel", "id_padre",
 )
-REPLACEMENT_CHAR = "�"
 
 
-def read_text_table(
-    spark: SparkSession, path: str | Sequence[str], sep: str = ",", encoding: str = "UTF-8"
-) -> DataFrame:
-    """A headed delimited table, every column as text, headers lower-cased and trimmed."""
-    df = (
-        spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-        .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    )
-    return df.toDF(*[c.strip().lower() for c in df.columns])
+def _surveyed(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, bool, bool], list[str]]:
+    """The files of ``path`` by how they must be read: header line, whether all is UTF-8, whether quotes span lines.
 
-
-def has_undecodable_text(df: DataFrame) -> bool:
-    """Whether any text value holds the replacement character left by bytes that did not decode."""
-    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
-    return df.filter(text.contains(REPLACEMENT_CHAR)).limit(1).count() > 0
+    A record goes on over a line break only where some line has an odd number of quotes.  Files are searched line by
+    line in parallel, so that those without such records can be split among tasks when they are read.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    at_start = F.col("_metadata.file_block_start") == 0
+    files = (
+        spark.read.text(path)
+        .select("value", F.col("_metadata.file_path").alias("file"), F.when(at_start, F.monotonically_increasing_id()).alias("line"), quotes.alias("quotes"))
+        .groupBy("file")
+        .agg(F.min_by("value", "line").alias("header"), F.every(F.is_valid_utf8("value")).alias("utf8"), F.some(F.col("quotes") % 2 == 1).alias("broken"))
+    )
+    groups: dict[tuple[str, bool, bool], list[str]] = {}
+    for row in files.orderBy("file").collect():
+        groups.setdefault((row["header"], row["utf8"], row["broken"]), []).append(unquote(row["file"]))
+    return groups
 
 
-def read_with_encoding_fallback(
-    spark: SparkSession, path: str | Sequence[str], sep: str = ",", encodings: Sequence[str] = ("UTF-8", "ISO-8859-1")
-) -> DataFrame:
-    """Read as UTF-8; if any value did not decode, read again with the next encoding.
+def read_text_table(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
+    """Headed delimited files as one table, every column as text, headers lower-cased and trimmed.
 
-    The probe stops at the first undecodable value, so a clean UTF-8 file is
-    scanned once for the check.  Latin-1 decodes any byte, so it ends the list.
+    Each file is UTF-8 or else Latin-1, and has its own order of columns.  Values may hold separators, doubled quotes
+    and line breaks when they are quoted.  Columns that only some files have are NULL in the others; empty files add
+    nothing.
     """
-    df = None
-    for encoding in encodings:
-        df = read_text_table(spark, path, sep, encoding)
-        if not has_undecodable_text(df):
-            return df
+    parts = []
+    for (_, utf8, broken), files in _surveyed(spark, path).items():
+        part = (
+            spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8" if utf8 else "ISO-8859-1")
+            .option("escape", '"').option("multiLine", broken).csv(files)
+        )
+        parts.append(part.toDF(*[c.strip("\ufeff \t").lower() for c in part.columns]))
+    if not parts:
+        return spark.createDataFrame([], StructType([]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _with_columns(df: DataFrame, required: Sequence[str], what: str) -> DataFrame:
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"the {what} lacks columns {missing}")
     return df
 
 
 def read_balance_extract(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """The regulator's extract export: ledger columns plus descriptions, periods as ``YYYY-Q`` text."""
-    df = read_with_encoding_fallback(spark, path, sep)
-    missing = [c for c in EXTRACT_COLUMNS[:5] if c not in df.columns]
-    if missing:
-        raise ValueError(f"the extract lacks columns {missing}")
+    df = _with_columns(read_text_table(spark, path, sep), EXTRACT_COLUMNS[:5], "extract")
     optional = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in EXTRACT_COLUMNS[5:]]
     out = df.select("cod_cia", "periodo", "cod_cuenta", "cod_subramo", "importe", *optional)
     return out.select(
@@ -73,7 +85,7 @@ def read_balance_extract(spark: SparkSession, path: str | Sequence[str], sep: st
 
 def read_supplement(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Late gap-filling rows; amounts are read as floating point (they carry fractions)."""
-    df = read_with_encoding_fallback(spark, path, sep)
+    df = _with_columns(read_text_table(spark, path, sep), EXTRACT_COLUMNS[:5], "supplement")
     return df.select(
         "cod_cia", F.trim("periodo").try_cast("int").alias("periodo"), "cod_cuenta",
         F.coalesce(F.col("cod_subramo"), F.lit("")).alias("cod_subramo"),
@@ -83,7 +95,7 @@ def read_supplement(spark: SparkSession, path: str | Sequence[str], sep: str = "
 
 def read_companies(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """The company list: integer code, names as written, listing date parsed to a local timestamp."""
-    df = read_with_encoding_fallback(spark, path, sep)
+    df = read_text_table(spark, path, sep)
     return df.select(
         F.trim("cod_cia").try_cast("bigint").alias("cod_cia"), "nombre_corto", "tipo_cia",
         F.to_timestamp_ntz(F.trim("fecha")).alias("fecha"), "descripcion_juridica", "tipo_actividad_ssn",
@@ -92,7 +104,7 @@ def read_companies(spark: SparkSession, path: str | Sequence[str], sep: str = ",
 
 def read_lines(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """The sub-line to line dimension, every column as text."""
-    df = read_with_encoding_fallback(spark, path, sep)
+    df = read_text_table(spark, path, sep)
     return df.select(
         "cod_subramo", "subramo_denominacion", "ramo_denominacion", "subramo_nombre_corto", "ramo_nombre_corto",
         "ramo_tipo",
@@ -114,25 +126,3 @@ def read_account_map(
         df = df.withColumn("orden", F.monotonically_increasing_id())
     df = df.withColumn("signo", F.trim("signo").try_cast("int"))
     return normalize_account_map(df, reports)
-
-
-def materialize(
-    spark: SparkSession,
-    source: DataFrame | str,
-    path: str,
-    mode: str = "overwrite",
-    args: Mapping[str, object] | None = None,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Save a frame, or a parameterised SQL query (``:name`` markers bound from ``args``), as Parquet at ``path``.
-
-    ``mode`` is ``overwrite`` or ``append``.  Returns the stored table read back.
-    """
-    if mode not in ("overwrite", "append"):
-        raise ValueError(f"unsupported mode {mode!r}")
-    df = spark.sql(source, args=dict(args or {})) if isinstance(source, str) else source
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)

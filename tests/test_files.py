@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from balanza.sources import extracts as X
 from balanza.sources import files as FS
 
@@ -20,7 +22,7 @@ def test_supplement_falls_back_to_latin1(spark, workdir):
     utf8 = write(os.path.join(workdir, "a.csv"), header + "41,202501,1.01,,10.5,Compañía\n")
     latin = write(os.path.join(workdir, "b.csv"), header + "41,202501,1.01,,2.5,Compañía\n", "latin-1")
     for path in (utf8, latin):
-        df = FS.read_with_encoding_fallback(spark, path)
+        df = FS.read_text_table(spark, path)
         assert df.first()["nombre"] == "Compañía"
     rows = X.clean_supplement(FS.read_supplement(spark, latin), 202501).collect()
     assert [tuple(r) for r in rows] == [("0041", 202501, "1.01", None, 2)]
@@ -59,13 +61,26 @@ def test_dimension_and_cpi_files(spark, workdir):
     assert [g[:4] for g in got] == [("anexo16", "ref15 ", "5.01", 1), ("anexo16", "ref15 ", "5.01", -1)]
 
 
-def test_materialize_binds_parameters(spark, workdir):
-    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").createOrReplaceTempView("materialize_src")
-    path = os.path.join(workdir, "m")
-    out = FS.materialize(spark, "SELECT * FROM materialize_src WHERE k = :k", path, args={"k": 2})
-    assert [tuple(r) for r in out.collect()] == [(2, "b")]
-    out = FS.materialize(spark, spark.table("materialize_src").filter("k = 1"), path, mode="append")
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b")]
+def test_quoted_values_keep_breaks_quotes_and_separators_in_any_mix_of_files(spark, workdir):
+    # Made-up extract exports: three encodings, orders and quotings of the same columns, and an empty file.
+    folder = os.path.join(workdir, "arrived files")
+    os.makedirs(folder)
+    write(os.path.join(folder, "a.csv"), 'cod_cia,periodo,cod_cuenta,cod_subramo,importe,razon_social\n'
+          '0041,2026-1,1.010.01,,5,"Sur\nSA"\n41,2026-1,1.01,2,6,"says ""a"", b"\n')
+    write(os.path.join(folder, "b.csv"), "importe,cod_cia,periodo,cod_cuenta,cod_subramo,razon_social\n7,0541,2026-1,1.01,,Señorial\n", "latin-1")
+    write(os.path.join(folder, "c.csv"), "\ufeffcod_cia,periodo,cod_cuenta,cod_subramo,importe,razon_social\r\n12,2026-1,1.01,,8,Compañía\r\n")
+    write(os.path.join(folder, "d.csv"), "")
+    rows = FS.read_balance_extract(spark, folder).select("cod_cia", "cod_cuenta", "cod_subramo", "importe", "razon_social")
+    assert sorted(map(tuple, rows.collect())) == [
+        ("0041", "1.010.01", "", 5, "Sur\nSA"), ("0541", "1.01", "", 7, "Señorial"), ("12", "1.01", "", 8, "Compañía"), ("41", "1.01", "2", 6, 'says "a", b'),
+    ]
+
+
+def test_files_without_a_required_column_are_refused(spark, workdir):
+    path = write(os.path.join(workdir, "x.csv"), "cod_cia,periodo,cod_cuenta,importe\n1,2026-1,1.01,5\n")
+    for read in (FS.read_balance_extract, FS.read_supplement):
+        with pytest.raises(ValueError, match="cod_subramo"):
+            read(spark, path)
 
 
 def test_append_concepts_numbers_on_from_the_greatest_id(spark):
