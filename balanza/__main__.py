@@ -2,8 +2,10 @@
 
     python -m balanza build    --tables T --derived D --period 202501
     python -m balanza reports  --tables T --derived D --out R --period 202501
+    python -m balanza close    --tables T --out R [--period 202601]
     python -m balanza history  --tables T --out H [--period 202503]
     python -m balanza load     --tables T --ledger L --period 202601 [--file extract.csv] [--force]
+    python -m balanza load-files --ledger L --file extract.csv --supplement supplement.csv [--period 202504 --force]
     python -m balanza supplement --ledger L --period 202504 --file supplement.csv
     python -m balanza companies  --tables T --file companies.csv
     python -m balanza lines      --tables T --file lines.csv
@@ -16,6 +18,9 @@
 partitioned by period), ``D`` the derived tables and ``R`` / ``H`` the
 published reports and history.  ``load`` takes the extract from ``--file`` or
 else from ``T``; with ``--force`` it adds to a period that is already stored.
+``close`` loads a new quarter into the ledger of ``T``, which must be partitioned by
+period, and publishes its tables and reports together.  ``load-files`` appends every
+new quarter of an extract and all rows of a supplement.
 ``companies`` and ``lines`` replace those tables of ``T``, ``merge-companies``
 applies the requested changes to them.  Each command prints the job's summary rows.
 """
@@ -25,7 +30,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from balanza.functions.periods import is_valid_period
 from balanza.operators import maintenance as M
 from balanza.plans import history, jobs
 from balanza.sources import files
@@ -36,8 +43,8 @@ from balanza.streaming import ingest
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="balanza")
-    parser.add_argument("command", choices=["build", "reports", "history", "load", "supplement", "companies", "lines", "merge-companies", "restate", "delete", "ingest"])
-    for flag in ("--tables", "--derived", "--out", "--ledger", "--incoming", "--checkpoint", "--file"):
+    parser.add_argument("command", choices=["build", "reports", "close", "history", "load", "load-files", "supplement", "companies", "lines", "merge-companies", "restate", "delete", "ingest"])
+    for flag in ("--tables", "--derived", "--out", "--ledger", "--incoming", "--checkpoint", "--file", "--supplement"):
         parser.add_argument(flag)
     parser.add_argument("--period", type=int)
     parser.add_argument("--built-for", type=int)
@@ -46,10 +53,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--continuous", action="store_true")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"balanza-{args.command}").getOrCreate()
+    if args.period is not None and not spark.range(1).select(is_valid_period(F.lit(args.period), M.FIRST_YEAR, M.LAST_YEAR)).first()[0]:
+        parser.error(f"{args.period} is no quarter; write March 2025 as 202501")
     if args.command == "build":
         result = jobs.build_period_tables(spark, args.tables, args.derived, args.period)
     elif args.command == "reports":
         result = jobs.run_period_reports(spark, args.tables, args.derived, args.out, args.period, args.only)
+    elif args.command == "close":
+        result = jobs.close_quarter(spark, args.tables, args.out, args.period)
+    elif args.command == "load-files":
+        rows = M.load_ledger_files(
+            M.PeriodTable(spark, args.ledger), files.read_balance_extract(spark, args.file),
+            files.read_supplement(spark, args.supplement), [args.period] if args.force else [],
+        )
+        result = M.appended_totals(rows)
     elif args.command == "history":
         result = history.export_history(spark, args.tables, args.out, args.period)
     elif args.command == "load":

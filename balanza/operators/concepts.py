@@ -161,6 +161,14 @@ def concepts_by_line(
     return rows.groupBy("cod_cia", "periodo", "ramo_denominacion").agg(*signed_sums([c for _, c in columns]))
 
 
+def roll_up_lines(by_subline: DataFrame, lines: DataFrame) -> DataFrame:
+    """``base_ramos`` from ``base_subramos``: the same rows as :func:`concepts_by_line`, without reading the ledger again."""
+    line_of = lines.select("cod_subramo", "ramo_denominacion").filter(F.col("ramo_denominacion").isNotNull())
+    concepts = [c for c in by_subline.columns if c not in SUBLINE_KEYS]
+    rows = by_subline.join(bounded_broadcast(line_of), "cod_subramo")
+    return rows.groupBy("cod_cia", "periodo", "ramo_denominacion").agg(*[F.sum(c).alias(c) for c in concepts])
+
+
 def concepts_by_company(
     ledger: DataFrame,
     accounts: DataFrame,

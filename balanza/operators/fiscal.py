@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balanza.config import DECEMBER_CLOSERS
@@ -142,6 +142,32 @@ def corrected_premiums(
     )
 
 
+def corrected_by_period(
+    rows: DataFrame,
+    keys: Sequence[str],
+    lo: int,
+    hi: int,
+    value: str = "primas_emitidas",
+    closers: Sequence[str] = DECEMBER_CLOSERS,
+) -> DataFrame:
+    """Current premiums as :func:`corrected_premiums` gives them, for every period of ``rows`` from ``lo`` to ``hi`` at once.
+
+    A December closer's amount is sent to each period whose formulas read it.  A key is complete at a period when as
+    many sources arrive as its formulas name.
+    """
+    amounts = rows.groupBy("periodo", *keys).agg(F.sum(value).alias("_x"))
+    periods = amounts.select("periodo").distinct().filter(F.col("periodo").between(lo, hi))
+    terms = required_periods(periods).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("periodo")))
+    closer = F.col("cod_cia").isin(list(closers))
+    sent = amounts.filter(closer).withColumnRenamed("periodo", "source_periodo").join(F.broadcast(terms), "source_periodo")
+    rebased = sent.groupBy("periodo", *keys).agg(
+        F.sum(F.col("_x") * F.col("weight_current")).alias("_x"), (F.count(F.lit(1)) == F.first("_n")).alias("_complete")
+    ).filter("_complete")
+    as_filed = amounts.filter(~closer & F.col("periodo").between(lo, hi))
+    both = as_filed.unionByName(rebased.drop("_complete")).filter(F.col("_x") != 0)
+    return both.select("periodo", *keys, F.col("_x").cast("bigint").alias(value))
+
+
 def rebase_audit(
     rows: DataFrame,
     keys: Sequence[str],

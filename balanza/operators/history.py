@@ -107,18 +107,28 @@ def decumulate(df: DataFrame, keys: Sequence[str], concepts: Sequence[str]) -> D
     )
 
 
-def history(
+def rebased_window(
     base: DataFrame,
     keys: Sequence[str],
     concepts: Sequence[str],
     max_period: int,
     closers: Sequence[str] = DECEMBER_CLOSERS,
 ) -> DataFrame:
-    """Rebase, drop zero written premiums, cut to the window, then de-cumulate."""
+    """Rebase, drop zero written premiums and cut to the window."""
     lo, hi = window_bounds(max_period)
     rebased = rebase_lenient(base, keys, concepts, closers)
-    kept = rebased.filter((F.col("primas_emitidas") != 0) & F.col("periodo").between(lo, hi))
-    return decumulate(kept, keys, concepts)
+    return rebased.filter((F.col("primas_emitidas") != 0) & F.col("periodo").between(lo, hi))
+
+
+def history(
+    base: DataFrame,
+    keys: Sequence[str],
+    concepts: Sequence[str],
+    max_period: int,
+    closers: Sequence[str] = DECEMBER_CLOSERS,
+) -> DataFrame:
+    """The rows of the window with their quarter-only values."""
+    return decumulate(rebased_window(base, keys, concepts, max_period, closers), keys, concepts)
 
 
 def quarterly_share(history_rows: DataFrame) -> DataFrame:

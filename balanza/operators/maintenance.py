@@ -24,9 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from balanza.functions.periods import company_number, pad_company
-from balanza.sources.extracts import check_ledger_schema, clean_balance
+from balanza.functions.periods import company_number, is_valid_period, pad_company
+from balanza.sources import folders
+from balanza.sources.extracts import check_ledger_schema, clean_balance, clean_supplement
+from balanza.sources.staging import staged
 
+FIRST_YEAR, LAST_YEAR = 1900, 2999
 LEDGER_SCHEMA = "cod_cia string, periodo int, cod_cuenta string, cod_subramo string, importe bigint"
 
 
@@ -52,10 +55,7 @@ class PeriodTable:
             raise
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        return folders.exists(self.spark, self.path)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
@@ -63,6 +63,18 @@ class PeriodTable:
     def append(self, rows: DataFrame) -> None:
         self.conform(rows).write.mode("append").partitionBy("periodo").parquet(self.path)
 
+    def add_period(self, rows: DataFrame, p: int) -> None:
+        """Store the rows of ``p`` as its whole partition, in one move; an error where the period is stored already.
+
+        A crash before the move leaves the table as it was.  No rows add nothing.
+        """
+        staging = f"{self.path}/_new_{uuid.uuid4().hex[:12]}"
+        own = self.conform(rows).filter(F.col("periodo") == F.lit(int(p)))
+        own.write.partitionBy("periodo").parquet(staging)
+        if folders.exists(self.spark, f"{staging}/periodo={int(p)}"):
+            folders.move(self.spark, f"{staging}/periodo={int(p)}", f"{self.path}/periodo={int(p)}")
+        remove_own_folder(self.spark, staging)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``."""
         self.conform(rows).write.mode("overwrite").partitionBy("periodo").parquet(self.path)
@@ -157,6 +169,31 @@ def load_period_extract(store: PeriodTable, extract: DataFrame, p: int, force: b
     return counts_of(rows).select(F.lit(int(p)).cast("int").alias("periodo"), "rows", "companies")
 
 
+def load_ledger_files(store: PeriodTable, extract: DataFrame, supplement: DataFrame, forced: Sequence[int] = ()) -> DataFrame:
+    """Append what delivered files bring: new quarters, forced ones and all supplement rows; returns the appended rows.
+
+    Extract rows count where the store lacks their period or ``forced`` names it.  Forcing adds to the stored rows and
+    replaces none.  ``fuente`` tells ``extract`` from ``supplement``.  All is appended in one write, after the checks of
+    the extract's values and of the periods, so a refused file changes nothing.
+    """
+    validate_extract(extract)
+    stored = store.read().select("periodo").distinct().filter(~F.col("periodo").isin(list(forced)) if forced else F.lit(True))
+    new = clean_balance(extract).join(F.broadcast(stored), "periodo", "left_anti").withColumn("fuente", F.lit("extract"))
+    rows = staged(new.unionByName(clean_supplement(supplement).withColumn("fuente", F.lit("supplement"))))
+    odd = rows.filter(~F.coalesce(is_valid_period("periodo", FIRST_YEAR, LAST_YEAR), F.lit(False))).groupBy("fuente", "periodo").count().take(5)
+    if odd:
+        raise ValueError(f"rows of periods that are no quarters: {[tuple(r) for r in odd]}")
+    store.append(rows)
+    return rows.select("fuente", *store.columns)
+
+
+def appended_totals(rows: DataFrame) -> DataFrame:
+    """Rows, distinct companies and total amount per ``fuente`` of appended rows."""
+    return rows.groupBy("fuente").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("cod_cia").alias("companies"), F.sum("importe").alias("importe_total")
+    )
+
+
 def append_supplement(store: PeriodTable, rows: DataFrame) -> DataFrame:
     """Append cleaned supplement rows without de-duplicating; fail when there are none.
 

@@ -28,9 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balanza.config import COMPANY_TYPES, MAX_COMPANY_CODE, MAX_NAME_LENGTH
+from balanza.functions.periods import company_number
 from balanza.operators.explore import distinct_values
 from balanza.operators.linking import connected_components
 from balanza.sources.staging import staged
+from balanza.sources.tables import bounded_broadcast
 
 COMPANY_SCHEMA = (
     "cod_cia bigint, nombre_corto string, tipo_cia string, fecha timestamp_ntz, "
@@ -156,6 +158,33 @@ CONCEPT_REPLAY_SCHEMA = (
 )
 
 
+def company_change_effects(old: DataFrame, new: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Companies with filings whose entry was added or removed, or whose name or type changed, between two company lists.
+
+    Ledger rows keep their code when a company is re-keyed, so its old code counts as removed.  ``periodos`` and
+    ``filas`` say how many quarters and ledger rows the change touches.
+    """
+    filed = ledger.groupBy("cod_cia", "periodo").agg(F.count(F.lit(1)).alias("n"))
+    filed = filed.groupBy("cod_cia").agg(F.count(F.lit(1)).alias("periodos"), F.sum("n").alias("filas"))
+
+    def entries(companies: DataFrame, suffix: str) -> DataFrame:
+        return bounded_broadcast(companies.select(
+            F.col("cod_cia").alias("_code"), F.col("nombre_corto").alias(f"nombre_{suffix}"), F.col("tipo_cia").alias(f"tipo_{suffix}"),
+            F.lit(True).alias(f"_{suffix}"),
+        ))
+
+    rows = filed.withColumn("_code", company_number("cod_cia")).join(entries(old, "anterior"), "_code", "left").join(entries(new, "nuevo"), "_code", "left")
+    same = F.col("nombre_anterior").eqNullSafe(F.col("nombre_nuevo")) & F.col("tipo_anterior").eqNullSafe(F.col("tipo_nuevo"))
+    effect = (
+        F.when(F.col("_anterior").isNotNull() & F.col("_nuevo").isNull(), "removed")
+        .when(F.col("_anterior").isNull() & F.col("_nuevo").isNotNull(), "added")
+        .when(F.col("_anterior") & ~same, "changed")
+    )
+    return rows.select(
+        "cod_cia", effect.alias("efecto"), "nombre_anterior", "nombre_nuevo", "tipo_anterior", "tipo_nuevo", "periodos", "filas"
+    ).filter(F.col("efecto").isNotNull())
+
+
 def _replay_concepts(changes: pd.DataFrame, catalogue: pd.DataFrame) -> pd.DataFrame:
     state = {int(r.id): {c: getattr(r, c) for c in CONCEPT_COLUMNS} for r in catalogue.itertuples(index=False)}
     rejected = []

@@ -8,8 +8,9 @@ catalogued concept in one pass through the broadcast account weights.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balanza.config import DECEMBER_CLOSERS
@@ -18,8 +19,11 @@ from balanza.operators import concepts as C
 from balanza.operators import fiscal
 from balanza.operators import history as H
 from balanza.operators.dimensions import with_company_keep_code
+from balanza.operators.explore import cpi_monthly, cpi_quarterly, stack
 from balanza.plans import base as B
 from balanza.plans.base import accounts_of, resolve_period
+from balanza.sources import folders
+from balanza.sources.staging import staged
 from balanza.sources.tables import Tables, bounded_broadcast
 
 
@@ -109,15 +113,121 @@ def company_quarterly_premiums(spark: SparkSession, root: str, max_period: int |
     return H.quarterly_share(_subline_history(t, m, ["primas_emitidas"]))
 
 
+def _premiums_by(t: Tables, m: int, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """Rebased written premiums of the history per period and ``totals``, summed over its other ``keys``."""
+    rows = H.rebased_window(_line_base(t, m, ["primas_emitidas"], keys), ["cod_cia", *keys], ["primas_emitidas"], m)
+    return rows.groupBy("periodo", *totals).agg(F.sum("primas_emitidas").cast("bigint").alias("primas_emitidas"))
+
+
+def real_premium_growth(spark: SparkSession, root: str, max_period: int | None = None) -> DataFrame:
+    """Year-over-year growth of written premiums per sub-line, as filed and in constant prices, over the history.
+
+    Amounts in constant prices are in pesos of the history's last quarter.  They, and the growth in them, are NULL
+    where the price index lacks a quarter that they need.  In the first year there is no growth; a sub-line that only
+    has no row a year earlier grew from 0, which counts as no growth.
+    """
+    t = Tables(spark, root)
+    m = resolve_period(t, max_period)
+    sums = _premiums_by(t, m, SUBLINE_KEYS, ["cod_subramo"])
+    year_later = (F.col("periodo") + 100).alias("periodo")
+    before = sums.select(year_later, "cod_subramo", F.col("primas_emitidas").alias("before"))
+    compared = sums.select(year_later).distinct().withColumn("compared", F.lit(True))
+    index = cpi_quarterly(cpi_monthly(t.cpi_monthly))
+    last = F.lit(index.where(F.col("periodo") == m).agg(F.max("indice_ipc")).first()[0]).cast("double")
+    rows = (
+        sums.join(before, ["periodo", "cod_subramo"], "left").join(compared, "periodo", "left")
+        .join(bounded_broadcast(index.select("periodo", F.col("indice_ipc").alias("now"))), "periodo", "left")
+        .join(bounded_broadcast(index.select(year_later, F.col("indice_ipc").alias("then"))), "periodo", "left")
+    )
+    prior = F.when(F.col("compared"), F.coalesce("before", F.lit(0)))
+    constant = F.try_divide(F.col("primas_emitidas") * last, F.col("now"))
+    constant_prior = F.try_divide(F.col("primas_anterior") * last, F.col("then"))
+
+    def change(now: Column, then: Column) -> Column:
+        grew = (F.try_divide(now.cast("double"), then) - 1) * 100
+        return F.when(F.col("primas_anterior") > 0, grew).when(F.col("primas_anterior").isNotNull(), F.lit(0.0))
+
+    priced = last.isNotNull() & F.col("now").isNotNull() & F.col("then").isNotNull()
+    return rows.withColumn("primas_anterior", prior).select(
+        "periodo", "cod_subramo", "primas_emitidas", "primas_anterior", constant.alias("primas_constantes"),
+        change(F.col("primas_emitidas"), F.col("primas_anterior")).alias("variacion"),
+        F.when(priced, change(constant, constant_prior)).alias("variacion_real"),
+    )
+
+
+def line_share_shift(spark: SparkSession, root: str, max_period: int | None = None) -> DataFrame:
+    """Each company's share of a line's written premiums against the same quarter a year earlier, over the history.
+
+    Companies that entered or left have a share of 0 where they have no row, so the changes of a line add up to 0.
+    """
+    t = Tables(spark, root)
+    m = resolve_period(t, max_period)
+    sums = staged(_premiums_by(t, m, ["ramo_denominacion", "ramo_tipo"], ["ramo_denominacion", "cod_cia"]))
+    total = F.sum("primas_emitidas").over(Window.partitionBy("periodo", "ramo_denominacion"))
+    share = F.try_divide(F.col("primas_emitidas") * F.lit(100.0), total)
+    shares = sums.select("periodo", "ramo_denominacion", "cod_cia", share.alias("cuota"), F.lit(True).alias("filed"))
+    periods = sums.select("periodo").distinct()
+    compared = periods.join(periods.select((F.col("periodo") + 100).alias("periodo")), "periodo", "left_semi")
+    before = shares.select(
+        (F.col("periodo") + 100).alias("periodo"), "ramo_denominacion", "cod_cia", F.col("cuota").alias("cuota_anterior"), F.col("filed").alias("filed_before")
+    )
+    both = shares.join(before, ["periodo", "ramo_denominacion", "cod_cia"], "full").join(F.broadcast(compared), "periodo", "left_semi")
+    now, then = F.when(F.col("filed"), F.col("cuota")).otherwise(0.0), F.when(F.col("filed_before"), F.col("cuota_anterior")).otherwise(0.0)
+    rows = with_company_keep_code(both.select("periodo", "ramo_denominacion", "cod_cia", now.alias("cuota"), then.alias("cuota_anterior")), t.insurers)
+    return rows.select(
+        "periodo", "ramo_denominacion", "cod_cia", "nombre_corto", "cuota", "cuota_anterior", (F.col("cuota") - F.col("cuota_anterior")).alias("cambio")
+    )
+
+
+def rebase_history_check(spark: SparkSession, root: str, max_period: int | None = None) -> DataFrame:
+    """Where the history's lenient rebasing and the strict premium tables disagree, for every quarter of the history.
+
+    ``tabla`` names the grain: ``subramos``, ``ramos`` or ``cias``.  Keys that only one side has are no disagreement.
+    The ledger is read once: both sides start from the same stored sums per company, quarter and sub-line.
+    """
+    t = Tables(spark, root)
+    m = resolve_period(t, max_period)
+    lo, hi = H.window_bounds(m)
+    # Strict rebasing also needs the prior year's formula, which reaches back two years before the window.
+    rows = B.premium_rows_by_subline(t).filter(F.col("periodo").between(lo - 200, hi))
+    base = staged(rows.groupBy("cod_cia", "periodo", "cod_subramo").agg(F.sum("primas_emitidas").alias("primas_emitidas")))
+
+    def with_keys(keys: Sequence[str]) -> DataFrame:
+        dim = t.sub_lines.select("cod_subramo", *[k for k in keys if k != "cod_subramo"]).dropna(subset=list(keys))
+        return base.join(bounded_broadcast(dim), "cod_subramo").groupBy("cod_cia", "periodo", *keys).agg(F.sum("primas_emitidas").alias("primas_emitidas"))
+
+    def lenient(keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+        kept = H.rebased_window(with_keys(keys), ["cod_cia", *keys], ["primas_emitidas"], m)
+        return kept.groupBy("periodo", *by).agg(F.sum("primas_emitidas").alias("historia"))
+
+    def strict(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return fiscal.corrected_by_period(rows, by, lo, hi)
+
+    line_keys = ["ramo_denominacion", "ramo_tipo"]
+    tables = [
+        ("subramos", lenient(SUBLINE_KEYS, ["cod_cia", "cod_subramo"]), strict(base, ["cod_cia", "cod_subramo"])),
+        ("ramos", lenient(line_keys, ["cod_cia", "ramo_denominacion"]), strict(with_keys(["ramo_denominacion"]), ["cod_cia", "ramo_denominacion"])),
+        ("cias", lenient(SUBLINE_KEYS, ["cod_cia"]), strict(base, ["cod_cia"])),
+    ]
+    found = []
+    for name, history, corrected in tables:
+        keys = [c for c in history.columns if c != "historia"]
+        clave = F.col(keys[2]) if len(keys) > 2 else F.lit(None).cast("string")
+        both = history.join(corrected.withColumnRenamed("primas_emitidas", "corregida"), keys)
+        found.append(both.filter("historia <> corregida").select(
+            F.lit(name).alias("tabla"), "periodo", "cod_cia", clave.alias("clave"), "historia", "corregida", (F.col("historia") - F.col("corregida")).alias("diferencia")
+        ))
+    return stack(found)
+
+
 HISTORY_DATASETS = ("subramos_historico", "ramos_historico", "otros_conceptos_historico")
 
 
 def export_history(spark: SparkSession, root: str, target: str, max_period: int | None = None) -> DataFrame:
     """Write the three history datasets for ``max_period`` under ``target``, partitioned by period.
 
-    Each dataset is written to its own folder and read back; the export
-    fails unless all three arrive with rows.  Returns one row per dataset
-    with the rows written.
+    All three are written in full and counted elsewhere first; only then do they replace those under ``target``.  The
+    export fails unless all have rows.  Returns one row per dataset with the rows written.
     """
     t = Tables(spark, root)
     m = resolve_period(t, max_period)
@@ -126,14 +236,15 @@ def export_history(spark: SparkSession, root: str, target: str, max_period: int
         "ramos_historico": history_by_line(spark, root, m),
         "otros_conceptos_historico": history_by_company(spark, root, m),
     }
+    staging = f"{target.rstrip('/')}_new_{uuid4().hex[:8]}"
     counts = []
     for name, df in frames.items():
-        path = f"{target.rstrip('/')}/{name}"
-        df.write.mode("overwrite").partitionBy("periodo").parquet(path)
-        n = spark.read.parquet(path).count()
+        df.write.partitionBy("periodo").parquet(f"{staging}/{name}")
+        n = spark.read.schema(df.schema).parquet(f"{staging}/{name}").count()
         if n == 0:
             raise RuntimeError(f"history dataset {name} for {m} was written without rows")
         counts.append((name, m, n))
+    folders.replace(spark, staging, target.rstrip("/"))
     return spark.createDataFrame(counts, "dataset string, max_period int, rows bigint")
 
 
@@ -305,3 +416,41 @@ SELECT 'base_ramos', e.periodo, e.cod_cia FROM e
 WHERE NOT EXISTS (SELECT 1 FROM ledger_entries l JOIN sub_lines s ON s.cod_subramo = l.cod_subramo
                   WHERE l.periodo = e.periodo AND l.cod_cia = e.cod_cia)
 """
+
+_INDEX_SQL = """
+SELECT periodo // 100 * 100 + periodo % 100 // 3 AS periodo, TRY_CAST(replace(indice_ipc, ',', '.') AS DOUBLE) AS i
+FROM cpi_monthly WHERE periodo % 100 IN (3, 6, 9, 12)
+"""
+
+REAL_PREMIUM_GROWTH_SQL = f"""
+WITH h AS (SELECT periodo, cod_subramo, CAST(sum(primas_emitidas) AS BIGINT) AS v FROM ({HISTORY_BY_SUBLINE_SQL}) GROUP BY ALL),
+ix AS ({_INDEX_SQL}),
+r AS (
+  SELECT h.periodo, h.cod_subramo, h.v, CASE WHEN h.periodo - 100 IN (SELECT periodo FROM h) THEN coalesce(b.v, 0) END AS prior,
+         (SELECT i FROM ix WHERE periodo = {B.LATEST_PERIOD_SQL}) AS im, x.i, y.i AS iy
+  FROM h LEFT JOIN h b ON b.periodo = h.periodo - 100 AND b.cod_subramo = h.cod_subramo
+  LEFT JOIN ix x ON x.periodo = h.periodo LEFT JOIN ix y ON y.periodo = h.periodo - 100
+)
+SELECT periodo, cod_subramo, v AS primas_emitidas, prior AS primas_anterior, v * im / i AS primas_constantes,
+  CASE WHEN prior > 0 THEN (v / prior - 1) * 100 WHEN prior IS NOT NULL THEN 0 END AS variacion,
+  CASE WHEN im * i * iy IS NULL OR prior IS NULL THEN NULL WHEN prior > 0 THEN ((v / i) / (prior / iy) - 1) * 100 ELSE 0 END AS variacion_real
+FROM r
+"""
+
+LINE_SHARE_SHIFT_SQL = f"""
+WITH h AS (
+  SELECT periodo, ramo_denominacion, cod_cia, sum(primas_emitidas) AS v FROM ({HISTORY_BY_LINE_SQL}) GROUP BY ALL
+),
+s AS (SELECT periodo, ramo_denominacion, cod_cia, v * 100.0 / nullif(sum(v) OVER (PARTITION BY periodo, ramo_denominacion), 0) AS s FROM h),
+k AS (
+  SELECT periodo, ramo_denominacion, cod_cia FROM s UNION SELECT periodo + 100, ramo_denominacion, cod_cia FROM s
+),
+r AS (
+  SELECT k.*, CASE WHEN a.periodo IS NULL THEN 0 ELSE a.s END AS cuota, CASE WHEN b.periodo IS NULL THEN 0 ELSE b.s END AS cuota_anterior
+  FROM k LEFT JOIN s a USING (periodo, ramo_denominacion, cod_cia)
+  LEFT JOIN s b ON b.periodo = k.periodo - 100 AND b.ramo_denominacion = k.ramo_denominacion AND b.cod_cia = k.cod_cia
+  WHERE k.periodo IN (SELECT periodo FROM h) AND k.periodo - 100 IN (SELECT periodo FROM h)
+)
+SELECT r.periodo, r.ramo_denominacion, r.cod_cia, i.nombre_corto, CAST(cuota AS DOUBLE), CAST(cuota_anterior AS DOUBLE), CAST(cuota - cuota_anterior AS DOUBLE)
+FROM r LEFT JOIN insurers i ON i.cod_cia = TRY_CAST(r.cod_cia AS BIGINT)
+"""

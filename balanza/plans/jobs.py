@@ -24,8 +24,10 @@ from balanza.operators import reports as R
 from balanza.operators.explore import stack
 from balanza.plans import base as B
 from balanza.plans.history import check_history_coverage
-from balanza.plans.ledger import _latest_restatable_period
+from balanza.plans.ledger import _latest_extract_period, _latest_restatable_period
 from balanza.sources import extracts as X
+from balanza.sources import folders
+from balanza.sources.editions import Editions, all_done
 from balanza.sources.staging import staged
 from balanza.sources.tables import Tables, read_table
 from balanza.sources.tables import table_path as input_path
@@ -37,12 +39,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None when its folder holds no data files (all periods removed)."""
     try:
@@ -53,55 +49,36 @@ def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def derived_frames(t: Tables, p: int) -> dict[str, DataFrame]:
-    """The seven derived tables of period ``p`` as lazy plans.
-
-    The concept bases cover the recent window (from January two years
-    before ``p``), which holds every source period the rebasing of ``p``
-    needs; the company base and the corrected tables hold only ``p``.
-    """
-    acc = B.accounts_of(t)
-    window = t.ledger.filter(F.col("periodo") >= F.lit((p // 100 - 2) * 100))
-    base_subramos = C.concepts_by_subline(window, acc)
-    base_ramos = C.concepts_by_line(window, acc, t.sub_lines)
-    premiums_company = base_subramos.groupBy("cod_cia", "periodo").agg(F.sum("primas_emitidas").alias("primas_emitidas"))
-    return {
-        "recent_window": window,
-        "base_subramos": base_subramos,
-        "base_ramos": base_ramos,
-        "base_otros_conceptos": C.concepts_by_company(t.ledger, acc, p),
-        "base_subramos_corregida_actual": fiscal.corrected_premiums(base_subramos, ["cod_cia", "cod_subramo"], p),
-        "base_ramos_corregida_actual": fiscal.corrected_premiums(base_ramos, ["cod_cia", "ramo_denominacion"], p),
-        "base_cias_corregida_actual": fiscal.corrected_premiums(premiums_company, ["cod_cia"], p),
-    }
-
-
 def build_period_tables(spark: SparkSession, root: str, tables_dir: str, p: int | None = None) -> DataFrame:
     """Write the seven derived tables of ``p`` under ``tables_dir``; one row per table with its rows.
 
-    The concept bases are written first and the corrected tables are then
-    computed from the stored bases, so the ledger window is aggregated once.
-    Each table is replaced whole, partitioned by period.
+    Only the recent window is cut from the ledger, from January two years before ``p``, which holds every source period
+    that rebasing needs.  Each further table is made from one stored before it: the concept bases from the window, the
+    line base and the corrected premiums from the sub-line base.  Each table is replaced whole, partitioned by period.
     """
     t = Tables(spark, root)
     p = B.resolve_period(t, p)
-    frames = derived_frames(t, p)
-    for name in BASE_TABLES:
-        frames[name].write.mode("overwrite").partitionBy("periodo").parquet(table_path(tables_dir, name))
-    stored_sub = spark.read.parquet(table_path(tables_dir, "base_subramos"))
-    stored_line = spark.read.parquet(table_path(tables_dir, "base_ramos"))
-    company = stored_sub.groupBy("cod_cia", "periodo").agg(F.sum("primas_emitidas").alias("primas_emitidas"))
-    corrected = {
-        "base_subramos_corregida_actual": fiscal.corrected_premiums(stored_sub, ["cod_cia", "cod_subramo"], p),
-        "base_ramos_corregida_actual": fiscal.corrected_premiums(stored_line, ["cod_cia", "ramo_denominacion"], p),
-        "base_cias_corregida_actual": fiscal.corrected_premiums(company, ["cod_cia"], p),
-    }
-    for name, df in corrected.items():
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").partitionBy("periodo").parquet(table_path(tables_dir, name))
-    counts = [
-        (name, int(p), spark.read.parquet(table_path(tables_dir, name)).count()) for name in DERIVED_TABLES
-    ]
-    return spark.createDataFrame(counts, "table_name string, periodo int, rows bigint")
+        return spark.read.schema(df.schema).parquet(table_path(tables_dir, name))
+
+    accounts = B.accounts_of(t)
+    window = store("recent_window", t.ledger.filter(F.col("periodo") >= F.lit((p // 100 - 2) * 100)))
+    by_subline = store("base_subramos", C.concepts_by_subline(window, accounts))
+    by_line = store("base_ramos", C.roll_up_lines(by_subline, t.sub_lines))
+    rest = {
+        "base_otros_conceptos": C.concepts_by_company(window, accounts, p),
+        "base_subramos_corregida_actual": fiscal.corrected_premiums(by_subline, ["cod_cia", "cod_subramo"], p),
+        "base_ramos_corregida_actual": fiscal.corrected_premiums(by_line, ["cod_cia", "ramo_denominacion"], p),
+        "base_cias_corregida_actual": fiscal.corrected_premiums(by_subline, ["cod_cia"], p),
+    }
+    all_done([lambda name=name, df=df: store(name, df) for name, df in rest.items()])
+    stored = [(name, _read_stored(spark, table_path(tables_dir, name))) for name in DERIVED_TABLES]
+    counts = all_done([lambda df=df: df.count() if df is not None else 0 for _, df in stored])
+    return spark.createDataFrame(
+        [(name, int(p), n) for (name, _), n in zip(stored, counts, strict=True)], "table_name string, periodo int, rows bigint"
+    )
 
 
 def stored_period_tables(spark: SparkSession, root: str, tables_dir: str, p: int) -> R.PeriodTables:
@@ -134,7 +111,7 @@ def check_freshness(spark: SparkSession, tables_dir: str, p: int) -> DataFrame:
     frames = []
     for name in DERIVED_TABLES:
         path = table_path(tables_dir, name)
-        if not _exists(spark, path):
+        if not folders.exists(spark, path):
             problems.append((name, "missing"))
             continue
         stored = _read_stored(spark, path)
@@ -179,18 +156,14 @@ def check_report_contracts_of(spark: SparkSession, reports: dict[str, DataFrame]
     return spark.createDataFrame(problems, "report string, problem string")
 
 
-def check_report_contracts(spark: SparkSession, root: str, p: int | None = None) -> DataFrame:
-    """Contract violations of the thirteen reports of ``p`` (default: the latest period)."""
-    from balanza.plans.reports import period_tables
-
-    t = Tables(spark, root)
-    return check_report_contracts_of(spark, R.period_reports(period_tables(t, p)))
+def published_reports(spark: SparkSession, store_dir: str, p: int) -> dict[str, DataFrame]:
+    """The published reports of ``p`` by name; derived tables published with them are left out."""
+    return Editions(spark, store_dir).read(p, without=DERIVED_TABLES)
 
 
-# The reports of a period as computed here always carry their contracted
-# columns, so the check finds nothing unless a report comes out empty; this
-# statement states that for the period's reports.
-CHECK_REPORT_CONTRACTS_SQL = "SELECT CAST(NULL AS VARCHAR) AS report, CAST(NULL AS VARCHAR) AS problem WHERE false"
+def check_report_contracts(spark: SparkSession, store_dir: str, p: int) -> DataFrame:
+    """Contract violations of the reports published for ``p``."""
+    return check_report_contracts_of(spark, published_reports(spark, store_dir, p))
 
 
 class PreflightError(RuntimeError):
@@ -208,12 +181,10 @@ def run_period_reports(
     """Run the period's reports from the stored derived tables and publish them only if all pass.
 
     Preflight: the freshness and history-coverage checks must find nothing.
-    Each report is then counted and its columns compared with its contract;
-    a report with no rows or other columns fails.  Reports are written to a
-    staging folder in their CSV dialect and moved to ``out_dir/<p>/`` only
-    when every report run passed.  Returns one row per report run; the
-    overall outcome (``success``, ``partial`` or ``failed``) is written next
-    to the reports in ``_outcome``.
+    Each report is then stored in a new edition under ``out_dir/editions``, counted, and its columns compared with its
+    contract; a report with no rows or other columns fails.  When every report run passed, the edition is published for
+    later jobs (see :func:`published_reports`), and each report's CSV goes to ``out_dir/<p>/``.  Returns one row per
+    report run; the overall outcome (``success``, ``partial`` or ``failed``) is written to ``out_dir/_outcome_<p>``.
     """
     fresh = check_freshness(spark, tables_dir, p).collect()
     if fresh:
@@ -221,20 +192,34 @@ def run_period_reports(
     coverage = check_history_coverage(spark, root, p).collect()
     if coverage:
         raise PreflightError(f"December closers lack base rows for {p}: {[tuple(r) for r in coverage]}")
-    reports = R.period_reports(stored_period_tables(spark, root, tables_dir, p), only)
-    statuses = []
-    for name, df in reports.items():
-        rows = df.count()
-        ok = rows > 0 and tuple(df.columns) == REPORT_CONTRACTS[name][2]
-        statuses.append((name, rows, "ok" if ok else "failed"))
+    editions = Editions(spark, f"{out_dir.rstrip('/')}/editions")
+    return _publish_reports(spark, root, tables_dir, out_dir, p, editions, editions.new(), only)
+
+
+def _publish_reports(
+    spark: SparkSession, root: str, tables_dir: str, out_dir: str, p: int, editions: Editions, edition: str,
+    only: str | None = None, with_tables: bool = False,
+) -> DataFrame:
+    """Store, check and publish reports as :func:`run_period_reports` does, without its preflight.
+
+    ``with_tables`` publishes the derived tables together with the reports; they must lie in the edition's folder.
+    """
+    reports = editions.write(p, edition, R.period_reports(stored_period_tables(spark, root, tables_dir, p), only))
+    counts = all_done([df.count for df in reports.values()])
+    statuses = [
+        (name, rows, "ok" if rows > 0 and tuple(df.columns) == REPORT_CONTRACTS[name][2] else "failed")
+        for (name, df), rows in zip(reports.items(), counts, strict=True)
+    ]
     n_ok = sum(1 for s in statuses if s[2] == "ok")
     outcome = "success" if n_ok == len(statuses) else ("failed" if n_ok == 0 else "partial")
-    target = f"{out_dir.rstrip('/')}/{int(p)}"
     if outcome == "success":
-        staging = f"{out_dir.rstrip('/')}/_staging_{uuid.uuid4().hex[:8]}"
-        for name, df in reports.items():
-            X.write_report_csv(R.ordered(name, df).coalesce(1), f"{staging}/{name}", name)
-        _publish(spark, staging, target)
+        staging = f"{editions.folder(p, edition)}/_csv"
+        all_done([
+            lambda name=name, df=df: X.write_report_csv(R.ordered(name, df).coalesce(1), f"{staging}/{name}", name)
+            for name, df in reports.items()
+        ])
+        editions.publish(p, edition, [*(DERIVED_TABLES if with_tables else ()), *reports])
+        folders.replace(spark, staging, f"{out_dir.rstrip('/')}/{int(p)}")
     status = spark.createDataFrame(statuses, "report string, rows bigint, status string")
     status.withColumn("outcome", F.lit(outcome)).coalesce(1).write.mode("overwrite").option("header", True).csv(
         f"{out_dir.rstrip('/')}/_outcome_{int(p)}"
@@ -242,30 +227,40 @@ def run_period_reports(
     return status
 
 
-def _publish(spark: SparkSession, staging: str, target: str) -> None:
-    """Move each staged report folder into ``target``; those of an earlier run move to a folder beside it.
+def close_quarter(spark: SparkSession, root: str, out_dir: str, p: int | None = None) -> DataFrame:
+    """Close quarter ``p`` (default: the extract's newest) end to end, from the regulator's extract to its reports.
+
+    The ledger under ``root`` must be stored partitioned by period.  The extract's rows of ``p`` become its partition
+    at once, unless it holds ``p`` already.  The seven derived tables and the thirteen reports are then written as one
+    edition under ``out_dir/editions`` and published in one step, only if every table has rows of ``p``, no December
+    closer lacks a period that rebasing needs and all reports pass.  Otherwise readers keep what was published before.
 
-    A move that fails raises an error and leaves the staged reports where they are.
+    Returns one row per dataset (the ledger, the tables, the reports) with its rows and ``ok``, ``failed`` or
+    ``skipped``.  A second run publishes a new edition of the same rows.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = src.getFileSystem(conf)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    replaced = jvm.org.apache.hadoop.fs.Path(f"{target}_replaced_{uuid.uuid4().hex[:8]}")
-
-    def move(source, destination) -> None:
-        fs.mkdirs(destination.getParent())
-        if not fs.rename(source, destination):
-            raise OSError(f"could not move {source} to {destination}")
-
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        final = jvm.org.apache.hadoop.fs.Path(dst, name)
-        if fs.exists(final):
-            move(final, jvm.org.apache.hadoop.fs.Path(replaced, name))
-        move(status.getPath(), final)
-    fs.delete(src, True)
+    t = Tables(spark, root)
+    p = _latest_extract_period(t) if p is None else int(p)
+    ledger = M.PeriodTable(spark, input_path(root, "ledger_entries"))
+    at_p = F.col("periodo") == F.lit(p)
+    if ledger.read().filter(at_p).isEmpty():
+        M.validate_extract(t.balance_extract)
+        ledger.add_period(X.clean_balance(t.balance_extract, p), p)
+    datasets = {"ledger": ledger.read().filter(at_p).count()} | dict.fromkeys(DERIVED_TABLES, 0)
+    editions = Editions(spark, f"{out_dir.rstrip('/')}/editions")
+    edition = editions.new()
+    tables_dir = editions.folder(p, edition)
+    if datasets["ledger"]:
+        build_period_tables(spark, root, tables_dir, p)
+        stored = {name: _read_stored(spark, table_path(tables_dir, name)) for name in DERIVED_TABLES}
+        counts = all_done([lambda df=df: df.filter(at_p).count() if df is not None else 0 for df in stored.values()])
+        datasets |= dict(zip(stored, counts, strict=True))
+    rows = [(name, n, "ok" if n else "failed") for name, n in datasets.items()]
+    if all(datasets.values()) and check_history_coverage(spark, root, p).isEmpty():
+        status = _publish_reports(spark, root, tables_dir, out_dir, p, editions, edition, with_tables=True)
+        rows += [tuple(r) for r in status.collect()]
+    else:
+        rows += [(name, 0, "skipped") for name in REPORT_CONTRACTS]
+    return spark.createDataFrame(rows, "dataset string, rows bigint, status string")
 
 
 def invalidate_derived(spark: SparkSession, tables_dir: str, q: int, p: int) -> DataFrame:
@@ -277,7 +272,7 @@ def invalidate_derived(spark: SparkSession, tables_dir: str, q: int, p: int) ->
     removed = []
     for name in BASE_TABLES:
         path = table_path(tables_dir, name)
-        stored = _read_stored(spark, path) if _exists(spark, path) else None
+        stored = _read_stored(spark, path) if folders.exists(spark, path) else None
         if stored is None:
             continue
         table = M.PeriodTable(spark, path, stored.schema)
@@ -288,7 +283,7 @@ def invalidate_derived(spark: SparkSession, tables_dir: str, q: int, p: int) ->
     if int(p) in needed:
         for name in CORRECTED_TABLES:
             path = table_path(tables_dir, name)
-            stored = _read_stored(spark, path) if _exists(spark, path) else None
+            stored = _read_stored(spark, path) if folders.exists(spark, path) else None
             if stored is None:
                 continue
             table = M.PeriodTable(spark, path, stored.schema)
@@ -305,7 +300,7 @@ def _built_period(spark: SparkSession, tables_dir: str) -> int | None:
     """The period that the stored corrected tables were built for; None when they are absent or empty."""
     for name in CORRECTED_TABLES:
         path = table_path(tables_dir, name)
-        stored = _read_stored(spark, path) if _exists(spark, path) else None
+        stored = _read_stored(spark, path) if folders.exists(spark, path) else None
         newest = stored.agg(F.max("periodo")).first()[0] if stored is not None else None
         if newest is not None:
             return int(newest)
@@ -341,50 +336,35 @@ def restate_period(
     return M.restate_period(store, rows, p, invalidate)
 
 
-def _reports_at(spark: SparkSession, root: str, p: int) -> dict[str, DataFrame]:
-    from balanza.plans.reports import period_tables
-
-    return R.period_reports(period_tables(Tables(spark, root), p))
-
-
-def _previous_period(t: Tables, p: int) -> int:
-    return int(t.ledger.filter(F.col("periodo") < F.lit(int(p))).agg(F.max("periodo")).first()[0])
-
-
-def _report_companies(spark: SparkSession, root: str, p: int) -> DataFrame:
-    """``(report, cod_cia)`` for every report row of ``p``, all thirteen reports stacked in one plan."""
-    return stack([
+def _report_companies(spark: SparkSession, store_dir: str, p: int) -> DataFrame:
+    """``(report, cod_cia)`` for every row of the reports published for ``p``."""
+    none = spark.createDataFrame([], "report string, cod_cia bigint")
+    return stack([none, *(
         df.select(F.lit(name).alias("report"), F.col("cod_cia").cast("bigint").alias("cod_cia"))
-        for name, df in _reports_at(spark, root, p).items()
-    ])
+        for name, df in published_reports(spark, store_dir, p).items()
+    )])
 
 
-def _report_sets(spark: SparkSession, root: str, p: int | None, q: int | None) -> DataFrame:
+def _report_sets(spark: SparkSession, store_dir: str, p: int, q: int) -> DataFrame:
     """``(report, cod_cia, in_p, in_q)``: company presence per report in both periods, one row per report and code.
 
-    Each side is reduced to distinct ``(report, cod_cia)`` pairs (a NULL code
-    marks a report row without a listed company) before the two are joined.
+    A NULL code marks report rows without a listed company.
     """
-    t = Tables(spark, root)
-    p = B.resolve_period(t, p)
-    q = _previous_period(t, p) if q is None else q
-    cur = _report_companies(spark, root, p).groupBy("report", "cod_cia").agg(F.lit(True).alias("in_p"))
-    prev = _report_companies(spark, root, q).groupBy("report", "cod_cia").agg(F.lit(True).alias("in_q"))
-    both = cur.join(prev, ["report", "cod_cia"], "full")
-    return both.select(
-        "report", "cod_cia", F.coalesce("in_p", F.lit(False)).alias("in_p"), F.coalesce("in_q", F.lit(False)).alias("in_q")
+    rows = _report_companies(spark, store_dir, p).withColumn("now", F.lit(True)).unionByName(
+        _report_companies(spark, store_dir, q).withColumn("now", F.lit(False))
     )
+    return rows.groupBy("report", "cod_cia").agg(F.bool_or("now").alias("in_p"), F.bool_or(~F.col("now")).alias("in_q"))
 
 
-def report_set_diff(spark: SparkSession, root: str, p: int | None = None, q: int | None = None) -> DataFrame:
-    """Reports with rows for ``p`` (default: latest), for ``q`` (default: the period before), or both."""
-    sets = _report_sets(spark, root, p, q)
+def report_set_diff(spark: SparkSession, store_dir: str, p: int, q: int) -> DataFrame:
+    """Published reports with rows for ``p``, for the earlier period ``q``, or both."""
+    sets = _report_sets(spark, store_dir, p, q)
     return sets.groupBy("report").agg(F.bool_or("in_p").alias("in_current"), F.bool_or("in_q").alias("in_previous"))
 
 
-def report_roster_diff(spark: SparkSession, root: str, p: int | None = None, q: int | None = None) -> DataFrame:
-    """Per report present in both periods, companies on each side and those new or missing."""
-    sets = _report_sets(spark, root, p, q)
+def report_roster_diff(spark: SparkSession, store_dir: str, p: int, q: int) -> DataFrame:
+    """Per report published for both periods, companies on each side and those new or missing."""
+    sets = _report_sets(spark, store_dir, p, q)
     listed = F.col("cod_cia").isNotNull()
     per_report = sets.groupBy("report").agg(
         F.bool_or("in_p").alias("_has_p"), F.bool_or("in_q").alias("_has_q"),
@@ -413,18 +393,27 @@ def merge_concepts(spark: SparkSession, root: str) -> DataFrame:
 def replace_table(spark: SparkSession, rows: DataFrame, root: str, name: str) -> DataFrame:
     """Replace the table ``name`` that queries read under ``root``, and return it.
 
-    The rows are written in full elsewhere first, so they may derive from the old table, and bad ones leave it as it is.
+    The rows are written in full beside it first, so they may derive from the old table, and bad ones leave it as it is.
+    The old table stays beside the new one, under a name of its own.
     """
-    staged(rows).write.mode("overwrite").parquet(input_path(root, name))
+    path, mark = input_path(root, name), uuid.uuid4().hex[:8]
+    rows.write.parquet(f"{path}_new_{mark}")
+    if folders.exists(spark, path):
+        folders.move(spark, path, f"{path}_replaced_{mark}")
+    folders.move(spark, f"{path}_new_{mark}", path)
     return read_table(spark, root, name)
 
 
 def apply_company_changes(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Replace the company table under ``target``, which may be ``root``, with the merged one; rejections go beside it."""
+    """Replace the company table under ``target``, which may be ``root``, with the merged one; rejections go beside it.
+
+    Returns what changes for companies with filings, see :func:`balanza.operators.merges.company_change_effects`.
+    """
     t = Tables(spark, root)
-    final, rejected = merges.merge_companies(t.insurers, t.insurer_changes)
+    old = staged(t.insurers)
+    final, rejected = merges.merge_companies(old, t.insurer_changes)
     staged(rejected).write.mode("overwrite").parquet(f"{target.rstrip('/')}/insurer_rejections")
-    return replace_table(spark, final, target, "insurers")
+    return merges.company_change_effects(old, replace_table(spark, final, target, "insurers"), t.ledger)
 
 
 def apply_concept_changes(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -434,55 +423,3 @@ def apply_concept_changes(spark: SparkSession, root: str, target: str) -> DataFr
     final.write.mode("overwrite").parquet(f"{target.rstrip('/')}/report_concepts")
     rejected.write.mode("overwrite").parquet(f"{target.rstrip('/')}/concept_rejections")
     return spark.read.parquet(f"{target.rstrip('/')}/report_concepts")
-
-
-# DuckDB statements of the report comparisons between the latest period and
-# the one before it.  Each report statement is restated at the previous
-# period by swapping its latest-period subquery.
-
-PREVIOUS_PERIOD_SQL = f"(SELECT max(periodo) FROM ledger_entries WHERE periodo < {B.LATEST_PERIOD_SQL})"
-
-
-def _report_statements() -> dict[str, str]:
-    from balanza.plans import reports as PR
-
-    return {
-        "cuadro_nuevo": PR.BALANCE_SUMMARY_SQL, "cuadro_principal": PR.TECHNICAL_RESULT_SQL,
-        "ganaron_perdieron": PR.PROFIT_LOSS_SQL, "apertura_por_subramo": PR.SUBLINE_SHARE_SQL,
-        "apertura_por_subramo_comparativo": PR.SUBLINE_GROWTH_SQL, "primas_cedidas_reaseguro": PR.REINSURANCE_SQL,
-        "ranking_comparativo": PR.COMPANY_GROWTH_SQL, "ranking_comparativo_por_ramo": PR.LINE_GROWTH_SQL,
-        "sueldos_y_gastos": PR.SALARIES_SQL, "detalle_inmuebles": PR.REAL_ESTATE_SQL,
-        "detalle_gastos": PR.EXPENSES_SQL, "distribucion_inversiones": PR.INVESTMENTS_SQL,
-        "indicadores_solvencia": PR.SOLVENCY_SQL,
-    }
-
-
-def _stacked_reports_sql(previous: bool) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report, CAST(cod_cia AS BIGINT) AS cod_cia "
-        f"FROM ({sql.replace(B.LATEST_PERIOD_SQL, PREVIOUS_PERIOD_SQL) if previous else sql})"
-        for name, sql in _report_statements().items()
-    )
-
-
-REPORT_SET_DIFF_SQL = f"""
-WITH cur AS ({_stacked_reports_sql(False)}), prev AS ({_stacked_reports_sql(True)}),
-names AS (SELECT report FROM cur UNION SELECT report FROM prev)
-SELECT n.report, n.report IN (SELECT report FROM cur) AS in_current, n.report IN (SELECT report FROM prev) AS in_previous
-FROM names n
-"""
-
-REPORT_ROSTER_DIFF_SQL = f"""
-WITH cur AS ({_stacked_reports_sql(False)}), prev AS ({_stacked_reports_sql(True)}),
-c AS (SELECT DISTINCT report, cod_cia FROM cur WHERE cod_cia IS NOT NULL),
-p AS (SELECT DISTINCT report, cod_cia FROM prev WHERE cod_cia IS NOT NULL),
-both_reports AS (SELECT DISTINCT report FROM cur INTERSECT SELECT DISTINCT report FROM prev)
-SELECT b.report,
-  (SELECT count(*) FROM c WHERE c.report = b.report) AS companies_current,
-  (SELECT count(*) FROM p WHERE p.report = b.report) AS companies_previous,
-  (SELECT count(*) FROM c WHERE c.report = b.report
-     AND NOT EXISTS (SELECT 1 FROM p WHERE p.report = c.report AND p.cod_cia = c.cod_cia)) AS new_companies,
-  (SELECT count(*) FROM p WHERE p.report = b.report
-     AND NOT EXISTS (SELECT 1 FROM c WHERE c.report = p.report AND c.cod_cia = p.cod_cia)) AS missing_companies
-FROM both_reports b
-"""

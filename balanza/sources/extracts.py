@@ -37,9 +37,10 @@ def clean_balance(raw: DataFrame, p: int | None = None) -> DataFrame:
     return rows.filter(F.col("importe") != 0)
 
 
-def clean_supplement(raw: DataFrame, p: int) -> DataFrame:
-    """Supplement rows of period ``p``: keys normalised, amounts rounded half to even, then zeros dropped."""
-    rows = raw.filter(F.col("periodo").cast("int") == F.lit(int(p))).select(
+def clean_supplement(raw: DataFrame, p: int | None = None) -> DataFrame:
+    """Supplement rows, of period ``p`` if given: keys normalised, amounts rounded half to even, then zeros dropped."""
+    own = raw if p is None else raw.filter(F.col("periodo").cast("int") == F.lit(int(p)))
+    rows = own.select(
         pad_company("cod_cia").alias("cod_cia"),
         F.col("periodo").cast("int").alias("periodo"),
         F.col("cod_cuenta").cast("string").alias("cod_cuenta"),

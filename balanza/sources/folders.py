@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     files.mkdirs(new.getParent())
     if not files.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
+
+
+def replace(spark: SparkSession, staging: str, target: str) -> None:
+    """Move each dataset in ``staging`` into ``target``; those that it replaces move to a folder beside ``target``.
+
+    A move that fails raises an error and leaves the staged datasets where they are.
+    """
+    replaced = f"{target}_replaced_{uuid4().hex[:8]}"
+    for name in names(spark, staging):
+        if exists(spark, f"{target}/{name}"):
+            move(spark, f"{target}/{name}", f"{replaced}/{name}")
+        move(spark, f"{staging}/{name}", f"{target}/{name}")

@@ -24,7 +24,7 @@ def test_extract_and_supplement_files_reach_the_ledger(spark, workdir):
 
 
 def test_lines_and_merged_companies_are_what_queries_read(spark, sf01, workdir):
-    for name in ("insurers", "insurer_changes"):
+    for name in ("insurers", "insurer_changes", "ledger_entries"):
         read_table(spark, sf01, name).write.parquet(table_path(workdir, name))
     main(["merge-companies", "--tables", workdir])
     assert sorted(map(str, ledger.load_companies(spark, workdir).collect())) == sorted(map(str, jobs.merge_companies(spark, sf01).collect()))

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from balanza.plans import base, history, jobs, ledger, reports, totals
+from balanza.plans import base, history, ledger, reports, reviews, totals
 from helpers import assert_same_rows, duckdb_over
 
 CASES = {
@@ -49,6 +49,10 @@ CASES = {
     "history_by_line": (history.history_by_line, history.HISTORY_BY_LINE_SQL),
     "history_by_company": (history.history_by_company, history.HISTORY_BY_COMPANY_SQL),
     "company_quarterly_premiums": (history.company_quarterly_premiums, history.COMPANY_QUARTERLY_PREMIUMS_SQL),
+    "real_premium_growth": (history.real_premium_growth, history.REAL_PREMIUM_GROWTH_SQL),
+    "line_share_shift": (history.line_share_shift, history.LINE_SHARE_SHIFT_SQL),
+    "restatement_impact": (reviews.restatement_impact, reviews.RESTATEMENT_IMPACT_SQL),
+    "check_master_data": (reviews.check_master_data, reviews.CHECK_MASTER_DATA_SQL),
     "check_history_coverage": (history.check_history_coverage, history.CHECK_HISTORY_COVERAGE_SQL),
     "report_balance_summary": (reports.report_balance_summary, reports.BALANCE_SUMMARY_SQL),
     "report_technical_result": (reports.report_technical_result, reports.TECHNICAL_RESULT_SQL),
@@ -72,9 +76,6 @@ CASES = {
     "totals_reinsurance": (totals.totals_reinsurance, totals.TOTALS_REINSURANCE_SQL),
     "totals_growth_by_type": (totals.totals_growth_by_type, totals.TOTALS_GROWTH_BY_TYPE_SQL),
     "winners_and_losers": (totals.winners_and_losers, totals.WINNERS_AND_LOSERS_SQL),
-    "report_set_diff": (jobs.report_set_diff, jobs.REPORT_SET_DIFF_SQL),
-    "report_roster_diff": (jobs.report_roster_diff, jobs.REPORT_ROSTER_DIFF_SQL),
-    "check_report_contracts": (jobs.check_report_contracts, jobs.CHECK_REPORT_CONTRACTS_SQL),
     "share_within_type": (totals.share_within_type, totals.SHARE_WITHIN_TYPE_SQL),
     "salary_ratios": (totals.salary_ratios, totals.SALARY_RATIOS_SQL),
     "totals_real_estate": (totals.totals_real_estate, totals.TOTALS_REAL_ESTATE_SQL),
