@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balanza.sources.staging import staged
+from balanza.sources.staging import discard, staged
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -28,6 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = staged(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        last, edges = edges, staged(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        discard(last)
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

@@ -73,7 +73,7 @@ class PeriodTable:
         own.write.partitionBy("periodo").parquet(staging)
         if folders.exists(self.spark, f"{staging}/periodo={int(p)}"):
             folders.move(self.spark, f"{staging}/periodo={int(p)}", f"{self.path}/periodo={int(p)}")
-        remove_own_folder(self.spark, staging)
+        folders.remove(self.spark, staging)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``."""
@@ -109,13 +109,6 @@ class PeriodTable:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling job created itself in this run."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 def stored_periods(ledger: DataFrame) -> DataFrame:
     return ledger.select("periodo").distinct()
 
@@ -267,7 +260,7 @@ def restate_period(
         raise RestatementError(
             f"period {p} holds {tuple(after)} rows/companies after the rewrite, expected {tuple(staged)}; the new rows are in {staging.path}"
         )
-    remove_own_folder(store.spark, staging.path)
+    folders.remove(store.spark, staging.path)
     return store.spark.createDataFrame(
         [(int(p), before["rows"], before["companies"], after["rows"], after["companies"])],
         "periodo int, old_rows bigint, old_companies bigint, new_rows bigint, new_companies bigint",

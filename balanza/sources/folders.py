@@ -45,3 +45,9 @@ def replace(spark: SparkSession, staging: str, target: str) -> None:
         if exists(spark, f"{target}/{name}"):
             move(spark, f"{target}/{name}", f"{replaced}/{name}")
         move(spark, f"{staging}/{name}", f"{target}/{name}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    files, folder = _open(spark, path)
+    files.delete(folder, True)

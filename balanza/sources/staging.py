@@ -7,9 +7,15 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balanza.sources.folders import remove
+
+# Where the staged tables of this process are.
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``; a new temporary folder where it is unset and Spark runs in one process."""
@@ -31,4 +37,13 @@ def staged(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``frame`` once and return it as read back from the shared folder."""
     path = new_path(frame.sparkSession)
     frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _PATHS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete staged tables that no later result reads; loops call this so that rounds don't fill the disk."""
+    for table in tables:
+        if path := _PATHS.pop(table, None):
+            remove(table.sparkSession, path)
