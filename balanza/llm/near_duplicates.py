@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from balanza.llm.text import BASE, mix, shingle_hashes, text_slices, word_hashes, words
 from balanza.operators.linking import connected_components
-from balanza.sources.staging import staged
+from balanza.sources.staging import discard, staged
+from balanza.sources.tables import bounded_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -27,6 +28,7 @@ BANDS, BAND_ROWS = 24, 4
 REGISTERS = BANDS * BAND_ROWS
 STRIDES = np.array([x for x in range(1, REGISTERS) if np.gcd(x, REGISTERS) == 1])
 LATE = np.uint64((1 << 64) - 1)
+ASKED = 1_000_000  # keys of texts that may be broadcast to find their shingles
 PARITY_BITS = 512
 PARITIES = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
 
@@ -83,16 +85,7 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(band.ravel().view(np.int64)), pa.array(np.repeat(owners, BANDS))], ["band", "key"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last, data, offsets in text_slices(batch.column("text")):
-            rows, hashes, _ = weighted_shingles(data, offsets)
-            ends = np.searchsorted(rows, np.arange(last - first + 1)).astype(np.int32)
-            sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("key").slice(first, last - first), sets], ["key", "shingles"])
-
-
-def _parity_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column("text")):
             rows, hashes, _ = weighted_shingles(data, offsets)
@@ -100,34 +93,37 @@ def _parity_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = rows * PARITY_BITS + (mix(hashes) % np.uint64(PARITY_BITS)).astype(np.int64)
             odd = np.bincount(place, minlength=n_rows * PARITY_BITS).astype(np.uint8) & 1
             bits = np.packbits(odd).view(np.int64).reshape(n_rows, len(PARITIES))
-            sizes = np.bincount(rows, minlength=n_rows).astype(np.int64)
+            ends = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+            sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").slice(first, n_rows), pa.array(sizes), *(pa.array(np.ascontiguousarray(x)) for x in bits.T)], ["key", "size", *PARITIES]
+                [*(batch.column(x).slice(first, n_rows) for x in ("key", "copy")), pa.array(np.diff(ends).astype(np.int64)), *(pa.array(np.ascontiguousarray(x)) for x in bits.T), sets],
+                ["key", "copy", "size", *PARITIES, "shingles"],
             )
 
 
 def _may_be_similar(similarity: float) -> Column:
-    """Whether a text and its leader can be similar at all; never false for those that are.
+    """Whether texts ``a`` and ``b`` can be similar at all; never false for those that are.
 
     Each bit is the parity of the shingles that hash to it.  A shingle that only one of two texts has changes one bit,
     so the texts differ in at least as many shingles as bits.
     """
-    differing = sum((F.bit_count(F.col(x).bitwiseXOR(F.col(f"leader_{x}"))) for x in PARITIES), F.lit(0))
-    apart = F.greatest(differing, F.abs(F.col("size") - F.col("leader_size")))
-    return apart * (1 + similarity) <= (F.col("size") + F.col("leader_size")) * (1 - similarity) + 1e-6
+    differing = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in PARITIES), F.lit(0))
+    apart = F.greatest(differing, F.abs(F.col("a.size") - F.col("b.size")))
+    return apart * (1 + similarity) <= (F.col("a.size") + F.col("b.size")) * (1 - similarity) + 1e-6
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of the ``pairs`` whose sets of shingles are similar enough."""
-    asked = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-    one = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    sets = staged(texts.join(asked, "key").withColumn("copy", one).where("copy = 1").select("key", "text").mapInArrow(_shingle_sets, "key long, shingles array<int>"))
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of the ``pairs`` whose sets of shingles are similar enough.  ``copy_a`` and ``copy_b`` name one row of equal texts."""
+    asked = staged(pairs.select(F.col("a").alias("key"), F.col("copy_a").alias("copy")).union(pairs.select("b", "copy_b")).distinct())
+    found = staged(sets.join(bounded_broadcast(asked, ASKED), ["key", "copy"]).select("key", "shingles"))
     both = (
-        pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
+        pairs.join(found.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(found.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
         .withColumn("common", F.size(F.array_intersect("x", "y")))
     )
-    return both.where(F.col("common") >= similarity * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+    new = staged(both.where(F.col("common") >= similarity * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b", "root_a", "root_b").distinct())
+    discard(asked, found)
+    return new
 
 
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
@@ -136,32 +132,38 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
     In each bucket every text is compared with a few leaders, which then leave the bucket: one in the first round, and
     up to four times as many in each later one.  A bucket is done once all that is left of it is joined, so no text
     stays apart from one that it shares a bucket with without having been compared with it.  Parities of the shingles
-    rule out most pairs that aren't similar before their shingles are fetched.
+    rule out most pairs that aren't similar before their shingles are fetched.  The texts themselves are never shuffled.
     """
     spark = texts.sparkSession
-    left = staged(texts.mapInArrow(_band_rows, "band long, key long").distinct())
-    parities = staged(texts.mapInArrow(_parity_rows, ", ".join(f"{x} long" for x in ["key", "size", *PARITIES])).dropDuplicates(["key"]))
-    known = ["key", "root", "size", *PARITIES]
-    links, roots, turn = spark.createDataFrame([], "a long, b long"), None, 0
+    parities = ", ".join(f"{x} long" for x in PARITIES)
+    sets = staged(texts.mapInArrow(_set_rows, f"key long, copy long, size long, {parities}, shingles array<int>"))
+    traits = staged(sets.drop("shingles").dropDuplicates(["key"]))
+    left = staged(texts.select("key", "text").mapInArrow(_band_rows, "band long, key long").distinct().withColumn("root", F.col("key")))
+    links, turn = spark.createDataFrame([], "a long, b long"), 0
     while True:
-        rows = left.withColumn("root", F.col("key"))
-        if roots is not None:
-            rows = left.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-        apart = rows.groupBy("band").agg((F.min("root") != F.max("root")).alias("apart")).where("apart").select("band")
-        rows = staged(rows.join(apart, "band").join(parities, "key"))
+        apart = left.groupBy("band").agg((F.min("root") != F.max("root")).alias("apart")).where("apart").select("band")
+        rows = staged(left.join(apart, "band"))
+        discard(left)
         if rows.isEmpty():
+            discard(rows, sets, traits)
             return links
         drawn = F.xxhash64(F.lit(turn), "key")
-        part = F.pmod(drawn, F.lit(4**turn)).alias("part")
-        first = rows.groupBy("band", part).agg(F.min(F.struct(drawn.alias("order"), *known)).alias("first"))
-        leaders = staged(first.select("band", *(F.col(f"first.{x}").alias(f"leader_{x}") for x in known)))
-        met = rows.join(leaders, "band").where("root != leader_root").where(_may_be_similar(similarity))
-        pairs = staged(met.select(F.greatest("key", "leader_key").alias("a"), F.least("key", "leader_key").alias("b")).distinct())
-        new = staged(_similar(pairs, texts, similarity))
+        first = rows.groupBy("band", F.pmod(drawn, F.lit(4**turn)).alias("part")).agg(F.min(F.struct(drawn.alias("order"), "key", "root")).alias("first"))
+        leaders = staged(first.select("band", F.col("first.key").alias("leader"), F.col("first.root").alias("leader_root")))
+        met = rows.join(leaders, "band").where("root != leader_root").select("key", "root", "leader", "leader_root").distinct()
+        pairs = staged(
+            met.join(traits.alias("a"), F.col("a.key") == met["key"]).join(traits.alias("b"), F.col("b.key") == F.col("leader"))
+            .where(_may_be_similar(similarity))
+            .select(F.col("a.key").alias("a"), F.col("leader").alias("b"), F.col("root").alias("root_a"), F.col("leader_root").alias("root_b"), F.col("a.copy").alias("copy_a"), F.col("b.copy").alias("copy_b"))
+        )
+        new = _similar(pairs, sets, similarity)
+        left = rows.join(leaders.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
         if not new.isEmpty():
-            links = links.unionByName(new)
-            roots = staged(connected_components(links))
-        left = rows.select("band", "key").join(leaders.select("band", F.col("leader_key").alias("key")), ["band", "key"], "left_anti")
+            links = links.unionByName(new.select("a", "b"))
+            joined = connected_components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+            left = left.join(joined.select(F.col("node").alias("root"), F.col("root").alias("joined")), "root", "left").select("band", "key", F.coalesce("joined", "root").alias("root"))
+        left = staged(left)
+        discard(rows, leaders, pairs)
         turn += 1
 
 
@@ -172,7 +174,7 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     fewer words are one shingle.  NULL is an empty text; texts without words are copies only of equal ones.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(F.xxhash64("text").alias("key"), "doc_id", "text")
-    roots = connected_components(_links(texts.select("key", "text"), similarity))
+    roots = connected_components(_links(texts.select("key", F.xxhash64("doc_id").alias("copy"), "text"), similarity))
     members = texts.select("doc_id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return members.join(least, "root").select("doc_id", "key", "class_id")
