@@ -29,6 +29,7 @@ REGISTERS = BANDS * BAND_ROWS
 STRIDES = np.array([x for x in range(1, REGISTERS) if np.gcd(x, REGISTERS) == 1])
 LATE = np.uint64((1 << 64) - 1)
 ASKED = 1_000_000  # keys of texts that may be broadcast to find their shingles
+CROWD = 32
 PARITY_BITS = 512
 PARITIES = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
 
@@ -126,13 +127,40 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return new
 
 
+def _split_crowds(rows: DataFrame, traits: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The same rows with smaller buckets in place of crowded ones, such as those of texts that share a common passage.
+
+    Texts of crowded buckets go to one bucket for each of their rarest shingles instead.  A text needs only so many of
+    them that all others are fewer than two similar texts must share, so similar texts still meet.
+    """
+    crowded = rows.groupBy("band").count().where(F.col("count") > CROWD).select("band")
+    members = staged(rows.join(crowded, "band").select("key", "root").distinct())
+    if members.isEmpty():
+        return rows
+    asked = staged(members.join(traits.select("key", "copy"), "key").select("key", "copy"))
+    own = sets.join(bounded_broadcast(asked, ASKED), ["key", "copy"]).dropDuplicates(["key"])
+    shingles = staged(own.select("key", "size", F.explode("shingles").alias("shingle")))
+    shared = shingles.groupBy("shingle").count().where("count > 1")
+    # Shingles of one text only are its rarest; they meet nobody, so only their number counts.
+    met = shingles.join(shared, "shingle")
+    alone = F.col("size") - F.count("*").over(Window.partitionBy("key"))
+    place = alone + F.row_number().over(Window.partitionBy("key").orderBy("count", "shingle"))
+    needed = F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1
+    rarest = met.select("key", "shingle", (place <= needed).alias("needed")).where("needed")
+    smaller = rarest.select(F.xxhash64("shingle").alias("band"), "key").join(members, "key").select("band", "key", "root")
+    out = staged(rows.join(crowded, "band", "left_anti").select("band", "key", "root").unionByName(smaller).distinct())
+    discard(members, asked, shingles)
+    return out
+
+
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
     """Links between different texts that join all near duplicates, without all pairs of a group.
 
     In each bucket every text is compared with a few leaders, which then leave the bucket: one in the first round, and
     up to four times as many in each later one.  A bucket is done once all that is left of it is joined, so no text
     stays apart from one that it shares a bucket with without having been compared with it.  Parities of the shingles
-    rule out most pairs that aren't similar before their shingles are fetched.  The texts themselves are never shuffled.
+    rule out most pairs that aren't similar before their shingles are fetched.  Buckets that are still crowded after the
+    first round are split, see ``_split_crowds``.  The texts themselves are never shuffled.
     """
     spark = texts.sparkSession
     parities = ", ".join(f"{x} long" for x in PARITIES)
@@ -141,6 +169,8 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
     left = staged(texts.select("key", "text").mapInArrow(_band_rows, "band long, key long").distinct().withColumn("root", F.col("key")))
     links, turn = spark.createDataFrame([], "a long, b long"), 0
     while True:
+        if turn == 1:
+            left = _split_crowds(left, traits, sets, similarity)
         apart = left.groupBy("band").agg((F.min("root") != F.max("root")).alias("apart")).where("apart").select("band")
         rows = staged(left.join(apart, "band"))
         discard(left)

@@ -173,6 +173,18 @@ def test_no_link_of_a_crowded_bucket_is_missed(spark, monkeypatch):
     assert results(got) == sorted(((i, i % 30) for i in range(60)), key=str)
 
 
+def test_texts_around_a_common_passage_meet_their_copies_only(spark, monkeypatch):
+    counted = []
+    similar = near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *rest: counted.append(pairs.count()) or similar(pairs, *rest))
+    passage = " ".join(f"common{i}" for i in range(100))
+    texts = [f"{passage} " + " ".join(f"w{i}x{j}" for j in range(40)) for i in range(150)]
+    rows = [(i, x) for i, x in enumerate(texts)] + [(i + 150, x + " new end") for i, x in enumerate(texts)]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "class_id")
+    assert results(got) == sorted(((i, i % 150) for i in range(300)), key=str)
+    assert sum(counted) < 3000  # of 44,850 pairs
+
+
 def test_texts_that_repeat_a_line_more_often_are_still_found(spark):
     rows = [(i + 10 * (n > 2), " ".join(f"w{i}x{j}" for j in range(100)) + f" r{i}a r{i}b r{i}c r{i}d r{i}e r{i}f" * n) for i in range(10) for n in (2, 500)]
     got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "class_id")
