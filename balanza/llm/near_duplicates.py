@@ -131,12 +131,13 @@ def _split_crowds(rows: DataFrame, traits: DataFrame, sets: DataFrame, similarit
     """The same rows with smaller buckets in place of crowded ones, such as those of texts that share a common passage.
 
     Texts of crowded buckets go to one bucket for each of their rarest shingles instead.  A text needs only so many of
-    them that all others are fewer than two similar texts must share, so similar texts still meet.
+    them that all others are fewer than two similar texts must share, so similar texts still meet.  The smaller of two
+    similar texts shares more of its shingles, so it has the first shared one among fewer: only there must it lead.
     """
     crowded = rows.groupBy("band").count().where(F.col("count") > CROWD).select("band")
     members = staged(rows.join(crowded, "band").select("key", "root").distinct())
     if members.isEmpty():
-        return rows
+        return rows.withColumn("leads", F.lit(True))
     asked = staged(members.join(traits.select("key", "copy"), "key").select("key", "copy"))
     own = sets.join(bounded_broadcast(asked, ASKED), ["key", "copy"]).dropDuplicates(["key"])
     shingles = staged(own.select("key", "size", F.explode("shingles").alias("shingle")))
@@ -145,10 +146,15 @@ def _split_crowds(rows: DataFrame, traits: DataFrame, sets: DataFrame, similarit
     met = shingles.join(shared, "shingle")
     alone = F.col("size") - F.count("*").over(Window.partitionBy("key"))
     place = alone + F.row_number().over(Window.partitionBy("key").orderBy("count", "shingle"))
-    needed = F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1
-    rarest = met.select("key", "shingle", (place <= needed).alias("needed")).where("needed")
-    smaller = rarest.select(F.xxhash64("shingle").alias("band"), "key").join(members, "key").select("band", "key", "root")
-    out = staged(rows.join(crowded, "band", "left_anti").select("band", "key", "root").unionByName(smaller).distinct())
+
+    def first_shared(share: float) -> Column:
+        return F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1
+
+    rarest = met.withColumn("place", place).where(F.col("place") <= first_shared(similarity))
+    leads = F.col("place") <= first_shared(2 * similarity / (1 + similarity))
+    smaller = rarest.select(F.xxhash64("shingle").alias("band"), "key", leads.alias("leads")).join(members, "key").select("band", "key", "root", "leads")
+    others = rows.join(crowded, "band", "left_anti").select("band", "key", "root", F.lit(True).alias("leads"))
+    out = staged(others.unionByName(smaller).distinct())
     discard(members, asked, shingles)
     return out
 
@@ -156,8 +162,8 @@ def _split_crowds(rows: DataFrame, traits: DataFrame, sets: DataFrame, similarit
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
     """Links between different texts that join all near duplicates, without all pairs of a group.
 
-    In each bucket every text is compared with a few leaders, which then leave the bucket: one in the first round, and
-    up to four times as many in each later one.  A bucket is done once all that is left of it is joined, so no text
+    In each bucket every text is compared with a few leaders, which then leave the bucket: one in the first two rounds,
+    and up to four times as many in each later one.  A bucket is done once all that is left of it is joined, so no text
     stays apart from one that it shares a bucket with without having been compared with it.  Parities of the shingles
     rule out most pairs that aren't similar before their shingles are fetched.  Buckets that are still crowded after the
     first round are split, see ``_split_crowds``.  The texts themselves are never shuffled.
@@ -166,19 +172,21 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
     parities = ", ".join(f"{x} long" for x in PARITIES)
     sets = staged(texts.mapInArrow(_set_rows, f"key long, copy long, size long, {parities}, shingles array<int>"))
     traits = staged(sets.drop("shingles").dropDuplicates(["key"]))
-    left = staged(texts.select("key", "text").mapInArrow(_band_rows, "band long, key long").distinct().withColumn("root", F.col("key")))
+    bands = texts.select("key", "text").mapInArrow(_band_rows, "band long, key long").distinct()
+    left = staged(bands.select("band", "key", F.col("key").alias("root"), F.lit(True).alias("leads")))
     links, turn = spark.createDataFrame([], "a long, b long"), 0
     while True:
         if turn == 1:
-            left = _split_crowds(left, traits, sets, similarity)
-        apart = left.groupBy("band").agg((F.min("root") != F.max("root")).alias("apart")).where("apart").select("band")
+            left = _split_crowds(left.drop("leads"), traits, sets, similarity)
+        apart = left.groupBy("band").agg((F.bool_or("leads") & (F.min("root") != F.max("root"))).alias("apart")).where("apart").select("band")
         rows = staged(left.join(apart, "band"))
         discard(left)
         if rows.isEmpty():
             discard(rows, sets, traits)
             return links
         drawn = F.xxhash64(F.lit(turn), "key")
-        first = rows.groupBy("band", F.pmod(drawn, F.lit(4**turn)).alias("part")).agg(F.min(F.struct(drawn.alias("order"), "key", "root")).alias("first"))
+        part = F.pmod(drawn, F.lit(4 ** max(0, turn - 1))).alias("part")
+        first = rows.where("leads").groupBy("band", part).agg(F.min(F.struct(drawn.alias("order"), "key", "root")).alias("first"))
         leaders = staged(first.select("band", F.col("first.key").alias("leader"), F.col("first.root").alias("leader_root")))
         met = rows.join(leaders, "band").where("root != leader_root").select("key", "root", "leader", "leader_root").distinct()
         pairs = staged(
@@ -191,7 +199,7 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
         if not new.isEmpty():
             links = links.unionByName(new.select("a", "b"))
             joined = connected_components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-            left = left.join(joined.select(F.col("node").alias("root"), F.col("root").alias("joined")), "root", "left").select("band", "key", F.coalesce("joined", "root").alias("root"))
+            left = left.join(joined.select(F.col("node").alias("root"), F.col("root").alias("joined")), "root", "left").select("band", "key", F.coalesce("joined", "root").alias("root"), "leads")
         left = staged(left)
         discard(rows, leaders, pairs)
         turn += 1
