@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balanza.llm.text import BASE, mix, shingle_hashes, text_slices, word_hashes, words
+from balanza.llm.text import BASE, HASHED_AT_ONCE, mix, shingle_hashes, text_slices, word_hashes, words
 from balanza.operators.linking import connected_components
 from balanza.sources.staging import discard, staged
 from balanza.sources.tables import bounded_broadcast
@@ -68,7 +68,7 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = np.asarray(batch.column("key"))
-        for first, last, data, offsets in text_slices(batch.column("text")):
+        for first, last, data, offsets in text_slices(batch.column("text"), HASHED_AT_ONCE):
             rows, hashes, weights = weighted_shingles(data, offsets)
             some = np.unique(rows)
             if not len(some):
@@ -88,7 +88,7 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last, data, offsets in text_slices(batch.column("text")):
+        for first, last, data, offsets in text_slices(batch.column("text"), HASHED_AT_ONCE):
             rows, hashes, _ = weighted_shingles(data, offsets)
             n_rows = last - first
             place = rows * PARITY_BITS + (mix(hashes) % np.uint64(PARITY_BITS)).astype(np.int64)

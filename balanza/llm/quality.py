@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balanza.llm.text import BASE, BYTE_CODES, mix, text_slices, word_hashes, words
+from balanza.llm.text import BASE, BYTE_CODES, HASHED_AT_ONCE, mix, text_slices, word_hashes, words
 
 BUCKETS = 1 << 18
 LABELLED, UNLABELLED = 12_000, 8_000
@@ -102,7 +102,7 @@ def _sample(documents: DataFrame, ids: DataFrame) -> tuple[Rows, Rows, np.ndarra
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column("text")):
+            for first, last, data, offsets in text_slices(batch.column("text"), HASHED_AT_ONCE):
                 own = slice(first, last)
                 views = wording(data, offsets), page(data, offsets, batch.column("source")[own], batch.column("lang")[own])
                 lists = [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(x.astype(np.int32))) for x, edges in views]
@@ -167,7 +167,7 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             document = batch.column("document")
             text, source, lang = (pc.struct_field(document, x) for x in ("text", "source", "lang"))
-            for first, last, data, offsets in text_slices(text):
+            for first, last, data, offsets in text_slices(text, HASHED_AT_ONCE):
                 own = slice(first, last)
                 scores = np.ones((3, last - first))
                 if known:
