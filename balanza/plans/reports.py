@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from balanza.operators import concepts as C
 from balanza.operators import fiscal
 from balanza.operators import reports as R
+from balanza.operators.totals import in_thousands
 from balanza.plans import base as B
 from balanza.sources.tables import Tables
 
@@ -33,6 +34,16 @@ def period_tables(t: Tables, p: int | None = None) -> R.PeriodTables:
     )
 
 
+def report_thousands(spark: SparkSession, root: str, p: int | None = None, report: str = "cuadro_principal") -> DataFrame:
+    """Any report by name, with its amounts in thousands of pesos as the workbooks print them.
+
+    Names, codes and percentages stay as in the report, and no row is dropped where its amounts become 0.
+    """
+    rows = _run(spark, root, p, report)
+    amounts = [name for name, kind in rows.dtypes if kind == "bigint" and name != "cod_cia"]
+    return in_thousands(rows, amounts)
+
+
 def _run(spark: SparkSession, root: str, p: int | None, report: str) -> DataFrame:
     return R.ordered(report, R.REPORT_BUILDERS[report](period_tables(Tables(spark, root), p)))
 
@@ -284,3 +295,8 @@ SELECT i.tipo_cia, i.nombre_corto, i.cod_cia, x.inmuebles_inversion, x.inversion
   x.deudas_con_asegurados
 FROM ({B.CONCEPTS_BY_COMPANY_SQL}) x {COMPANY_JOIN_SQL}
 """
+
+_AMOUNTS = ("primas_emitidas", "primas_devengadas", "siniestros", "gastos", "resultado")
+REPORT_THOUSANDS_SQL = f"""
+SELECT * REPLACE ({", ".join(f"CAST(round({c} / 1000.0) AS BIGINT) AS {c}" for c in _AMOUNTS)}) FROM ({TECHNICAL_RESULT_SQL})
+"""

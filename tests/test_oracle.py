@@ -66,6 +66,7 @@ CASES = {
     "report_real_estate": (reports.report_real_estate, reports.REAL_ESTATE_SQL),
     "report_expenses": (reports.report_expenses, reports.EXPENSES_SQL),
     "report_investments": (reports.report_investments, reports.INVESTMENTS_SQL),
+    "report_thousands": (reports.report_thousands, reports.REPORT_THOUSANDS_SQL),
     "report_solvency": (reports.report_solvency, reports.SOLVENCY_SQL),
     "production_ranking": (totals.production_ranking, totals.PRODUCTION_RANKING_SQL),
     "market_mix": (totals.market_mix, totals.MARKET_MIX_SQL),
