@@ -6,6 +6,8 @@ Each stage takes what the one before it kept, and is written as Parquet before t
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +16,34 @@ from balanza.llm import bpe, mixing, near_duplicates, passages, quality
 from balanza.sources.staging import staged
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+BATCH_ROWS = 1_000
+
+
+def in_short_batches(stage: Stage) -> Stage:
+    """Have Spark hand documents to Python ``BATCH_ROWS`` at a time; its usual 10,000 long texts fill an executor's memory."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_short_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that look toxic or of low quality, judged by a classifier that learns from the labels."""
     return quality.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
+@in_short_batches
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
     return near_duplicates.keep_one_of_each(docs)
 
 
+@in_short_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document also has."""
     left = passages.remove_repeated_passages(docs).select("document.*", "text")
@@ -35,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_documents(docs)
 
 
+@in_short_batches
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with the digest of the bytes that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
