@@ -34,10 +34,11 @@ CONTEXT_WORDS = 3
 END = np.uint64(0x5851F42D4C957F2D)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-# Parts grow in number with the corpus and not in size, so these bits tell their states and next words apart.
-STATE_BITS, WORD_BITS = 32, 14
-# A next word is also named by its probability at the root, in steps of 1 / LEVELS of its natural logarithm.
-LEVEL_BITS, LEVELS = 10, 32
+# Parts grow in number with the corpus and not in size, so half of an event's 64 bits tells the states of a part apart.
+# The other half tells apart the words that follow a state, which can be most of the vocabulary.
+STATE_BITS = WORD_BITS = 32
+# The root's probability of a next word travels in steps of 1 / LEVELS of its natural logarithm.
+LEVELS = 32
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +65,17 @@ def contexts(symbols: np.ndarray, edges: np.ndarray, common: np.ndarray) -> tupl
     return states, plain
 
 
-def _events(states: np.ndarray, symbols: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """State, root probability and hash of the next word in one number."""
-    level = np.minimum(np.rint(-np.log(base) * LEVELS), (1 << LEVEL_BITS) - 1).astype(np.uint64)
-    word = (level << np.uint64(WORD_BITS)) | (symbols >> np.uint64(64 - WORD_BITS))
-    return ((states >> np.uint64(64 - STATE_BITS)) << np.uint64(LEVEL_BITS + WORD_BITS)) | word
+def _events(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """State and next word in one number."""
+    return ((states >> np.uint64(64 - STATE_BITS)) << np.uint64(WORD_BITS)) | (symbols >> np.uint64(64 - WORD_BITS))
+
+
+def _seen_again(counts: np.ndarray) -> np.ndarray:
+    """Which contexts can stand twice in training: those whose words all do."""
+    again = np.ones((CONTEXT_WORDS, len(counts)), bool)
+    for size in range(1, CONTEXT_WORDS + 1):
+        again[size - 1 :, size:] &= counts[:-size] > 1
+    return again
 
 
 def pack(ascending: np.ndarray) -> bytes:
@@ -155,14 +162,15 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     rows = judged.select("state", "total", "kinds", diverges.cast("long")).orderBy("state").collect() if len(common) else []
     usual = np.array([tuple(x) for x in rows], np.int64).reshape(-1, 4)
 
-    def requests(block, names: np.ndarray, owners: np.ndarray, learnt: np.ndarray) -> pa.Table:
+    def requests(block, names: np.ndarray, owners: np.ndarray, learnt: np.ndarray, levels: np.ndarray) -> pa.Table:
         """Distinct names with their counts in training, dealt to parts by their owners; those of held-out documents only ask."""
         names, first, place = np.unique(names, return_index=True, return_inverse=True)
-        seen = np.bincount(place, learnt, len(names))
+        seen, levels = np.bincount(place, learnt, len(names)), levels[first]
         order, parts, cuts = _dealt(names, (mix(owners[first]) % np.uint64(blocks)).astype(np.int64))
         return pa.table({
             "part": pa.array(parts, pa.int64()), "block": np.full(len(cuts), block.as_py()),
             "events": pa.array([pack(names[order[a:b]]) for a, b in cuts], pa.binary()), "counts": pa.array([pack_counts(seen[order[a:b]]) for a, b in cuts], pa.binary()),
+            "levels": pa.array([pack_counts(levels[order[a:b]]) for a, b in cuts], pa.binary()),
         })
 
     def learnt_tokens(rows: pa.RecordBatch, edges: np.ndarray) -> np.ndarray:
@@ -170,7 +178,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
 
     def block_words(key: tuple, table: pa.Table) -> pa.Table:
         symbols, learnt = (np.concatenate(x) for x in zip(*((symbols, learnt_tokens(rows, edges)) for rows, symbols, edges in _group_tokens(table)), strict=True))
-        return requests(key[0], symbols, symbols, learnt)
+        return requests(key[0], symbols, symbols, learnt, np.zeros(len(symbols)))
 
     def root(names: np.ndarray, counted: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count of each token in training and its probability by single words."""
@@ -182,9 +190,11 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         known, values = _answers(found, np.int64, 1), []
         for rows, symbols, edges in _group_tokens(table):
             states, plain = contexts(symbols, edges, common)
-            some = states > 0
-            event = _events(states, symbols, root(*known, symbols)[1])[some]
-            values.append((event, np.where(plain[some], event, states[some]), np.broadcast_to(learnt_tokens(rows, edges), some.shape)[some]))
+            count, base = root(*known, symbols)
+            some = (states > 0) & _seen_again(count)
+            event, level = _events(states, symbols)[some], np.rint(-np.log(base) * LEVELS)
+            learnt = learnt_tokens(rows, edges)
+            values.append((event, np.where(plain[some], event, states[some]), *(np.broadcast_to(x, some.shape)[some] for x in (learnt, level))))
         return requests(key[0], *(np.concatenate(x) for x in zip(*values, strict=True)))
 
     def summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
@@ -204,8 +214,9 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     def judge_states(table: pa.Table) -> pa.Table:
         """Count the words that follow each state, keep the states that diverge, and answer the blocks that asked."""
         distinct, seen, place, cuts = summed(table)
-        state, of = np.unique(distinct >> np.uint64(LEVEL_BITS + WORD_BITS), return_inverse=True)
-        level = (distinct >> np.uint64(WORD_BITS)) & np.uint64((1 << LEVEL_BITS) - 1)
+        state, of = np.unique(distinct >> np.uint64(WORD_BITS), return_inverse=True)
+        level = np.zeros(len(distinct))
+        level[place] = np.concatenate([unpack_counts(x) for x in table.column("levels").to_pylist()])
         total_of, kinds = np.bincount(of, seen), np.bincount(of, seen > 0)
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = np.bincount(of, seen * (np.log(np.maximum(seen, 1)) + level / LEVELS))
@@ -223,7 +234,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
             "values": pa.array([values[x].tobytes() for x in items], pa.binary()),
         })
 
-    asked, answers = "part long, block long, events binary, counts binary", "block long, single boolean, events binary, values binary"
+    asked, answers = "part long, block long, events binary, counts binary, levels binary", "block long, single boolean, events binary, values binary"
     grouped = texts.groupBy("block")
     known_words = staged(grouped.applyInArrow(block_words, asked).groupBy("part").applyInArrow(count_words, answers))
     states = grouped.cogroup(known_words.groupBy("block")).applyInArrow(block_events, asked).groupBy("part").applyInArrow(judge_states, answers)
@@ -238,7 +249,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
             count, base = root(*known, symbols)
             chance = base
             for state in contexts(symbols, edges, common)[0]:
-                event = _events(state, symbols, base)
+                event = _events(state, symbols)
                 at = np.searchsorted(events, event)
                 told = (state > 0) & (events[at] == event)
                 chance = np.where(told, values[at, 0] + values[at, 1] * chance, chance)

@@ -231,6 +231,29 @@ def test_suffix_tree_keeps_contexts_with_many_next_words(spark):
     assert got["score"] - got["base_score"] > 2
 
 
+def test_words_that_never_followed_a_common_one_stay_unlikely(spark):
+    rows = [(i, " ".join(f"so w{j}" for j in range(200_000))) for i in range(3)]
+    rows += [(3, " ".join(f"y{i}" for i in range(300)))] + [(i + 4, f"so y{i}") for i in range(300)]
+    got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 3).where("held_out").collect()
+    assert len(got) == 300 and all(r["n_known"] == 3 and r["score"] < r["base_score"] for r in got)
+
+
+def test_single_word_scores(spark, corpus, rows):
+    def tokens(text):
+        return [*re.findall(WORD, re.sub("[A-Z]+", lambda m: m[0].lower(), text)), None]
+
+    held_out = {doc for doc, _ in rows if doc is not None and doc % 3 == 0}
+    counts = Counter(x for doc, text in rows if doc not in held_out for x in tokens(text))
+    total = counts.total()
+    want = [
+        (doc, doc in held_out, len(tokens(text)), sum(counts[x] > 0 for x in tokens(text)), total,
+         round(sum(np.log10((counts[x] + 1) / (total + len(counts) + 1)) for x in tokens(text)), 4))
+        for doc, text in rows
+    ]
+    got = suffix_tree.score_texts(corpus, F.col("doc_id") % 3 == 0)
+    assert results(got.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", F.round("base_score", 4))) == sorted(want, key=str)
+
+
 def test_held_out_texts_leave_training_scores_alone(spark):
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(50)]
     alone, asked = (spark.createDataFrame(x, "doc_id long, text string") for x in (rows, rows + [(i + 100, x) for i, x in rows]))
