@@ -142,6 +142,18 @@ def corrected_premiums(
     )
 
 
+def premiums_without_history(
+    rows: DataFrame, keys: Sequence[str], p: int, value: str = "primas_emitidas", closers: Sequence[str] = DECEMBER_CLOSERS
+) -> DataFrame:
+    """Amounts at ``p`` of the December closers' keys that strict rebasing drops because a source period lacks them."""
+    sources = [s for s, _, _ in rebase_terms(p)]
+    own = rows.filter(F.col("periodo").isin(sources) & F.col("cod_cia").isin(list(closers)))
+    sums = own.groupBy(*keys).agg(
+        F.sum(F.when(F.col("periodo") == p, F.col(value))).alias(value), F.size(F.collect_set("periodo")).alias("_seen")
+    )
+    return sums.filter((F.col("_seen") < len(sources)) & F.col(value).isNotNull()).select(*keys, value)
+
+
 def corrected_by_period(
     rows: DataFrame,
     keys: Sequence[str],

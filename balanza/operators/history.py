@@ -131,6 +131,29 @@ def history(
     return decumulate(rebased_window(base, keys, concepts, max_period, closers), keys, concepts)
 
 
+def trailing_year(rows: DataFrame, keys: Sequence[str], flows: Sequence[str]) -> DataFrame:
+    """Restate fiscal-year-to-date ``flows`` of a July year as sums over the twelve months to each quarter.
+
+    June holds the whole year.  Any other quarter adds what the last June had beyond the same quarter a year earlier; a
+    key without a row counts as 0 there.  ``completo`` says whether the company has rows, under any key, at all of these.
+    ``rows`` has one row per company, ``keys`` and quarter.
+    """
+    q = period_quarter("periodo")
+    rows = rows.withColumn("_t", period_index("periodo")).withColumn("_june", F.when(q == 3, 1).when(q == 4, 2).when(q == 1, 3))
+    filed = rows.withColumn("_filed", F.collect_set("_t").over(Window.partitionBy("cod_cia")))
+    w = Window.partitionBy("cod_cia", *keys).orderBy("_t")
+
+    def earlier(flow: str, k: int) -> Column:
+        return F.coalesce(F.first(flow).over(w.rangeBetween(-k, -k)), F.lit(0))
+
+    def year(flow: str) -> Column:
+        june = F.when(F.col("_june") == 1, earlier(flow, 1)).when(F.col("_june") == 2, earlier(flow, 2)).otherwise(earlier(flow, 3))
+        return F.when(F.col("_june").isNull(), F.col(flow)).otherwise(F.col(flow) + june - earlier(flow, 4))
+
+    whole = F.array_contains("_filed", F.col("_t") - F.col("_june")) & F.array_contains("_filed", F.col("_t") - 4)
+    return filed.select("periodo", "cod_cia", *keys, *[year(c).alias(c) for c in flows], (F.col("_june").isNull() | whole).alias("completo"))
+
+
 def quarterly_share(history_rows: DataFrame) -> DataFrame:
     """Quarter-only written premiums per company and period, with the market share of each period."""
     per_company = history_rows.groupBy("periodo", "cod_cia").agg(

@@ -179,6 +179,32 @@ def line_share_shift(spark: SparkSession, root: str, max_period: int | None = No
     )
 
 
+def trailing_year_results(spark: SparkSession, root: str, max_period: int | None = None) -> DataFrame:
+    """Technical result of each company and line over the last twelve months, for every quarter of the history.
+
+    The first three quarters after the history's first June have no twelve months inside it and are left out.
+    ``completo`` is false where the company lacks a quarter that its twelve months are made of.
+    """
+    t = Tables(spark, root)
+    m = resolve_period(t, max_period)
+    lines, flows = ["ramo_denominacion", "ramo_tipo"], ["primas_devengadas", "siniestros_devengados", "gastos_devengados"]
+    concepts = ["primas_emitidas", *flows]
+    rows = H.rebased_window(_line_base(t, m, concepts, lines), ["cod_cia", *lines], concepts, m)
+    sums = rows.groupBy("periodo", "cod_cia", "ramo_denominacion").agg(*[F.sum(c).cast("bigint").alias(c) for c in flows])
+    june = H.window_bounds(m)[0]
+    years = H.trailing_year(sums, ["ramo_denominacion"], flows).filter(~F.col("periodo").isin(june + 1, june + 2, june + 99))
+    premiums, claims, costs = map(F.col, flows)
+
+    def percent(amount: Column) -> Column:
+        return F.try_divide(amount * F.lit(100.0), premiums)
+
+    result = premiums - claims - costs
+    return years.select(
+        "periodo", "cod_cia", "ramo_denominacion", "primas_devengadas", claims.alias("siniestros"), costs.alias("gastos"), result.alias("resultado"),
+        percent(claims).alias("pct_stros"), percent(costs).alias("pct_gastos"), percent(result).alias("pct_result"), "completo",
+    )
+
+
 def rebase_history_check(spark: SparkSession, root: str, max_period: int | None = None) -> DataFrame:
     """Where the history's lenient rebasing and the strict premium tables disagree, for every quarter of the history.
 
@@ -417,6 +443,26 @@ WHERE NOT EXISTS (SELECT 1 FROM ledger_entries l JOIN sub_lines s ON s.cod_subra
                   WHERE l.periodo = e.periodo AND l.cod_cia = e.cod_cia)
 """
 
+_TWELVE_MONTHS_SQL = ", ".join(f"h.{c} + CASE WHEN h.periodo % 100 = 2 THEN 0 ELSE coalesce(j.{c}, 0) - coalesce(b.{c}, 0) END AS {a}" for c, a in (
+    ("primas_devengadas", "p"), ("siniestros_devengados", "s"), ("gastos_devengados", "g")))
+
+TRAILING_YEAR_RESULTS_SQL = f"""
+WITH h AS (
+  SELECT periodo, cod_cia, ramo_denominacion, sum(primas_devengadas) AS primas_devengadas, sum(siniestros_devengados) AS siniestros_devengados,
+         sum(gastos_devengados) AS gastos_devengados, (periodo - CASE WHEN periodo % 100 = 1 THEN 100 ELSE 0 END) // 100 * 100 + 2 AS june
+  FROM ({HISTORY_BY_LINE_SQL}) GROUP BY ALL
+),
+c AS (SELECT DISTINCT cod_cia, periodo FROM h),
+y AS (
+  SELECT h.periodo, h.cod_cia, h.ramo_denominacion, {_TWELVE_MONTHS_SQL},
+         (h.cod_cia, h.june) IN (SELECT (cod_cia, periodo) FROM c) AND (h.periodo % 100 = 2 OR (h.cod_cia, h.periodo - 100) IN (SELECT (cod_cia, periodo) FROM c)) AS completo
+  FROM h LEFT JOIN h j ON j.periodo = h.june AND j.cod_cia = h.cod_cia AND j.ramo_denominacion = h.ramo_denominacion
+  LEFT JOIN h b ON b.periodo = h.periodo - 100 AND b.cod_cia = h.cod_cia AND b.ramo_denominacion = h.ramo_denominacion
+)
+SELECT periodo, cod_cia, ramo_denominacion, p, s, g, p - s - g, s * 100.0 / nullif(p, 0), g * 100.0 / nullif(p, 0), (p - s - g) * 100.0 / nullif(p, 0), completo
+FROM y, (SELECT {B.LATEST_PERIOD_SQL} // 100 AS m) WHERE periodo NOT IN ((m - 6) * 100 + 3, (m - 6) * 100 + 4, (m - 5) * 100 + 1)
+"""
+
 _INDEX_SQL = """
 SELECT periodo // 100 * 100 + periodo % 100 // 3 AS periodo, TRY_CAST(replace(indice_ipc, ',', '.') AS DOUBLE) AS i
 FROM cpi_monthly WHERE periodo % 100 IN (3, 6, 9, 12)

@@ -53,6 +53,10 @@ CASES = {
     "line_share_shift": (history.line_share_shift, history.LINE_SHARE_SHIFT_SQL),
     "restatement_impact": (reviews.restatement_impact, reviews.RESTATEMENT_IMPACT_SQL),
     "check_master_data": (reviews.check_master_data, reviews.CHECK_MASTER_DATA_SQL),
+    "trailing_year_results": (history.trailing_year_results, history.TRAILING_YEAR_RESULTS_SQL),
+    "filing_gaps": (reviews.filing_gaps, reviews.FILING_GAPS_SQL),
+    "unusual_changes": (reviews.unusual_changes, reviews.UNUSUAL_CHANGES_SQL),
+    "reconcile_premiums": (reviews.reconcile_premiums, reviews.RECONCILE_PREMIUMS_SQL),
     "check_history_coverage": (history.check_history_coverage, history.CHECK_HISTORY_COVERAGE_SQL),
     "report_balance_summary": (reports.report_balance_summary, reports.BALANCE_SUMMARY_SQL),
     "report_technical_result": (reports.report_technical_result, reports.TECHNICAL_RESULT_SQL),

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from balanza.config import DECEMBER_CLOSERS
 from balanza.operators import fiscal
 from balanza.operators import maintenance as M
+from balanza.operators.history import trailing_year
 from balanza.operators.merges import company_change_effects
 from balanza.plans import base, history, jobs, reviews
 from balanza.sources.named_tables import save_table
@@ -91,6 +93,48 @@ def test_premiums_outside_the_catalogue_are_a_disagreement(spark, tables):
     assert rows(history.rebase_history_check(spark, root)) == [("cias", 202503, "0001", None, 100, 150, -50)]
 
 
+def test_gaps_between_the_first_and_last_filing(spark, tables):
+    filed = [("0001", "1", (202401, 202404)), ("0001", None, (202401, 202402, 202404)), ("0002", "1", (202402, 202404)), ("0003", "1", (202403,))]
+    root = tables(
+        ledger_entries=[(c, p, "4.1", s, 1) for c, s, periods in filed for p in periods],
+        supplement_entries=[("1", 202402, "4.1", "1", 2.5), ("1", 202402, "4.1", "1", 2.5), ("1", 202403, "4.1", "", 7.0), ("1", 202404, "4.1", "1", 9.0), ("2", 202403, "4.1", "1", 0.4)],
+    )
+    assert rows(reviews.filing_gaps(spark, root)) == [
+        ("0001", "1", 202402, 202403, 2, 1, 2, 4), ("0001", None, 202403, 202403, 1, 1, 1, 7), ("0002", "1", 202403, 202403, 1, 1, 0, 0),
+    ]
+
+
+def test_filings_in_the_wrong_unit_stand_out(spark, tables):
+    # The whole market doubles; company 4 files a thousandth of its amount, company 5 turns a sign around.
+    now = {"0001": 20, "0002": 40, "0003": 60, "0004": -8, "0005": -200, "0006": 0, "0007": 5}
+    before = {"0001": 10, "0002": 20, "0003": 30, "0004": 4000, "0005": 100, "0006": 5}
+    root = tables(ledger_entries=[(c, p, "1.1", None, x) for p, side in ((202404, before), (202504, now)) for c, x in side.items()])
+    assert rows(reviews.unusual_changes(spark, root)) == [(202504, "0004", "inversiones", -8, 4000, 0.002, 2.0)]
+
+
+def test_causes_of_different_premiums(spark, tables):
+    closer, late = DECEMBER_CLOSERS[:2]
+    ledger = [("0001", "1", 202503, 100), ("0001", "2.070.01", 202503, 30), ("0001", "unlisted", 202503, 5), (late, "1", 202503, 70)]
+    ledger += [(closer, "1", p, x) for p, x in ((202503, 90), (202502, 60), (202403, 80), (202402, 50))] + [(closer, "2", 202503, 11)]
+    root = tables(ledger_entries=[(c, p, "4.1", s, x) for c, s, p, x in ledger])
+    by_line, company, by_subline = "ranking_comparativo_por_ramo", "ranking_comparativo", "apertura_por_subramo"
+    assert rows(reviews.reconcile_premiums(spark, root)) == sorted([
+        ("0001", "cuadro_principal", 135, 105, -30, 0, 0, 0), ("0001", by_line, 135, 100, 0, -35, 0, 0),
+        (closer, company, 101, 41, 0, 0, 0, -60), (closer, by_line, 101, 41, 0, 0, 0, -60), (closer, by_subline, 101, 30, 0, 0, -11, -60),
+        *[(late, report, 70, 0, 0, 0, -70, 0) for report in (company, by_line, by_subline)],
+    ], key=str)
+
+
+def test_results_over_twelve_months(spark):
+    values = {202402: 100, 202403: 30, 202404: 50, 202501: 80, 202502: 120, 202503: 40, 202504: 70}
+    filed = [("0001", "A", p, x) for p, x in values.items()] + [("0002", "A", 202403, 9), ("0002", "B", 202502, 5), ("0002", "B", 202503, 6)]
+    frame = spark.createDataFrame(filed, "cod_cia string, ramo string, periodo int, v bigint")
+    assert rows(trailing_year(frame, ["ramo"], ["v"]).filter("periodo > 202500")) == [
+        (202501, "0001", "A", 180, False), (202502, "0001", "A", 120, True), (202502, "0002", "B", 5, True),
+        (202503, "0001", "A", 130, True), (202503, "0002", "B", 11, True), (202504, "0001", "A", 140, True),
+    ]
+
+
 def test_strict_rebasing_of_all_periods_at_once(spark, odd):
     premiums = base.premium_rows_by_subline(Tables(spark, odd)).cache()
     for keys in (["cod_cia"], ["cod_cia", "cod_subramo"]):
