@@ -109,7 +109,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end_
             return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes() if text else b""
 
         def encode_stretches(stretches: list[str]) -> list[bytes]:
-            body = np.array(tokenizer.encode(" " + " ".join(stretches), add_special_tokens=False).ids, np.uint32)
+            body = np.array(tokenizer.encode_batch_fast([" " + " ".join(stretches)], add_special_tokens=False)[0].ids, np.uint32)
             starts = (4 * np.flatnonzero(spaced[body])).tolist()
             packed = body.tobytes()
             return [packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)], strict=True)]
@@ -118,8 +118,8 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end_
         ids: list[bytes] = []
         docs: list[int | None] = []
         for batch in batches:
-            for low in range(0, batch.num_rows, 200):
-                some = batch.slice(low, 200)
+            for low in range(0, batch.num_rows, 1000):
+                some = batch.slice(low, 1000)
                 part = some.column("part")[0].as_py()
                 new = encode_texts([x or "" for x in some.column("text").to_pylist()], state.value["memory"], encode_text, encode_stretches)
                 ids += [x + end for x in new]
