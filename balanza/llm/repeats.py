@@ -61,7 +61,7 @@ def window_runs(symbols: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
-def _as_long(x: np.ndarray) -> pa.Array:
+def as_long(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64) if x.dtype == np.uint64 else x.astype(np.int64))
 
 
@@ -75,14 +75,14 @@ def _run_rows(symbols_of: Symbols, length: int, by_document: bool):
                 owner = np.searchsorted(edges, starts, "right") - 1
                 places = starts - edges[owner]
                 key = keys[first:last][owner]
-                order = ranks[first:last][owner] if by_document else _occurrence(key, places)
+                order = ranks[first:last][owner] if by_document else occurrence(key, places)
                 columns = (grams, extents, key, order, places, counts)
-                yield pa.RecordBatch.from_arrays([_as_long(x) for x in columns], ["gram", "extent", "key", "occurrence", "start", "windows"])
+                yield pa.RecordBatch.from_arrays([as_long(x) for x in columns], ["gram", "extent", "key", "occurrence", "start", "windows"])
 
     return rows
 
 
-def _occurrence(key: np.ndarray, places: np.ndarray) -> np.ndarray:
+def occurrence(key: np.ndarray, places: np.ndarray) -> np.ndarray:
     return mix(key.view(np.uint64) + places.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
@@ -108,8 +108,8 @@ def _window_rows(symbols_of: Symbols, length: int, by_document: bool):
                     one, two = _two_hashes(symbols, starts, length)
                     places = starts - edges[rows_of]
                     key = keys[first:last][rows_of]
-                    order = ranks[first:last][rows_of] if by_document else _occurrence(key, places)
-                    yield pa.RecordBatch.from_arrays([_as_long(x) for x in (one, two, key, order, places)], ["one", "two", "key", "occurrence", "start"])
+                    order = ranks[first:last][rows_of] if by_document else occurrence(key, places)
+                    yield pa.RecordBatch.from_arrays([as_long(x) for x in (one, two, key, order, places)], ["one", "two", "key", "occurrence", "start"])
 
     return rows
 
@@ -130,36 +130,54 @@ def _two_hashes(symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
     return one, two
 
 
-def repeated_spans(texts: DataFrame, symbols_of: Symbols, length: int, by_document: bool) -> DataFrame:
-    """Per row key, the spans of symbols covered by repeated windows: ``key, spans array<struct<start, end>>``.
-
-    ``texts`` has ``key``, ``rank`` and ``text``.  With ``by_document`` a window counts as repeated when it also
-    starts in a row of smaller rank; without it, when it also starts anywhere else.
-    """
-    runs = texts.mapInArrow(_run_rows(symbols_of, length, by_document), "gram long, extent long, key long, occurrence long, start long, windows long")
+def shared_runs(runs: DataFrame) -> DataFrame:
+    """The runs whose gram occurs more than once."""
     common = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    shared = staged(runs.join(common, "gram"))
+    return staged(runs.join(common, "gram"))
 
-    repeated = "occurrence > first" if by_document else "n > 1"
+
+def judge_runs(shared: DataFrame, repeated: str, *carried: str) -> DataFrame:
+    """Settle runs that agree over their whole extent; one of each extent stays open while its gram has other extents.
+
+    ``repeated`` tells from ``occurrence``, the ``first`` of its extent and their number ``n`` whether a run repeats.
+    Returns ``key, start, windows``, the ``carried`` columns, ``repeated`` and ``open``.
+    """
     # An extent holds its gram, so its hash alone names the group, and a very common gram spreads over its extents.
     extents = shared.groupBy("extent").agg(F.min("gram").alias("gram"), F.min("occurrence").alias("first"), F.count("*").alias("n"))
     mixed = extents.groupBy("gram").agg((F.count("*") > 1).alias("mixed"))
-    judged = staged(
+    return staged(
         shared.drop("gram").join(extents.join(mixed, "gram").drop("gram"), "extent")
-        .select("key", "start", "windows", F.expr(repeated).alias("repeated"), F.expr("mixed AND occurrence = first").alias("open"))
+        .select("key", "start", "windows", *carried, F.expr(repeated).alias("repeated"), F.expr("mixed AND occurrence = first").alias("open"))
         .where("repeated OR open")
     )
 
+
+def sampled_runs(texts: DataFrame, symbols_of: Symbols, length: int, by_document: bool) -> DataFrame:
+    """Runs of windows of every text: ``gram, extent, key, occurrence, start, windows``."""
+    return texts.mapInArrow(_run_rows(symbols_of, length, by_document), "gram long, extent long, key long, occurrence long, start long, windows long")
+
+
+def spans_of(found: DataFrame, length: int) -> DataFrame:
+    """Per row key, what runs of windows cover: ``key, spans array<struct<start, end>>``."""
+    return found.groupBy("key").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))).alias("spans"))
+
+
+def repeated_spans(texts: DataFrame, symbols_of: Symbols, length: int, by_document: bool) -> DataFrame:
+    """Per row key, the spans of symbols covered by repeated windows: ``key, spans array<struct<start, end>>``.
+
+    ``texts`` has ``key``, ``rank`` and ``text``.  With ``by_document`` a window counts as repeated when it also
+    starts in a row of smaller rank; without it, when it also starts anywhere else.
+    """
+    repeated = "occurrence > first" if by_document else "n > 1"
+    judged = judge_runs(shared_runs(sampled_runs(texts, symbols_of, length, by_document)), repeated)
+
     opened = judged.where("open").groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     windows = staged(
         texts.join(opened, "key").mapInArrow(_window_rows(symbols_of, length, by_document), "one long, two long, key long, occurrence long, start long")
     )
     known = windows.groupBy("one", "two").agg(F.min("occurrence").alias("first"), F.count("*").alias("n")).where("n > 1")
     single = windows.join(known, ["one", "two"]).where(repeated).select("key", "start", F.lit(1).cast("long").alias("windows"))
-    return (
-        judged.where("repeated").select("key", "start", "windows").unionByName(single)
-        .groupBy("key").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))).alias("spans"))
-    )
+    return spans_of(judged.where("repeated").select("key", "start", "windows").unionByName(single), length)
 
 
 def covered(spans: pa.ListArray, row: int, size: int) -> np.ndarray:

@@ -59,6 +59,22 @@ def test_repeated_strings(corpus, rows):
     assert results(got) == sorted(want, key=str)
 
 
+def test_strings_that_start_and_end_anywhere_are_found(spark):
+    rng = random.Random(3)
+    source = "".join(rng.choice("abcd") for _ in range(900))
+    texts = ["ab" * 90, "", "a" * 130, source, source]
+    for _ in range(60):  # pieces of one source, so that repeats begin and end at every distance from each other
+        cuts = [rng.randrange(820) for _ in range(4)]
+        texts.append("".join(source[a : a + rng.randrange(20, 80)] + rng.choice("wxyz") for a in cuts))
+    size, seen = 40, Counter(x[i : i + 40] for x in texts for i in range(len(x) - 39))
+    want = []
+    for doc, text in enumerate(texts):
+        gone = [any(seen[text[j : j + size]] > 1 for j in range(max(i - size + 1, 0), min(i, len(text) - size) + 1)) for i in range(len(text))]
+        want.append((doc, "".join(a for a, b in zip(text, gone, strict=True) if not b)))
+    got = substrings.remove_repeated_strings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size)
+    assert sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in got.collect()) == want
+
+
 def test_repeated_passages(corpus, rows):
     last, first = 1 << 62, {}
     for doc, text in rows:
