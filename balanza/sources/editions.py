@@ -48,8 +48,14 @@ class Editions:
 
     def publish(self, p: int, edition: str, datasets: Iterable[str]) -> None:
         """Make datasets of an edition the ones that readers see, all at once."""
-        rows = self.spark.createDataFrame([(int(p), name, edition) for name in datasets], PUBLISHED_SCHEMA)
-        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/published")
+        self.publish_all({p: edition}, datasets)
+
+    def publish_all(self, editions: Mapping[int, str], datasets: Iterable[str]) -> None:
+        """Publish the same datasets of one edition per period, all in one commit."""
+        names = list(datasets)
+        if editions and names:
+            rows = self.spark.createDataFrame([(int(p), name, edition) for p, edition in editions.items() for name in names], PUBLISHED_SCHEMA)
+            rows.coalesce(1).write.mode("append").parquet(f"{self.path}/published")
 
     def published(self) -> DataFrame:
         """The newest edition of every published dataset: ``period``, ``dataset``, ``edition``."""
