@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -270,6 +270,48 @@ def test_single_word_scores(spark, corpus, rows):
     assert results(got.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", F.round("base_score", 4))) == sorted(want, key=str)
 
 
+def test_suffix_tree_scores_by_plain_counting(spark):
+    rng = np.random.default_rng(3)
+    texts = [[f"w{x}" for x in np.cumsum(rng.zipf(1.7, 60)) % 90] for _ in range(300)]
+    got = suffix_tree.score_texts(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string"), F.col("doc_id") >= 250)
+    single, after = Counter(), defaultdict(Counter)
+    places = [[(x, [tuple(text[i - n : i]) for n in (1, 2, 3) if n <= i]) for i, x in enumerate([*text, None])] for text in texts]
+    for word, states in (x for text in places[:250] for x in text):
+        single[word] += 1
+        for state in states:
+            after[state][word] += 1
+    base = {x: (single[x] + 1) / (single.total() + len(single) + 1) for text in places for x, _ in text}
+
+    def kept(follow):
+        total = follow.total()
+        return total > 1 and sum(n * np.log(n / total / base[x]) for x, n in follow.items()) - (len(follow) - 1) / 2 >= 2
+
+    tree = {state: follow for state, follow in after.items() if kept(follow)}
+    assert {len(x) for x in tree} == {1, 2, 3}
+    want = {}
+    for doc, text in enumerate(places):
+        want[doc] = 0
+        for word, states in text:
+            chance = base[word]
+            for follow in (tree[x] for x in states if x in tree):
+                chance = (max(follow[word] - 0.75, 0) + 0.75 * len(follow) * chance) / follow.total()
+            want[doc] += np.log10(chance)
+    # Chances are rounded, and so a context at the edge may be judged otherwise.
+    assert sum(abs(r["score"] - want[r["doc_id"]]) < 0.2 for r in got.collect()) >= 290
+
+
+def test_suffix_tree_shuffles_each_token_once(spark):
+    rng = np.random.default_rng(4)
+    texts = [(i, " ".join(f"word{x}" for x in rng.zipf(1.3, 500) % 100_000)) for i in range(1200)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(4).localCheckpoint()
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    on_disk = lambda: sum(os.path.getsize(os.path.join(at, x)) for folder in folders for at, _, files in os.walk(folder) for x in files)
+    before = on_disk()
+    scores = suffix_tree.score_texts(documents, F.col("doc_id") % 7 == 2)
+    assert scores.count() == 1200
+    assert on_disk() - before < 1.5 * sum(len(x) for _, x in texts)
+
+
 def test_held_out_texts_leave_training_scores_alone(spark):
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(50)]
     alone, asked = (spark.createDataFrame(x, "doc_id long, text string") for x in (rows, rows + [(i + 100, x) for i, x in rows]))
