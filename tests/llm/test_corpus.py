@@ -305,7 +305,7 @@ def test_suffix_tree_shuffles_each_token_once(spark):
     texts = [(i, " ".join(f"word{x}" for x in rng.zipf(1.3, 500) % 100_000)) for i in range(1200)]
     documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(4).localCheckpoint()
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
-    on_disk = lambda: sum(os.path.getsize(os.path.join(at, x)) for folder in folders for at, _, files in os.walk(folder) for x in files)
+    on_disk = lambda: sum(os.path.getsize(os.path.join(at, x)) for folder in folders for at, _, files in os.walk(folder) for x in files if x.startswith("shuffle_"))
     before = on_disk()
     scores = suffix_tree.score_texts(documents, F.col("doc_id") % 7 == 2)
     assert scores.count() == 1200
