@@ -201,6 +201,20 @@ def test_texts_around_a_common_passage_meet_their_copies_only(spark, monkeypatch
     assert sum(counted) < 3000  # of 44,850 pairs
 
 
+def test_shortened_copies_of_one_text_do_not_all_meet(spark, monkeypatch):
+    counted = []
+    similar = near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *rest: counted.append(pairs.count()) or similar(pairs, *rest))
+    monkeypatch.setattr(near_duplicates, "_may_be_similar", lambda similarity: F.lit(True))
+    rng, texts = random.Random(3), [[f"w{i}" for i in range(300)]]
+    for i in range(150):
+        gone = {x for start in rng.sample(range(0, 270, 5), 2) for x in range(start, start + 30)}
+        texts.append([x for place, x in enumerate(texts[0]) if place not in gone] + [f"end{i}"])
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "copy long, text string")
+    near_duplicates._links(rows.select(F.xxhash64("text").alias("key"), "copy", "text"), 0.8)
+    assert sum(counted) < 8000  # all pairs are 11,325, and may meet in several rounds
+
+
 def test_texts_that_repeat_a_line_more_often_are_still_found(spark):
     rows = [(i + 10 * (n > 2), " ".join(f"w{i}x{j}" for j in range(100)) + f" r{i}a r{i}b r{i}c r{i}d r{i}e r{i}f" * n) for i in range(10) for n in (2, 500)]
     got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "class_id")
