close_quarter: copy the recent window one period at a time, without sorting it

Symptom: closing a quarter of a large ledger spilled to disk while it stored the recent window.
Evidence: with 90 million ledger rows, 4 tasks and a 3 GB heap, the window's stage spilled 203 MB and held up to 419 MB a task; Spark sorts a task's rows by period before a partitioned write.
Fix: close_quarter's ledger is stored by period already, so each period is now copied by itself with the period as a literal, which needs no sort; the newly loaded quarter is stored the same way. Flat ledgers are copied as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1152 -> 1139 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 872 -> 805 MB; at 6 GB of input CPU 3414 -> 3294 s, shuffle 0.26 -> 0.26 GB, spill 2.31 -> 0.00 GB, read 12.12 -> 12.07 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 1148 -> 1152 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 872 -> 805 MB.

@@ -57,6 +57,11 @@ class PeriodTable:
     def exists(self) -> bool:
         return folders.exists(self.spark, self.path)
 
+    def periods(self) -> list[int]:
+        """Periods that have a folder, in order; none where the table isn't partitioned by period."""
+        values = [x.removeprefix("periodo=") for x in folders.names(self.spark, self.path) if x.startswith("periodo=")]
+        return sorted({int(x) for x in values if x.isdigit()})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
@@ -69,8 +74,7 @@ class PeriodTable:
         A crash before the move leaves the table as it was.  No rows add nothing.
         """
         staging = f"{self.path}/_new_{uuid.uuid4().hex[:12]}"
-        own = self.conform(rows).filter(F.col("periodo") == F.lit(int(p)))
-        own.write.partitionBy("periodo").parquet(staging)
+        of_period(self.conform(rows), p).write.partitionBy("periodo").parquet(staging)
         if folders.exists(self.spark, f"{staging}/periodo={int(p)}"):
             folders.move(self.spark, f"{staging}/periodo={int(p)}", f"{self.path}/periodo={int(p)}")
         folders.remove(self.spark, staging)
@@ -109,6 +113,11 @@ class PeriodTable:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def of_period(rows: DataFrame, p: int) -> DataFrame:
+    """The rows of ``p``, with the period as a literal: Spark then stores them by period without sorting them first."""
+    return rows.filter(F.col("periodo") == F.lit(int(p))).withColumn("periodo", F.lit(int(p)))
+
+
 def stored_periods(ledger: DataFrame) -> DataFrame:
     return ledger.select("periodo").distinct()
 

@@ -55,16 +55,22 @@ def build_period_tables(spark: SparkSession, root: str, tables_dir: str, p: int
     Only the recent window is cut from the ledger, from January two years before ``p``, which holds every source period
     that rebasing needs.  Each further table is made from one stored before it: the concept bases from the window, the
     line base and the corrected premiums from the sub-line base.  Each table is replaced whole, partitioned by period.
+    From a ledger that is itself partitioned by period, the window is copied one period at a time, oldest first.
     """
     t = Tables(spark, root)
     p = B.resolve_period(t, p)
 
-    def store(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").partitionBy("periodo").parquet(table_path(tables_dir, name))
+    def store(name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
+        df.write.mode(mode).partitionBy("periodo").parquet(table_path(tables_dir, name))
         return spark.read.schema(df.schema).parquet(table_path(tables_dir, name))
 
     accounts = B.accounts_of(t)
-    window = store("recent_window", t.ledger.filter(F.col("periodo") >= F.lit((p // 100 - 2) * 100)))
+    start = (p // 100 - 2) * 100
+    periods = [x for x in M.PeriodTable(spark, input_path(root, "ledger_entries")).periods() if x >= start]
+    parts = [M.of_period(t.ledger, x) for x in periods] or [t.ledger.filter(F.col("periodo") >= F.lit(start))]
+    window = store("recent_window", parts[0])
+    for part in parts[1:]:
+        window = store("recent_window", part, "append")
     by_subline = store("base_subramos", C.concepts_by_subline(window, accounts))
     by_line = store("base_ramos", C.roll_up_lines(by_subline, t.sub_lines))
     rest = {

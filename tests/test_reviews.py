@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from balanza.config import DECEMBER_CLOSERS
@@ -184,6 +185,33 @@ def test_saved_tables(spark):
         save_table(spark, source, name, "overwrite")
 
 
+def test_periods_are_stored_without_sorting_their_rows(spark, tables, monkeypatch):
+    root, plans, write = tables(), [], DataFrameWriter.parquet
+    old = [
+        ("0001", 202204, "4.1", "1", 1), ("0001", 202301, "4.1", "1", 2), ("0001", 202503, "4.1", None, 0), (None, 202503, None, "1", None),
+        ("0001", 202503, "4.1", "1", 3), ("0001", 202503, "4.1", "1", 3), ("0002", 202504, "4.1", "1", 4), ("0002", None, "4.1", "1", 5),
+    ]
+    ledger = M.PeriodTable(spark, table_path(root, "ledger_entries"))
+    ledger.replace(spark.createDataFrame(old, M.LEDGER_SCHEMA))
+    spark.sql(f"CREATE TABLE by_period (importe long, periodo int) USING parquet PARTITIONED BY (periodo) LOCATION '{root}/by_period'")
+
+    def planned(writer, path, *args, **kwargs):
+        if "recent_window" in path or "_new_" in path:
+            writer._df.createOrReplaceTempView("to_store")
+            plans.append(spark.sql("EXPLAIN INSERT INTO by_period SELECT importe, periodo FROM to_store").first()[0])
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    for _ in range(2):  # a second build replaces the first
+        jobs.build_period_tables(spark, root, f"{root}/tables", 202503)
+    ledger.add_period(spark.createDataFrame([("0003", 202601, "4.1", "1", 6), ("0003", 202602, "4.1", "1", 7)], M.LEDGER_SCHEMA), 202601)
+    ledger.add_period(spark.createDataFrame([], M.LEDGER_SCHEMA), 202602)
+    spark.sql("DROP TABLE by_period")
+    assert len(plans) == 8 and not any("Sort" in x for x in plans)
+    assert rows(M.PeriodTable(spark, f"{root}/tables/recent_window").read()) == sorted(old[1:7], key=str)
+    assert rows(ledger.read()) == sorted([*old, ("0003", 202601, "4.1", "1", 6)], key=str) and ledger.periods()[-1] == 202601
+
+
 def test_closing_a_quarter(spark, sf01, workdir):
     names = ("balance_extract", "account_map", "report_concepts", "sub_lines", "insurers")
     for name in names:
