op5_top_products: candidate pairs are multiplied as matrices

Symptom: the search for the greatest inner products took 1904 CPU seconds a GB, most of it in Python.
Evidence: of 5.6 s that 512 queries took over 16,384 vectors, nearly all went into copying both vectors of each pair and sorting pairs that fell short. Where vectors have similar lengths, the bound rules out few pairs.
Fix: the queries and vectors of a block that have a pair within the bound are multiplied as one matrix product. It is exact: in floats while products stay below 2^52, else in 64-bit integers. Only scores that reach the k-th best so far are kept.
Effect: at 0.6 GB of input CPU 334 -> 253 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8202 -> 677 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 562 -> 19 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 0.6 GB of input CPU 294 -> 233 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 27 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -2,8 +2,9 @@
 
 Vectors are rotated onto the principal axes of the whole table, so a partial
 sum over the first axes holds most of a product, and Cauchy-Schwarz bounds the
-rest by the lengths of what remains.  Only pairs whose bound reaches the k-th
-best score so far are multiplied out, in integers.
+rest by the lengths of what remains.  Only queries and vectors with a pair whose
+bound reaches the k-th best score so far are multiplied out, as one exact matrix
+product.
 """
 
 from __future__ import annotations
@@ -59,6 +60,8 @@ class Longest:
         """The best ``k`` of each query that reach its ``least`` score: places of queries, ids and scores."""
         turned = queries @ axes
         head, rest, length = turned[:, :HEAD], np.sqrt((turned[:, HEAD:] ** 2).sum(axis=1)), np.sqrt((turned**2).sum(axis=1))
+        # Floats hold these whole numbers exactly, and multiply far faster.
+        number = float if length.max(initial=0) * self.length.max(initial=0) < 2**52 else np.int64
         least, owner, ids, scores = least.copy(), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for low in range(0, len(self.ids), TILE):
             slack = 1e-9 * length * self.length[low] + 1e-6
@@ -67,11 +70,11 @@ class Longest:
                 break
             tile = slice(low, low + TILE)
             bound = head[active] @ self.head[tile].T + rest[active, None] * self.rest[tile]
-            near, item = np.nonzero(bound + slack[active, None] >= least[active, None])
-            near, item = active[near], item + low
-            other = self.ids[item] != query_ids[near]
-            near, item = near[other], item[other]
-            exact = np.concatenate([np.einsum("ij,ij->i", queries[near[i : i + 65536]], self.vectors[item[i : i + 65536]]) for i in range(0, len(near), 65536)] or [scores[:0]])
+            reach = bound + slack[active, None] >= least[active, None]
+            rows, columns = active[reach.any(axis=1)], low + np.flatnonzero(reach.any(axis=0))
+            products = queries[rows].astype(number) @ self.vectors[columns].astype(number).T
+            near, item = np.nonzero((products >= least[rows, None]) & (self.ids[columns] != query_ids[rows, None]))
+            exact, near, item = products[near, item].astype(np.int64), rows[near], columns[item]
             owner, ids, scores = np.concatenate([owner, near]), np.concatenate([ids, self.ids[item]]), np.concatenate([scores, exact])
             order = np.lexsort((ids, -scores, owner))
             owner, ids, scores = owner[order], ids[order], scores[order]

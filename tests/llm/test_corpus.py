@@ -157,6 +157,17 @@ def test_top_products(spark):
     assert got == want
 
 
+def test_searches_return_exact_products_that_reach_the_least():
+    small = np.random.default_rng(5).integers(-100, 100, (2_500, 24))
+    ids = np.arange(len(small)) // 2  # each id twice
+    for vectors in (small, small * 1_000_001):  # floats would round products of the larger ones
+        products = vectors[:40] @ vectors.T
+        least = np.sort(products, axis=1)[:, -4].astype(float)
+        owner, found, scores = search.Longest(ids, vectors, np.eye(24)).search(ids[:40], vectors[:40], np.eye(24), least, 5)
+        want = [(q, -products[q, i], ids[i]) for q in range(40) for i in np.flatnonzero(products[q] >= least[q]) if ids[i] != ids[q]]
+        assert [*zip(owner, -scores, found, strict=True)] == sorted(want)
+
+
 def test_near_duplicates_match_all_pairs(corpus, rows):
     def shingles(text):
         words = WORD.findall(text)
