load_ledger_files: delivered files are checked while they are staged, in one pass

Symptom: loading delivered files read 35.4 million rows to append 752,452.
Evidence: 15 million were the whole stored ledger, read to list its periods. The extract was read up to three times, twice of them to check its values, and the staged rows once more to check their periods.
Fix: both checks are counted while the rows are staged. Stored periods are the ledger's folders in which a first row is found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 817 -> 981 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.71 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3369 -> 3101 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 35.11 -> 21.65 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1016 -> 921 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.71 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -18,15 +18,16 @@ rather than stale data.  One writer per store is assumed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balanza.functions.periods import company_number, is_valid_period, pad_company
 from balanza.sources import folders
-from balanza.sources.extracts import check_ledger_schema, clean_balance, clean_supplement
+from balanza.sources.editions import all_done
+from balanza.sources.extracts import check_ledger_schema, clean_balance, clean_supplement, schema_counts
 from balanza.sources.staging import staged
 
 FIRST_YEAR, LAST_YEAR = 1900, 2999
@@ -62,6 +63,12 @@ class PeriodTable:
         values = [x.removeprefix("periodo=") for x in folders.names(self.spark, self.path) if x.startswith("periodo=")]
         return sorted({int(x) for x in values if x.isdigit()})
 
+    def held_periods(self) -> list[int]:
+        """Periods with at least one row; the rows are not read through."""
+        table, periods = self.read(), self.periods()
+        empty = all_done([table.filter(F.col("periodo") == F.lit(p)).isEmpty for p in periods])
+        return [p for p, none in zip(periods, empty, strict=True) if not none]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
@@ -149,8 +156,8 @@ class SchemaError(ValueError):
         self.violations = violations
 
 
-def validate_extract(extract: DataFrame) -> None:
-    violations = check_ledger_schema(extract).collect()
+def validate_extract(extract: DataFrame, counted: Mapping[str, int] | None = None) -> None:
+    violations = check_ledger_schema(extract, counted).collect()
     if violations:
         raise SchemaError([tuple(r) for r in violations])
 
@@ -176,15 +183,23 @@ def load_ledger_files(store: PeriodTable, extract: DataFrame, supplement: DataFr
 
     Extract rows count where the store lacks their period or ``forced`` names it.  Forcing adds to the stored rows and
     replaces none.  ``fuente`` tells ``extract`` from ``supplement``.  All is appended in one write, after the checks of
-    the extract's values and of the periods, so a refused file changes nothing.
+    the extract's values and of the periods, so a refused file changes nothing.  Both checks count while the files are
+    read, which happens once.
     """
-    validate_extract(extract)
-    stored = store.read().select("periodo").distinct().filter(~F.col("periodo").isin(list(forced)) if forced else F.lit(True))
-    new = clean_balance(extract).join(F.broadcast(stored), "periodo", "left_anti").withColumn("fuente", F.lit("extract"))
-    rows = staged(new.unionByName(clean_supplement(supplement).withColumn("fuente", F.lit("supplement"))))
-    odd = rows.filter(~F.coalesce(is_valid_period("periodo", FIRST_YEAR, LAST_YEAR), F.lit(False))).groupBy("fuente", "periodo").count().take(5)
-    if odd:
-        raise ValueError(f"rows of periods that are no quarters: {[tuple(r) for r in odd]}")
+    values, periods = Observation(), Observation()
+    odd = ~F.coalesce(is_valid_period("periodo", FIRST_YEAR, LAST_YEAR), F.lit(False))
+    try:
+        known = F.col("periodo").isin([p for p in store.held_periods() if p not in set(forced)])
+        new = clean_balance(extract.observe(values, *schema_counts(extract))).filter(~F.coalesce(known, F.lit(False)))
+        both = new.withColumn("fuente", F.lit("extract")).unionByName(clean_supplement(supplement).withColumn("fuente", F.lit("supplement")))
+        rows = staged(both.observe(periods, F.count_if(odd).alias("odd")))
+    except Exception:
+        validate_extract(extract)  # values that can't be converted are reported as violations
+        raise
+    validate_extract(extract, values.get)
+    if periods.get["odd"]:
+        found = rows.filter(odd).groupBy("fuente", "periodo").count().take(5)
+        raise ValueError(f"rows of periods that are no quarters: {[tuple(r) for r in found]}")
     store.append(rows)
     return rows.select("fuente", *store.columns)
 

@@ -7,9 +7,9 @@ projection plus filter per input, which Spark fuses into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balanza.config import REPORT_CONTRACTS
@@ -50,33 +50,42 @@ def clean_supplement(raw: DataFrame, p: int | None = None) -> DataFrame:
     return rows.filter(F.col("importe") != 0)
 
 
-def check_ledger_schema(raw: DataFrame) -> DataFrame:
+def _value_rules(raw: DataFrame) -> dict[str, Column]:
+    """What the values of each required column must look like, for the columns that ``raw`` has."""
+    rules = {
+        "cod_cia": F.col("cod_cia").cast("string").rlike(r"^[0-9]+$"),
+        "periodo": F.col("periodo").cast("string").rlike(r"^[0-9]{4}-[1-4]$"),
+        "cod_cuenta": F.trim(F.col("cod_cuenta").cast("string")) != F.lit(""),
+        "importe": F.col("importe").cast("string").rlike(r"^[+-]?[0-9]+$"),
+    }
+    return {c: rule for c, rule in rules.items() if c in raw.columns}
+
+
+def schema_counts(raw: DataFrame) -> list[Column]:
+    """The aggregates that :func:`check_ledger_schema` needs: all rows, and those that fail each column's rule."""
+    return [F.count(F.lit(1)).alias("_rows"), *[F.count_if(~F.coalesce(rule, F.lit(False))).alias(c) for c, rule in _value_rules(raw).items()]]
+
+
+def check_ledger_schema(raw: DataFrame, counted: Mapping[str, int] | None = None) -> DataFrame:
     """Every violation of a raw extract, one row each; no rows when it is clean.
 
     ``missing_column`` for each absent required column, ``empty`` when there
     is no row, and ``bad_value`` with the count of rows failing each
-    column's rule.  All counts come from one aggregation over the extract.
+    column's rule.  All counts come from one aggregation over the extract, or
+    are ``counted``: values of :func:`schema_counts` from a pass over it.
     """
     spark = raw.sparkSession
-    present = set(raw.columns)
     schema = "check string, column string, bad_rows bigint"
-    problems = [("missing_column", c, 0) for c in LEDGER_COLUMNS if c not in present]
-    rules = {
-        "cod_cia": F.col("cod_cia").cast("string").rlike(r"^[0-9]+$"),
-        "periodo": F.col("periodo").cast("string").rlike(r"^[0-9]{4}-[1-4]$"),
-        "cod_cuenta": F.trim(F.col("cod_cuenta").cast("string")) != F.lit(""),
-        "importe": F.col("importe").cast("string").rlike(r"^[+-]?[0-9]+$"),
-    }
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [
-        F.count_if(~F.coalesce(rule, F.lit(False))).alias(c) for c, rule in rules.items() if c in present
-    ]
-    counts = raw.agg(*aggs)
+    problems = [("missing_column", c, 0) for c in LEDGER_COLUMNS if c not in raw.columns]
+    checked = list(_value_rules(raw))
+    if counted is None:
+        counts = raw.agg(*schema_counts(raw))
+    else:
+        counts = spark.range(1).select(*[F.lit(counted[c]).alias(c) for c in ("_rows", *checked)])
     fixed = spark.createDataFrame(problems, schema)
     empty = counts.filter(F.col("_rows") == 0).select(
         F.lit("empty").alias("check"), F.lit(None).cast("string").alias("column"), F.lit(0).cast("bigint").alias("bad_rows")
     )
-    checked = [c for c in rules if c in present]
     if not checked:
         return fixed.unionByName(empty)
     bad = counts.select(

@@ -171,6 +171,34 @@ def test_delivered_files_append_new_and_forced_quarters(spark, workdir):
     assert store.read().count() == 6
 
 
+def test_delivered_files_are_read_once(spark, workdir):
+    store = M.PeriodTable(spark, f"{workdir}/ledger")
+    store.append(spark.createDataFrame([("0001", 202503, "1", None, 1), ("0001", 202504, "1", None, 1), ("0001", None, "1", None, 1)], M.LEDGER_SCHEMA))
+    M.delete_period(store, 202504)  # leaves a folder without rows
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    late = spark.createDataFrame([(None, 202503, None, "", 3.0)], TABLE_SCHEMAS["supplement_entries"])
+    extract = spark.createDataFrame([("1", "2025-3", "1", "", 5), ("1", "2025-4", "1", "", 6), ("1", "2025-4", "1", "", 6)], EXTRACT)
+    got = M.load_ledger_files(store, extract.mapInArrow(counted, EXTRACT), late)
+    assert rows(got) == sorted([("extract", "0001", 202504, "1", None, 6)] * 2 + [("supplement", None, 202503, None, None, 3)], key=str)
+    assert read.value == 3 and store.read().count() == 5
+    # Refused extracts change nothing: odd values, ones that no number can be made of, no rows, a missing column.
+    odd = spark.createDataFrame([("x", "2026-9", " ", "", "5"), (None, None, None, None, None)], EXTRACT.replace("bigint", "string"))
+    for bad, problem in [
+        (odd, ("bad_value", "periodo", 2)), (odd.withColumn("importe", F.lit("five")), ("bad_value", "importe", 2)),
+        (extract.limit(0), ("empty", None, 0)), (extract.drop("cod_cuenta"), ("missing_column", "cod_cuenta", 0)),
+    ]:
+        with pytest.raises(M.SchemaError) as refused:
+            M.load_ledger_files(store, bad, late)
+        assert problem in refused.value.violations
+    assert store.read().count() == 5
+
+
 def test_saved_tables(spark):
     name = f"saved_{id(spark)}"
     source = spark.createDataFrame([(1, "it's"), (1, "it's"), (2, None), (3, "' OR 1=1 --")], "k int, v string")
